@@ -1,0 +1,57 @@
+"""Boosted regression trees for a stack of equally sized small data sets, run inside a task.
+
+All arithmetic runs along the row axis, so no data set affects another, not even by rounding.
+"""
+
+import numpy as np
+
+_ROWS_PER_STACK = 5_000
+
+
+def fit_predict(
+    x: np.ndarray, y: np.ndarray, trees: int, learning_rate: float, max_depth: int
+) -> np.ndarray:
+    """Fit each set's first rows to ``y`` (sets, training rows) and predict all rows of ``x``
+    (sets, rows, features)."""
+    stacks = min(len(x), 1 + y.size // _ROWS_PER_STACK)
+    parts = zip(np.array_split(x, stacks), np.array_split(y, stacks))
+    return np.concatenate([_boost(*part, trees, learning_rate, max_depth) for part in parts])
+
+
+def _boost(
+    x: np.ndarray, y: np.ndarray, trees: int, learning_rate: float, max_depth: int
+) -> np.ndarray:
+    n_sets, n_rows, _ = x.shape
+    n_train = y.shape[1]
+    sets, rows = np.arange(n_sets)[:, None], np.arange(n_rows)
+    columns = x[:, :n_train].transpose(0, 2, 1)
+    order, ascending = np.argsort(columns, kind="stable"), np.sort(columns)
+    following = np.concatenate([ascending[..., 1:], ascending[..., -1:]], axis=-1)
+    cuts, can_cut = (ascending + following) / 2, ascending < following
+
+    prediction = np.repeat(y.mean(axis=1, keepdims=True), n_rows, axis=1)
+    for _ in range(trees):
+        residual = y - prediction[:, :n_train]
+        sorted_residual = residual[sets[..., None], order]
+        node = np.zeros((n_sets, n_rows), dtype=int)
+        for depth in range(max_depth):
+            gain = _gains(node[sets[..., None], order], sorted_residual, 2**depth)
+            gain = (gain * can_cut[:, None]).reshape(n_sets, 2**depth, -1)
+            feature, place = np.divmod(gain.argmax(axis=-1)[sets, node], n_train)
+            is_split = (gain.max(axis=-1) > 0)[sets, node]
+            node = 2 * node + (is_split & (x[sets, rows, feature] > cuts[sets, feature, place]))
+        leaf = node + sets * 2**max_depth
+        trained, n_leaves = leaf[:, :n_train].ravel(), n_sets * 2**max_depth
+        totals = np.bincount(trained, residual.ravel(), n_leaves)
+        sizes = np.maximum(np.bincount(trained, minlength=n_leaves), 1)
+        prediction += learning_rate * (totals / sizes)[leaf]
+    return prediction
+
+
+def _gains(node: np.ndarray, residual: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The drop in squared error from cutting after each sorted row: (sets, nodes, features, rows)."""
+    member = node[:, None] == np.arange(n_nodes)[:, None, None]
+    n_left, sum_left = member.cumsum(axis=-1), (member * residual[:, None]).cumsum(axis=-1)
+    n_all, sum_all = n_left[..., -1:], sum_left[..., -1:]
+    contrast = sum_left * n_all - sum_all * n_left
+    return contrast**2 / np.maximum(n_left * (n_all - n_left) * n_all, 1)

@@ -1,0 +1,166 @@
+"""Live tables fed by arriving laps."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from lapwise.distributed.joins import only_races
+from lapwise.distributed.ordered import number_rows
+from lapwise.distributed.workspace import materialize, output_dir, scratch_scope
+from lapwise.functions.durations import mean_seconds
+from lapwise.functions.laps import RAIN_TYRES, in_race, is_timed
+from lapwise.keys import ENTRANT, LAP, RACE, SESSION, SESSION_DRIVER
+from lapwise.operators.clean_air import CLEAN_AIR_COLUMNS, mean_clean_air_pace, valid_racing_laps
+from lapwise.sources.inputs import RaceData
+from lapwise.sources.schemas import SCHEMAS
+from lapwise.sources.tables import StoredTable
+from lapwise.streaming.runner import finished_table, start, start_merging, whole_fields
+
+CONDITIONS_PERIOD = "5 minutes"
+
+
+def start_lap_archive(laps: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Append each lap to the Parquet folder ``path`` exactly once, however often it is sent."""
+    writer = laps.dropDuplicates(LAP).writeStream.format("parquet").option("path", path)
+    return start(laps.sparkSession, writer, path, every)
+
+
+def stream_ingest_laps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Archive live laps exactly once in ``live_laps``, and summarise the archive per driver."""
+    path = f"{output_dir(spark, out_dir)}/live_laps"
+    start_lap_archive(RaceData(spark, data_dir).stream("laps"), path, every).awaitTermination()
+    archive = spark.read.schema(SCHEMAS["laps"]).parquet(path)
+    return archive.groupBy(*SESSION_DRIVER).agg(
+        F.count("*").alias("n_laps"),
+        F.max("lap_number").alias("last_lap_number"),
+        F.sum("lap_time_ms").alias("total_lap_ms"),
+        F.max("received_at").alias("last_received_at"),
+    )
+
+
+def start_lap_leaderboard(laps: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Keep each driver's mean, best and last lap per session, ranked by the mean."""
+    table = StoredTable(laps.sparkSession, path, SESSION)
+    time = F.col("lap_time_ms")
+    totals = (
+        laps.where(is_timed())
+        .groupBy(*SESSION_DRIVER)
+        .agg(
+            F.count("*").alias("n_timed"),
+            mean_seconds("lap_time_ms").alias("mean_lap_s"),
+            F.min(F.when(time > 0, time)).alias("best_lap_ms"),
+            F.max("lap_number").alias("last_lap_number"),
+            F.max_by(time, "lap_number").alias("last_lap_ms"),
+        )
+    )
+
+    def rerank(changed: DataFrame) -> None:
+        fields = whole_fields(changed, table, SESSION_DRIVER)
+        table.upsert(number_rows(fields, SESSION, ["mean_lap_s", "driver"], "pace_rank"))
+
+    return start_merging(totals, rerank, table, every)
+
+
+def stream_lap_leaderboard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep ``live_leaderboard``, every driver's mean and best lap, current as laps arrive."""
+    path = f"{output_dir(spark, out_dir)}/live_leaderboard"
+    query = start_lap_leaderboard(RaceData(spark, data_dir).stream("laps"), path, every)
+    return finished_table(spark, query, path)
+
+
+def start_clean_air_pace(
+    laps: DataFrame, calendar: DataFrame, path: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep clean-air pace equal to the batch result over the laps seen so far.
+
+    One lap can change the dominant compound or block a lap counted earlier, so no running total
+    will do. The racing laps are kept in ``<path>.laps``, and the races that a batch touches are
+    computed again from there.
+    """
+    spark = laps.sparkSession
+    seen = StoredTable(spark, f"{path}.laps", [*RACE, "batch_id"])
+    pace = StoredTable(spark, path, RACE)
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            races = materialize(batch.select(*RACE).distinct())
+            seen.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            revised = mean_clean_air_pace(only_races(seen.read(), races), calendar)
+            pace.upsert(revised, withdraw=races)
+
+    racing = valid_racing_laps(laps.where(in_race())).select(*CLEAN_AIR_COLUMNS)
+    return start(spark, racing.writeStream.foreachBatch(revise), path, every)
+
+
+def stream_clean_air_pace(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep ``live_clean_air_pace`` current, revising it as tyres change and laps come late."""
+    data, path = RaceData(spark, data_dir), f"{output_dir(spark, out_dir)}/live_clean_air_pace"
+    query = start_clean_air_pace(data.stream("laps"), data.calendar, path, every)
+    return finished_table(spark, query, path)
+
+
+def start_track_conditions(laps: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Keep each race's pace and use of rain tyres per five minutes, revised for late laps."""
+    table = StoredTable(laps.sparkSession, path, [*RACE, "period_start"])
+    measures = {
+        "n_laps": F.count("*"),
+        "n_wet_tyre": F.count_if(F.col("compound").isin(RAIN_TYRES)),
+        "n_accurate": F.count_if("is_accurate"),
+        "mean_lap_s": mean_seconds("lap_time_ms"),
+    }
+    periods = (
+        laps.where(in_race())
+        .groupBy(*RACE, F.window("ended_at", CONDITIONS_PERIOD))
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .select(*RACE, F.col("window.start").alias("period_start"), *measures)
+    )
+    return start_merging(periods, table.upsert, table, every)
+
+
+def stream_track_conditions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep ``live_track_conditions`` current, which shows a track getting wet or slow."""
+    path = f"{output_dir(spark, out_dir)}/live_track_conditions"
+    query = start_track_conditions(RaceData(spark, data_dir).stream("laps"), path, every)
+    return finished_table(spark, query, path)
+
+
+def start_position_changes(laps: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Append each change of place between a driver's consecutive laps, once.
+
+    A lap supplies the end of one change and the beginning of the next. Copies are dropped first,
+    so a change is emitted only in the batch that brings its second half.
+    """
+    key = [*ENTRANT, "lap_number"]
+    table = StoredTable(laps.sparkSession, path, key)
+    position, before, after = F.col("track_position"), F.col("from_position"), F.col("to_position")
+    changes = (
+        laps.where(in_race() & position.isNotNull())
+        .select(*key, position)
+        .dropDuplicates(key)
+        .withColumn("laps_ago", F.explode(F.lit([0, 1])))
+        .groupBy(*ENTRANT, F.try_add("lap_number", "laps_ago").alias("lap_number"))
+        .agg(
+            F.max(F.when(F.col("laps_ago") == 1, position)).alias("from_position"),
+            F.max(F.when(F.col("laps_ago") == 0, position)).alias("to_position"),
+        )
+        .where(before != after)
+        .withColumn("places_gained", before - after)
+    )
+    return start_merging(changes, table.upsert, table, every)
+
+
+def stream_position_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Add the places gained and lost, lap by lap, to ``live_position_changes``."""
+    path = f"{output_dir(spark, out_dir)}/live_position_changes"
+    query = start_position_changes(RaceData(spark, data_dir).stream("laps"), path, every)
+    return finished_table(spark, query, path)

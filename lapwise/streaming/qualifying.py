@@ -1,0 +1,73 @@
+"""Live tables fed by qualifying times as they are typed in."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from lapwise.distributed.workspace import output_dir
+from lapwise.keys import ENTRANT, RACE
+from lapwise.models.boosting import LapTimeModel
+from lapwise.models.prediction import derive_features, fit_preset
+from lapwise.models.presets import SAUDI_ARABIA
+from lapwise.operators.entries import provisional_order, qualifying_table
+from lapwise.operators.features import race_features, sources_of, with_features
+from lapwise.operators.standings import PREDICTION
+from lapwise.sources.inputs import RaceData
+from lapwise.sources.tables import StoredTable
+from lapwise.sources.versions import Versions
+from lapwise.streaming.runner import finished_table, start_merging, whole_fields
+
+
+def start_qualifying_order(lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Keep each race's provisional order. An entrant's highest line holds, whenever it arrives."""
+    table = StoredTable(lines.sparkSession, path, RACE)
+
+    def reorder(changed: DataFrame) -> None:
+        table.upsert(provisional_order(whole_fields(changed, table, ENTRANT)))
+
+    entries = qualifying_table(lines).select(*ENTRANT, "qualifying_s")
+    return start_merging(entries, reorder, table, every)
+
+
+def stream_qualifying_order(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep ``live_qualifying_order`` current as times are typed in and corrected."""
+    path = f"{output_dir(spark, out_dir)}/live_qualifying_order"
+    query = start_qualifying_order(RaceData(spark, data_dir).stream("qualifying"), path, every)
+    return finished_table(spark, query, path)
+
+
+def start_scoring(
+    lines: DataFrame, data: RaceData, model: LapTimeModel, path: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep a prediction for every entrant with complete data, withdrawing it if a time is erased.
+
+    The Saudi Arabia preset fills no gaps, so an entrant is scored without the rest of the field.
+    """
+    table = StoredTable(lines.sparkSession, path, ENTRANT)
+    columns = SAUDI_ARABIA.columns
+
+    def score(changed: DataFrame) -> None:
+        sources = sources_of(data, changed.select(*RACE).distinct(), columns)
+        rows = derive_features(with_features(changed, sources, columns), SAUDI_ARABIA)
+        shown = [*ENTRANT, "entry_id", "adjusted_qualifying_s", PREDICTION]
+        table.upsert(model.predict(rows).select(*shown), withdraw=changed)
+
+    return start_merging(qualifying_table(lines), score, table, every)
+
+
+def stream_score_entrants(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Add each entrant's predicted lap to ``live_predictions`` as soon as their time is typed.
+
+    Scores with ``live_model``, which is first trained from the tables if it does not exist.
+    """
+    data, out_dir = RaceData(spark, data_dir), output_dir(spark, out_dir)
+    model_path, path = f"{out_dir}/live_model", f"{out_dir}/live_predictions"
+    if not Versions(spark, model_path).number():
+        fit = fit_preset(race_features(data, SAUDI_ARABIA.columns), SAUDI_ARABIA)
+        fit.model.save(spark, model_path)
+    model = LapTimeModel.load(spark, model_path)
+    query = start_scoring(data.stream("qualifying"), data, model, path, every)
+    return finished_table(spark, query, path)

@@ -1,0 +1,81 @@
+"""Live tables fed by arriving weather forecasts."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from lapwise.distributed.joins import keep_newest, lookup, only_races
+from lapwise.distributed.workspace import materialize, materialize_measured, output_dir
+from lapwise.keys import RACE, START
+from lapwise.operators import forecasts
+from lapwise.sources.inputs import RaceData
+from lapwise.sources.tables import StoredTable
+from lapwise.streaming.runner import finished_table, start_merging
+
+
+def start_race_weather(
+    payloads: DataFrame, calendar: DataFrame, path: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep each race's newest forecast. Answers without slots go to ``<path>.rejected``."""
+    spark = payloads.sparkSession
+    table = StoredTable(spark, path, RACE)
+    rejected = StoredTable(spark, f"{path}.rejected", ["payload_id"])
+
+    def merge(batch: DataFrame) -> None:
+        rejected.upsert(forecasts.rejected_payloads(batch))
+        offered = (
+            forecasts.forecast_at(calendar, forecasts.parse_forecast(batch))
+            .where(F.col("forecast_matched"))
+            .select(*RACE, "payload_id", "fetched_at", "rain", "temperature", "is_wet")
+        )
+        if table.exists():
+            offered = materialize(offered)
+            held = only_races(table.read(), offered)
+            offered = keep_newest(offered.unionByName(held), RACE, ["fetched_at", "payload_id"])
+        table.upsert(offered)
+
+    return start_merging(payloads, merge, table, every)
+
+
+def stream_race_weather(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep ``live_race_weather``, each race's chance of rain and temperature, current."""
+    data, path = RaceData(spark, data_dir), f"{output_dir(spark, out_dir)}/live_race_weather"
+    query = start_race_weather(data.stream("forecast_payloads"), data.calendar, path, every)
+    return finished_table(spark, query, path)
+
+
+def start_rain_alerts(
+    payloads: DataFrame, calendar: DataFrame, path: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep the moments at which a start's forecast turned wet or dry.
+
+    A late payload takes its place among the earlier ones and can cancel an alert. All readings
+    are therefore kept in ``<path>.readings``, and the starts that a batch touches are replayed.
+    """
+    spark = payloads.sparkSession
+    readings = StoredTable(spark, f"{path}.readings", [*START, "payload_id"])
+    alerts = StoredTable(spark, path, START)
+
+    def revise(batch: DataFrame) -> None:
+        new, span = materialize_measured(
+            forecasts.rain_readings(forecasts.parse_forecast(batch), calendar),
+            earliest=F.min(F.to_date("race_ts")).cast("string"),
+        )
+        starts = new.select(*START).distinct()
+        # The bound lets the scan skip the files of races long past.
+        not_past = F.col("race_ts") >= F.lit(span["earliest"]).cast("timestamp_ntz")
+        affected = lookup(readings.upsert(new).read().where(not_past), starts, START, "left_semi")
+        alerts.upsert(forecasts.rain_alerts(affected), withdraw=starts)
+
+    return start_merging(payloads, revise, alerts, every)
+
+
+def stream_rain_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep ``live_rain_alerts``: each time a race's forecast crossed the 75% rain threshold."""
+    data, path = RaceData(spark, data_dir), f"{output_dir(spark, out_dir)}/live_rain_alerts"
+    query = start_rain_alerts(data.stream("forecast_payloads"), data.calendar, path, every)
+    return finished_table(spark, query, path)
