@@ -70,13 +70,14 @@ def _with_preceding(
         .select(*piece, "_place", value, from_the_end.alias("_from_end"))
         .where(F.col("_from_end") <= count)
     )
-    slice_starts = (
+    just_before_slices = (
         sliced.groupBy("_slice")
         .agg(F.min(F.struct("_place", *group)).alias("first"))
         .select("_slice", "first.*")
+        .withColumn("_place", F.col("_place") - 1)
     )
     carried = (
-        slice_ends.unionByName(slice_starts, allowMissingColumns=True)
+        slice_ends.unionByName(just_before_slices, allowMissingColumns=True)
         .withColumn("_carried", look_back(Window.partitionBy(*group)))
         .where(F.col(value).isNull())
         .select(*piece, "_carried")

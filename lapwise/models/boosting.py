@@ -60,7 +60,8 @@ class LapTimeModel:
             raise SchemaError(f"The model needs the missing features {missing}")
         if self.ensemble is None:
             return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
-        return self.ensemble.transform(assemble_features(rows, self.features)).drop("features")
+        scored = self.ensemble.transform(assemble_features(rows, self.features)).drop("features")
+        return scored.withColumn(PREDICTION, _centre(self.mean_label) + F.col(PREDICTION))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the error reduction, ranked; all 0 if no tree has a split."""
@@ -136,10 +137,16 @@ def fit_boosted_trees(
             maxBins=SPLIT_POINTS,
             seed=boosting.seed,
         )
-        ensemble = learner.fit(_training_set(labelled, features, label, n_train))
+        centred = labelled.withColumn(label, F.col(label) - _centre(mean_label))
+        ensemble = learner.fit(_training_set(centred, features, label, n_train))
     return LapTimeModel(tuple(features), boosting, n_train, mean_label, ensemble)
 
 
+def _centre(mean_label: float) -> float:
+    """Where boosting starts; MLlib would start from 0. Rounding hides the order of summation."""
+    return round(mean_label, 6)
+
+
 def _training_set(rows: DataFrame, features: Sequence[str], label: str, n_rows: int) -> DataFrame:
     """The rows in an even, fixed layout.
 

@@ -9,10 +9,8 @@ from lapwise.distributed.workspace import materialize
 from lapwise.functions.weather import is_wet, rain_or_dry, rain_percent, temperature_or
 from lapwise.keys import RACE, SLOT, START
 
-# Slots are taken out of the list as text and parsed one by one, so that an odd element spoils
-# only itself.
-PAYLOAD_SCHEMA = "list ARRAY<STRING>"
-SLOT_SCHEMA = "dt_txt STRING, pop DOUBLE, main STRUCT<temp: DOUBLE>"
+SLOT_SCHEMA = "STRUCT<dt_txt: STRING, pop: DOUBLE, main: STRUCT<temp: DOUBLE>>"
+PAYLOAD_SCHEMA = f"list ARRAY<{SLOT_SCHEMA}>, _corrupt_record STRING"
 SLOT_SPACING_S = 3 * 3600
 DAY_S = 24 * 3600
 
@@ -27,8 +25,22 @@ def _is_one_json_value() -> Column:
 
 
 def _slot_texts() -> Column:
-    slots = F.from_json("payload", PAYLOAD_SCHEMA, _STRICT_JSON)["list"]
-    return F.when(_is_one_json_value(), slots)
+    return F.from_json("payload", "list ARRAY<STRING>", _STRICT_JSON)["list"]
+
+
+def _with_slots(payloads: DataFrame) -> DataFrame:
+    """Add ``slots``, the payload's list; null if it is not valid JSON or has no list.
+
+    A payload that does not fit the schema is read again slot by slot, so that an odd element or
+    field spoils only itself.
+    """
+    texts = _slot_texts()
+    one_by_one = F.transform(texts, lambda text: F.from_json(text, SLOT_SCHEMA, _STRICT_JSON))
+    answer = F.col("answer")
+    slots = F.when(answer["_corrupt_record"].isNull(), answer["list"]).otherwise(one_by_one)
+    return payloads.withColumn(
+        "answer", F.from_json("payload", PAYLOAD_SCHEMA, _STRICT_JSON)
+    ).withColumn("slots", F.when(_is_one_json_value(), slots))
 
 
 def _seconds_between(earlier: Column, later: Column) -> Column:
@@ -40,18 +52,18 @@ def parse_forecast(payloads: DataFrame) -> DataFrame:
     """One typed row per slot. Unusable payloads give no rows, and unusable fields give nulls."""
     source = ["weather_site", "fetched_at"]
     time_text = F.col("slot.dt_txt")
+    slot_ts = F.when(time_text.rlike(_SLOT_TIME), time_text.try_cast("timestamp_ntz"))
+    # A plain explode would make Spark infer a filter that parses every payload again.
+    elements = F.posexplode_outer("slots").alias("slot_index", "slot")
     return (
-        payloads.select(
-            "payload_id", *source, F.posexplode(_slot_texts()).alias("slot_index", "text")
-        )
-        .withColumn("slot", F.from_json("text", SLOT_SCHEMA, _STRICT_JSON))
+        _with_slots(payloads)
+        .select("payload_id", *source, elements)
+        .where(F.col("slot_index").isNotNull())
         .select(
             "payload_id",
             "slot_index",
             *source,
-            F.when(time_text.rlike(_SLOT_TIME), time_text.try_cast("timestamp_ntz")).alias(
-                "slot_ts"
-            ),
+            slot_ts.alias("slot_ts"),
             "slot.pop",
             F.col("slot.main.temp").alias("temp_c"),
         )
@@ -60,14 +72,15 @@ def parse_forecast(payloads: DataFrame) -> DataFrame:
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
     """The payloads that give no slots, with a ``reason``."""
-    n_slots = F.array_size(_slot_texts())
+    texts = _slot_texts()
     reason = (
         F.when(F.col("payload").isNull(), "missing")
         .when(~_is_one_json_value(), "invalid_json")
-        .when(n_slots.isNull(), "no_list")
+        .when(texts.isNull(), "no_list")
         .otherwise("empty_list")
     )
-    return payloads.where(F.coalesce(n_slots, F.lit(0)) == 0).withColumn("reason", reason)
+    has_slots = _is_one_json_value() & (F.array_size(texts) > 0).eqNullSafe(True)
+    return payloads.where(~has_slots).withColumn("reason", reason)
 
 
 def newest_slots(slots: DataFrame) -> DataFrame:

@@ -44,7 +44,6 @@ class RaceData:
     team_points = _table("team_points")
     driver_team = _table("driver_team")
     session_pairs = _table("session_pairs")
-    forecast_payloads = _table("forecast_payloads")
     event_requests = _table("event_requests")
     lap_corrections = _table("lap_corrections")
 
@@ -52,6 +51,14 @@ class RaceData:
         self.spark = spark
         self.data_dir = data_dir
 
+    @cached_property
+    def forecast_payloads(self) -> DataFrame:
+        """JSON is slow to parse for its stored size, so a few files are spread over all cores."""
+        payloads, cores = self.read("forecast_payloads"), self.spark.sparkContext.defaultParallelism
+        if len(payloads.inputFiles()) < cores:
+            return payloads.repartition(cores, "payload_id")
+        return payloads
+
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 

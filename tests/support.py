@@ -5,6 +5,7 @@ import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapwise.sources.schemas import SCHEMAS
 from lapwise.sources.tables import StoredTable
+from lapwise.sources.versions import Versions
 
 NOON = datetime(2024, 3, 10, 12)
 
@@ -128,7 +130,8 @@ def deliver(data_dir, table, rows):
     """Add one more file of rows to an input table."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(_arrow(table, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(data_dir, **rows):
@@ -192,6 +195,22 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+class Interrupted(Exception):
+    pass
+
+
+def interrupted_before(table):
+    """Stop a job after it has written the files of ``table`` but before it publishes them."""
+    publish = Versions.publish
+
+    def publish_or_stop(versions, manifest):
+        if versions._path.endswith(f"/{table}"):
+            raise Interrupted(table)
+        publish(versions, manifest)
+
+    return mock.patch.object(Versions, "publish", publish_or_stop)
+
+
 def executed_plan(rows):
     """Run ``rows`` and return the text of the plan as adaptive execution left it."""
     rows.collect()
