@@ -16,14 +16,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     No lookup table here has a fixed size, so none is forced to broadcast: Spark does so when it
     finds the table small, and otherwise shuffles and splits oversized partitions. It declines to
     split them, however, when the join shares its partitioning with a neighbouring step, which is
-    just what happens when ``table`` was aggregated by the same key. A redundant extra join column
-    gives the join a partitioning of its own and so keeps the split available.
+    just what happens when ``table`` was aggregated by the same key. Also joining on the key's
+    hash gives the join a partitioning of its own, which keeps the split available, and lets both
+    sides be sorted by a single number.
     """
-    echo = F.hash(F.col(on[0]).cast(rows.schema[on[0]].dataType))
+    types = rows.schema
+    key_hash = F.xxhash64(*[F.col(name).cast(types[name].dataType.simpleString()) for name in on])
     return (
-        rows.withColumn("_echo", echo)
-        .join(table.withColumn("_echo", echo), [*on, "_echo"], how)
-        .drop("_echo")
+        rows.withColumn("_hash", key_hash)
+        .join(table.withColumn("_hash", key_hash), ["_hash", *on], how)
+        .drop("_hash")
     )
 
 

@@ -18,6 +18,8 @@ from lapwise.distributed.workspace import materialize
 
 Order = Sequence[Column | str]
 
+_FIRST = Window.unboundedPreceding
+
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``_slice`` and ``_place``, a number that rises with the order over the whole table.
@@ -32,65 +34,52 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     )
 
 
-def _with_running_sum(sliced: DataFrame, group: Sequence[str], amount: Column) -> DataFrame:
+def _with_carry(
+    sliced: DataFrame, group: Sequence[str], summary: Sequence[Column], carry: dict[str, Column]
+) -> DataFrame:
+    """Add what the rows of a group need to know about its other slices; null if it has none.
+
+    ``summary`` aggregates a group within a slice, and ``carry`` has windows over those summaries.
+    """
     piece = [*group, "_slice"]
-    pieces = Window.partitionBy(*group)
-    own = F.col("_amount")
     crossing = (
         sliced.groupBy(*piece)
-        .agg(F.sum(amount).alias("_amount"))
-        .select(
-            *piece,
-            (F.sum(own).over(pieces.orderBy("_slice")) - own).alias("_before"),
-            (F.sum(own).over(pieces) - own).alias("_outside"),
-            F.count("*").over(pieces).alias("_n_pieces"),
-        )
+        .agg(*summary)
+        .withColumns({**carry, "_n_pieces": F.count("*").over(Window.partitionBy(*group))})
         .where(F.col("_n_pieces") > 1)
+        .select(*piece, *carry)
     )
-    within = Window.partitionBy(*piece)
-    so_far = within.orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(F.broadcast(crossing), piece, "left").select(
-        *sliced.columns,
-        (F.coalesce("_before", F.lit(0)) + F.sum(amount).over(so_far)).alias("running"),
-        (F.coalesce("_outside", F.lit(0)) + F.sum(amount).over(within)).alias("total"),
-    )
+    return sliced.join(F.broadcast(crossing), piece, "left")
 
 
-def _with_preceding(
-    sliced: DataFrame, group: Sequence[str], value: str, name: str, count: int
-) -> DataFrame:
-    def look_back(window: WindowSpec) -> Column:
-        lags = [F.expr(f"lag(`{value}`, {back + 1}) IGNORE NULLS") for back in range(count)]
-        return F.array_compact(F.array(*[lag.over(window.orderBy("_place")) for lag in lags]))
+def _within_slice(group: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group, "_slice").orderBy("_place")
 
-    piece = [*group, "_slice"]
-    from_the_end = F.row_number().over(Window.partitionBy("_slice").orderBy(F.desc("_place")))
-    slice_ends = (
-        sliced.where(F.col(value).isNotNull())
-        .select(*piece, "_place", value, from_the_end.alias("_from_end"))
-        .where(F.col("_from_end") <= count)
-    )
-    just_before_slices = (
-        sliced.groupBy("_slice")
-        .agg(F.min(F.struct("_place", *group)).alias("first"))
-        .select("_slice", "first.*")
-        .withColumn("_place", F.col("_place") - 1)
-    )
-    carried = (
-        slice_ends.unionByName(just_before_slices, allowMissingColumns=True)
-        .withColumn("_carried", look_back(Window.partitionBy(*group)))
-        .where(F.col(value).isNull())
-        .select(*piece, "_carried")
-    )
-    found = F.concat(look_back(Window.partitionBy(*piece)), F.coalesce("_carried", F.array()))
-    return sliced.join(F.broadcast(carried), piece, "left").select(
-        *sliced.columns, F.slice(found, 1, count).alias(name)
-    )
+
+def _earlier_slices(group: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy("_slice").rowsBetween(_FIRST, -1)
 
 
 def running_sum(rows: DataFrame, group: Sequence[str], order: Order, amount: Column) -> DataFrame:
     """Add ``running``, the sum of ``amount`` through this row, and the group's ``total``."""
-    return _with_running_sum(_sliced(rows, group, order), group, amount).drop("_slice", "_place")
+    carried = _with_carry(
+        _sliced(rows, group, order),
+        group,
+        summary=[F.sum(amount).alias("_sum")],
+        carry={
+            "_before": F.sum("_sum").over(_earlier_slices(group)),
+            "_total": F.sum("_sum").over(Window.partitionBy(*group)),
+        },
+    )
+    so_far, whole = (
+        F.sum(amount).over(_within_slice(group).rowsBetween(_FIRST, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    return carried.select(
+        *rows.columns,
+        (F.zeroifnull("_before") + so_far).alias("running"),
+        F.coalesce("_total", whole).alias("total"),
+    )
 
 
 def number_rows(
@@ -103,30 +92,77 @@ def number_rows(
     return running_sum(rows, group, order, F.lit(1)).select(*rows.columns, *added)
 
 
+def number_with_previous(
+    rows: DataFrame, group: Sequence[str], order: Order, value: str
+) -> DataFrame:
+    """Add each row's ``number`` in its group and the ``previous`` non-null ``value``."""
+    last_known = F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_place")))
+    carried = _with_carry(
+        _sliced(rows, group, order),
+        group,
+        summary=[F.count("*").alias("_count"), last_known.alias("_last")],
+        carry={
+            "_before": F.sum("_count").over(_earlier_slices(group)),
+            "_previous": F.last("_last", ignorenulls=True).over(_earlier_slices(group)),
+        },
+    )
+    within = _within_slice(group)
+    previous = F.last(value, ignorenulls=True).over(within.rowsBetween(_FIRST, -1))
+    return carried.select(
+        *rows.columns,
+        (F.zeroifnull("_before") + F.row_number().over(within)).alias("number"),
+        F.coalesce(previous, "_previous").alias("previous"),
+    )
+
+
+def holds_the_middle(count: Column, through: Column, total: Column) -> Column:
+    """Whether ``count`` equal values, ending at place ``through`` of ``total``, set the median."""
+    return (2 * (through - count) <= total) & (2 * through >= total)
+
+
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per group that has a value, with its median. Even counts average the middle two."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    ranked = running_sum(counts, group, [value], F.col("count"))
-    through, before = F.col("running"), F.col("running") - F.col("count")
-    in_the_middle = (2 * before <= F.col("total")) & (2 * through >= F.col("total"))
-    return ranked.where(in_the_middle).groupBy(*group).agg(F.avg(value).alias(name))
+    return (
+        running_sum(counts, group, [value], F.col("count"))
+        .where(holds_the_middle(F.col("count"), F.col("running"), F.col("total")))
+        .groupBy(*group)
+        .agg(F.avg(value).alias(name))
+    )
 
 
 def preceding_values(
     rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str, count: int = 1
 ) -> DataFrame:
     """Add ``name``: the last ``count`` non-null ``value``s of earlier rows, nearest first."""
-    sliced = _sliced(rows, group, order)
-    return _with_preceding(sliced, group, value, name, count).select(*rows.columns, name)
 
+    def look_back(window: WindowSpec) -> Column:
+        lags = [F.expr(f"lag(`{value}`, {back + 1}) IGNORE NULLS") for back in range(count)]
+        return F.array_compact(F.array(*[lag.over(window) for lag in lags]))
 
-def number_with_previous(
-    rows: DataFrame, group: Sequence[str], order: Order, value: str
-) -> DataFrame:
-    """Add each row's ``number`` in its group and the ``previous`` non-null value, in one sort."""
-    looked_back = _with_preceding(_sliced(rows, group, order), group, value, "_earlier", 1)
-    return _with_running_sum(looked_back, group, F.lit(1)).select(
-        *rows.columns, F.col("running").alias("number"), F.get("_earlier", 0).alias("previous")
+    sliced = _sliced(rows, group, order)
+    piece = [*group, "_slice"]
+    from_the_end = F.row_number().over(Window.partitionBy("_slice").orderBy(F.desc("_place")))
+    slice_ends = (
+        sliced.where(F.col(value).isNotNull())
+        .select(*piece, "_place", value, from_the_end.alias("_from_end"))
+        .where(F.col("_from_end") <= count)
+    )
+    just_before_slices = (
+        sliced.groupBy("_slice")
+        .agg(F.min(F.struct("_place", *group)).alias("first"))
+        .select("_slice", "first.*")
+        .withColumn("_place", F.col("_place") - 1)
+    )
+    carried = (
+        slice_ends.unionByName(just_before_slices, allowMissingColumns=True)
+        .withColumn("_carried", look_back(Window.partitionBy(*group).orderBy("_place")))
+        .where(F.col(value).isNull())
+        .select(*piece, "_carried")
+    )
+    found = F.concat(look_back(_within_slice(group)), F.coalesce("_carried", F.array()))
+    return sliced.join(F.broadcast(carried), piece, "left").select(
+        *rows.columns, F.slice(found, 1, count).alias(name)
     )
 
 

@@ -16,6 +16,10 @@ def in_race() -> Column:
     return F.col("session_type") == "R"
 
 
+def in_qualifying() -> Column:
+    return F.col("session_type") == "Q"
+
+
 def is_timed() -> Column:
     return F.col("lap_time_ms").isNotNull()
 

@@ -129,3 +129,9 @@ PRESETS = {
     preset.name: preset
     for preset in (BAHRAIN, JAPAN, SAUDI_ARABIA, MIAMI, ITALY, MONACO, SPAIN, BELGIUM)
 }
+
+
+def preset_named(name: str) -> Preset:
+    if name not in PRESETS:
+        raise ValueError(f"Unknown preset {name!r}; choose from {', '.join(PRESETS)}")
+    return PRESETS[name]

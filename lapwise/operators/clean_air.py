@@ -26,6 +26,7 @@ CLEAN_AIR_COLUMNS = [
 ]
 
 _SESSION_COMPOUND = [*SESSION, "compound"]
+_PLACES_PER_WORD = 63
 
 
 def valid_racing_laps(laps: DataFrame) -> DataFrame:
@@ -61,20 +62,31 @@ def unobstructed_laps(laps: DataFrame) -> DataFrame:
 
     This is decided for every compound, so that callers can aggregate first and then choose the
     dominant compound among far fewer rows.
+
+    The places taken at an instant are gathered as bits of a 64-bit word, and a set bit after a
+    set bit is a blocked place. Laps are then joined only to the few instants that have one,
+    rather than to all other laps. Consecutive words share a place, so any field size works.
     """
-    candidates = (
-        valid_racing_laps(laps)
-        .where(is_positioned())
-        .withColumn("place", F.col("track_position").cast("long"))
-    )
-    spot = [*_SESSION_COMPOUND, "lap_start_ms", "place"]
-    behind_a_car = (
+    place, word = F.col("track_position").cast("long"), F.col("word")
+    word_with_car_ahead = F.floor((place - 1) / _PLACES_PER_WORD)
+    words = F.sequence(word_with_car_ahead, F.floor(place / _PLACES_PER_WORD))
+    bit_no = (place - word * _PLACES_PER_WORD).cast("int")
+    taken = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit_no))
+
+    candidates = valid_racing_laps(laps).where(is_positioned())
+    instant = [*_SESSION_COMPOUND, "lap_start_ms", "word"]
+    blocked_places = (
         candidates.where(F.col("lap_start_ms").isNotNull())
-        .withColumn("place", F.col("place") + 1)
-        .select(*spot)
-        .distinct()
+        .withColumn("word", F.explode(words))
+        .groupBy(*instant)
+        .agg(taken.bitwiseAND(F.shiftleft(taken, 1)).alias("blocked"))
+        .where(F.col("blocked") != 0)
+    )
+    return (
+        lookup(candidates.withColumn("word", word_with_car_ahead), blocked_places, instant)
+        .where(~F.getbit("blocked", bit_no).eqNullSafe(1))
+        .select(*laps.columns)
     )
-    return lookup(candidates, behind_a_car, spot, "left_anti").drop("place")
 
 
 def clean_air_laps(laps: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def _amended(rows: DataFrame) -> DataFrame:
 
 
 def _uncorrected(laps: DataFrame) -> DataFrame:
-    return laps.distinct().withColumns(
+    return laps.dropDuplicates(LAP).withColumns(
         {name: F.lit(None).cast(kind) for name, kind in _CORRECTION.items()}
     )
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from lapwise.distributed.joins import lookup, with_group_values
 from lapwise.distributed.ordered import number_rows
 from lapwise.distributed.workspace import materialize
-from lapwise.functions.laps import in_race
+from lapwise.functions.laps import in_qualifying, in_race
 from lapwise.keys import ENTRANT, RACE
 
+HALF_A_MILLISECOND_S = 0.0005
+
 
 def entrants(qualifying: DataFrame) -> DataFrame:
     return qualifying.select(*ENTRANT).distinct()
@@ -64,6 +66,30 @@ def distinct_drivers(laps: DataFrame, qualifying: DataFrame) -> DataFrame:
     return with_group_values(drivers, RACE, n_drove=F.count_if(F.col("status") != "entry_only"))
 
 
+def check_typed_times(entries: DataFrame, laps: DataFrame) -> DataFrame:
+    """Compare each entrant's typed time with their best timed lap in qualifying.
+
+    ``verdict`` is ``confirmed`` or ``differs`` where both exist, ``not_typed`` where only the
+    timed lap does, and ``unverifiable`` without a timed lap.
+    """
+    timed = (
+        laps.where(in_qualifying() & (F.col("lap_time_ms") > 0))
+        .groupBy(*ENTRANT)
+        .agg((F.min("lap_time_ms") / 1000).alias("timed_s"))
+    )
+    typed_s = F.col("qualifying_s")
+    error_s = F.when(typed_s > 0, typed_s - F.col("timed_s"))
+    verdict = (
+        F.when(F.col("timed_s").isNull(), "unverifiable")
+        .when(error_s.isNull(), "not_typed")
+        .when(F.abs(error_s) < HALF_A_MILLISECOND_S, "confirmed")
+        .otherwise("differs")
+    )
+    return entries.join(timed, ENTRANT, "left").select(
+        *ENTRANT, typed_s, "timed_s", error_s.alias("error_s"), verdict.alias("verdict")
+    )
+
+
 def current_races(calendar: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Each series' latest race that has an entry list."""
     return (

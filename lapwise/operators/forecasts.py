@@ -176,18 +176,21 @@ def _known_nearby_slots(starts: DataFrame, slots: DataFrame) -> DataFrame:
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         return F.floor(_seconds_between(epoch, F.col(time)) / SLOT_SPACING_S).cast("long")
 
-    usable = materialize(slots.withColumn("precedence", -F.col("slot_index"))).dropna()
-    times = usable.select(*SLOT).distinct().withColumn("period", period("slot_ts"))
+    site_period = ["weather_site", "period"]
     adjacent = F.sequence(period("race_ts") - 1, period("race_ts") + 1)
+    reach = starts.withColumn("period", F.explode(adjacent))
+    usable = materialize(
+        slots.withColumns({"period": period("slot_ts"), "precedence": -F.col("slot_index")})
+        .dropna(subset=["pop", "temp_c"])
+        .transform(lookup, reach.select(*site_period).distinct(), site_period, "left_semi")
+    )
     nearby = (
-        starts.withColumn("period", F.explode(adjacent))
-        .join(times, ["weather_site", "period"])
+        reach.join(usable.select(*site_period, "slot_ts").distinct(), site_period)
         .where(F.abs(_seconds_between(F.col("race_ts"), F.col("slot_ts"))) < SLOT_SPACING_S)
         .select(*START, "slot_ts")
     )
-    relevant = lookup(usable, nearby.select(*SLOT).distinct(), SLOT, "left_semi")
     recency = ["fetched_at", "payload_id", "precedence"]
-    known = latest_before(nearby, relevant, SLOT, "race_ts", recency, "known", inclusive=True)
+    known = latest_before(nearby, usable, SLOT, "race_ts", recency, "known", inclusive=True)
     return known.select(*START, "slot_ts", F.inline("known"))
 
 

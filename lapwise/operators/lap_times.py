@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.distributed.joins import with_group_values
-from lapwise.distributed.ordered import number_with_previous
+from lapwise.distributed.ordered import holds_the_middle, number_with_previous
 from lapwise.distributed.workspace import materialize
 from lapwise.functions.durations import mean_seconds, seconds, seconds_each
 from lapwise.functions.laps import (
@@ -99,12 +99,16 @@ def representative_lap_time(laps: DataFrame) -> DataFrame:
     Equal times are counted first, so a window holds one driver's distinct times in one race.
     """
     time, rows = F.col("lap_time_ms").cast("long"), F.col("count")
+    own_laps = Window.partitionBy(*ENTRANT)
+    through = F.sum(rows).over(own_laps.orderBy("lap_time_ms"))
+    is_middle = holds_the_middle(rows, through, F.sum(rows).over(own_laps))
     kept = F.when(time * 100 <= F.col("median_ms") * REPRESENTATIVE_PCT, rows)
     return (
         laps.where(in_race() & (F.col("lap_time_ms") > 0))
         .groupBy(*ENTRANT, "lap_time_ms")
         .count()
-        .withColumn("median_ms", F.percentile(time, 0.5, rows).over(Window.partitionBy(*ENTRANT)))
+        .withColumn("middle_ms", F.when(is_middle, time))
+        .withColumn("median_ms", F.avg("middle_ms").over(own_laps))
         .groupBy(*ENTRANT)
         .agg(
             F.sum(rows).alias("n_laps"),

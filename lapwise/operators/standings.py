@@ -79,18 +79,18 @@ def baseline_standings(history: DataFrame) -> DataFrame:
     )
 
 
-def baseline_backtest(history: DataFrame, means: DataFrame, results: DataFrame) -> DataFrame:
-    """Per race, how well last season's mean lap foretold the real one, the winner and podium."""
+def backtest(forecasts: DataFrame, time: str, means: DataFrame, results: DataFrame) -> DataFrame:
+    """Per race, how well the forecast ``time`` foretold the real mean laps, winner and podium."""
     actual = means.select(*ENTRANT, F.col("mean_lap_s").alias("actual_s"))
-    cases = materialize(history.dropna(subset="mean_lap_s").join(actual, ENTRANT))
-    miss = F.col("mean_lap_s") - F.col("actual_s")
+    cases = materialize(forecasts.select(*ENTRANT, time).dropna().join(actual, ENTRANT))
+    miss = F.col(time) - F.col("actual_s")
     errors = cases.groupBy(*RACE).agg(
         F.count("*").alias("n_drivers"),
         F.avg(F.abs(miss)).alias("mae_s"),
         F.avg(miss).alias("bias_s"),
     )
     # Spark applies a small rank limit before the shuffle, so a task sends three rows per race.
-    place = F.row_number().over(Window.partitionBy(*RACE).orderBy("mean_lap_s", "driver"))
+    place = F.row_number().over(Window.partitionBy(*RACE).orderBy(time, "driver"))
     hits = (
         cases.withColumn(POSITION, place)
         .where(F.col(POSITION) <= PODIUM_SIZE)

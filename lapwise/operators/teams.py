@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.distributed.joins import lookup, with_group_values
-from lapwise.keys import CHAMPIONSHIP, RACE
+from lapwise.functions.text import normalized
+from lapwise.keys import CHAMPIONSHIP, ENTRANT, RACE
 
 
 def team_score(team_points: DataFrame) -> DataFrame:
@@ -26,6 +27,43 @@ def lookup_team_score(rows: DataFrame, driver_team: DataFrame, team_points: Data
     return lookup(with_team(rows, driver_team), scores, key)
 
 
+def team_score_gaps(rows: DataFrame, driver_team: DataFrame, team_points: DataFrame) -> DataFrame:
+    """The entrants whose team score is missing, with the ``reason``.
+
+    Where a driver code or team name misses only through case or padding, ``suggestion`` holds
+    the one spelling that would match.
+    """
+    key = [*RACE, "team"]
+    seats = driver_team.withColumn("is_known", F.lit(True))
+    scores = team_score(team_points).select(*key, "team_score", F.lit(True).alias("is_listed"))
+    reason = (
+        F.when(F.col("season").isNull(), "unknown_race")
+        .when(F.col("is_known").isNull(), "unknown_driver")
+        .when(F.col("team").isNull(), "no_team")
+        .when(F.col("is_listed").isNull(), "unknown_team")
+        .otherwise("no_points")
+    )
+    suggestion = F.when(reason == "unknown_driver", F.col("driver_spelling")).when(
+        reason == "unknown_team", F.col("team_spelling")
+    )
+    return (
+        lookup(with_team(rows, seats), scores, key)
+        .where(F.col("team_score").isNull())
+        .transform(_with_spelling, driver_team, "season", "driver")
+        .transform(_with_spelling, team_points, "race_id", "team")
+        .select(*ENTRANT, "team", reason.alias("reason"), suggestion.alias("suggestion"))
+    )
+
+
+def _with_spelling(rows: DataFrame, table: DataFrame, scope: str, name: str) -> DataFrame:
+    """Add ``<name>_spelling``: the only name in ``table`` that is equal once normalized."""
+    spellings = table.groupBy(scope, normalized(name).alias("plain")).agg(
+        F.when(F.count("*") == 1, F.min(name)).alias(f"{name}_spelling")
+    )
+    plain = rows.withColumn("plain", normalized(name))
+    return lookup(plain, spellings, [scope, "plain"]).drop("plain")
+
+
 def team_pace_rollup(pace: DataFrame, driver_team: DataFrame) -> DataFrame:
     """Pace per kilometre by team, with subtotals by season, by series and overall."""
     grain = (

@@ -21,21 +21,20 @@ def clean_vs_dirty_air_pace(laps: DataFrame, gap_ms: int = FOLLOWING_GAP_MS) ->
         "measured_ms", F.when(is_racing_lap(), F.col("lap_time_ms"))
     )
     starts = distinct_laps(started, "lap_start_ms", "measured_ms")
-    measured = starts.groupBy(*ENTRANT).agg(
-        F.count("measured_ms").alias("n_laps"), F.sum("measured_ms").alias("total_ms")
-    )
-    clean = (
-        _free_air_starts(starts, gap_ms)
-        .groupBy(*ENTRANT)
-        .agg(F.sum("n_laps").alias("n_clean"), F.sum("total_ms").alias("clean_ms"))
-    )
+    clean = _free_air_starts(starts, gap_ms).select(*ENTRANT, "n_clean", "clean_ms")
     n_dirty = F.col("n_laps") - F.col("n_clean")
     clean_s = seconds_each(F.col("clean_ms"), F.col("n_clean"))
     dirty_s = seconds_each(F.col("total_ms") - F.col("clean_ms"), n_dirty)
     return (
-        measured.where(F.col("n_laps") > 0)
-        .join(clean, ENTRANT, "left")
-        .fillna(0, ["n_clean", "clean_ms"])
+        starts.unionByName(clean, allowMissingColumns=True)
+        .groupBy(*ENTRANT)
+        .agg(
+            F.count("measured_ms").alias("n_laps"),
+            F.sum("measured_ms").alias("total_ms"),
+            F.zeroifnull(F.sum("n_clean")).alias("n_clean"),
+            F.zeroifnull(F.sum("clean_ms")).alias("clean_ms"),
+        )
+        .where(F.col("n_laps") > 0)
         .select(
             *ENTRANT,
             "n_clean",
@@ -60,8 +59,8 @@ def _free_air_starts(starts: DataFrame, gap_ms: int) -> DataFrame:
         starts.groupBy(*RACE, F.col("lap_start_ms").cast("long").alias("start"))
         .agg(
             F.when(F.min("driver") == F.max("driver"), F.min("driver")).alias("driver"),
-            F.count("measured_ms").alias("n_laps"),
-            F.sum("measured_ms").alias("total_ms"),
+            F.count("measured_ms").alias("n_clean"),
+            F.sum("measured_ms").alias("clean_ms"),
         )
         .withColumn(
             "period", F.explode(F.sequence(own_period, F.floor((start + gap_ms) / period_ms)))

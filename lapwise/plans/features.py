@@ -63,6 +63,19 @@ def lookup_team_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.race_features(data, ["team", "team_score"])
 
 
+def team_score_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each entrant without a team score lacks it, and the spelling that would mend it."""
+    data = RaceData(spark, data_dir)
+    entrants = features.race_features(data, ["season"])
+    return teams.team_score_gaps(entrants, data.driver_team, data.team_points)
+
+
+def check_qualifying_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hand-typed qualifying time beside the driver's best timed lap, to catch slips."""
+    data = RaceData(spark, data_dir)
+    return entries.check_typed_times(entries.qualifying_table(data.qualifying), data.laps)
+
+
 def lookup_factor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each entrant's wet factor, last season's clean-air pace and places usually gained.
 

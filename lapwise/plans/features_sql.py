@@ -59,6 +59,45 @@ LEFT JOIN driver_team USING (driver, season)
 LEFT JOIN ({TEAM_SCORE}) USING (race_id, team)
 """
 
+TEAM_SCORE_GAPS = f"""
+SELECT race_id, driver, team, reason, CASE reason
+    WHEN 'unknown_driver' THEN (
+        SELECT if(count(*) = 1, min(seat.driver), NULL) FROM driver_team seat
+        WHERE seat.season = gap.season
+          AND lower(trim(seat.driver, ' ')) = lower(trim(gap.driver, ' '))
+    )
+    WHEN 'unknown_team' THEN (
+        SELECT if(count(*) = 1, min(listed.team), NULL) FROM team_points listed
+        WHERE listed.race_id = gap.race_id
+          AND lower(trim(listed.team, ' ')) = lower(trim(gap.team, ' '))
+    )
+    END AS suggestion
+FROM (
+    SELECT race_id, driver, team, season, CASE
+        WHEN season IS NULL THEN 'unknown_race'
+        WHEN seat.driver IS NULL THEN 'unknown_driver'
+        WHEN team IS NULL THEN 'no_team'
+        WHEN scores.team IS NULL THEN 'unknown_team'
+        ELSE 'no_points' END AS reason
+    FROM ({ENTRANTS})
+    LEFT JOIN calendar USING (race_id)
+    LEFT JOIN driver_team seat USING (driver, season)
+    LEFT JOIN ({TEAM_SCORE}) scores USING (race_id, team)
+    WHERE team_score IS NULL
+) gap
+"""
+
+CHECKED_QUALIFYING_TIMES = f"""
+SELECT race_id, driver, qualifying_s, timed_s,
+       if(time_status = 'set', qualifying_s - timed_s, NULL) AS error_s,
+       CASE WHEN timed_s IS NULL THEN 'unverifiable' WHEN time_status <> 'set' THEN 'not_typed'
+            WHEN abs(error_s) < 0.0005 THEN 'confirmed' ELSE 'differs' END AS verdict
+FROM ({QUALIFYING_TABLE}) LEFT JOIN (
+    SELECT race_id, driver, min(lap_time_ms) / 1000 AS timed_s
+    FROM laps WHERE session_type = 'Q' AND lap_time_ms > 0 GROUP BY ALL
+) USING (race_id, driver)
+"""
+
 ENTRANT_FACTORS = f"""
 SELECT entrant.race_id, entrant.driver, wet_change_pct AS wet_factor, pace_s, pace_s_per_km, (
     SELECT avg(quali_position::BIGINT - finish_position)

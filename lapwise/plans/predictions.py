@@ -11,7 +11,7 @@ from lapwise.distributed.workspace import materialize, output_dir
 from lapwise.models.boosting import LapTimeModel
 from lapwise.models.per_race import predict_per_race
 from lapwise.models.prediction import fit_preset, split_examples
-from lapwise.models.presets import BELGIUM, MONACO, PRESETS, Preset
+from lapwise.models.presets import BELGIUM, MONACO, Preset, preset_named
 from lapwise.operators.entries import current_races
 from lapwise.operators.features import features_of_races, race_features
 from lapwise.operators.standings import (
@@ -67,9 +67,8 @@ def predict(
     race_id: int | None = None,
 ) -> DataFrame:
     """Predict standings with the preset of that name, writing them to a folder named after it."""
-    if preset not in PRESETS:
-        raise ValueError(f"Unknown preset {preset!r}; choose from {', '.join(PRESETS)}")
-    return _predict(RaceData(spark, data_dir), PRESETS[preset], out_dir, named_race(spark, race_id))
+    data, races = RaceData(spark, data_dir), named_race(spark, race_id)
+    return _predict(data, preset_named(preset), out_dir, races)
 
 
 def predict_bahrain(

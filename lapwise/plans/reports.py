@@ -19,9 +19,8 @@ def baseline_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well last season's mean lap foretold each race's mean laps, winner and podium."""
     data = RaceData(spark, data_dir)
-    return standings.baseline_backtest(
-        race_features(data, ["mean_lap_s"]), lap_times.race_means(data.laps), data.race_results
-    )
+    history, means = race_features(data, ["mean_lap_s"]), lap_times.race_means(data.laps)
+    return standings.backtest(history, "mean_lap_s", means, data.race_results)
 
 
 def race_weekend_overview(

@@ -9,8 +9,13 @@ from lapwise.distributed.joins import lookup, only_races
 from lapwise.distributed.workspace import materialize, scratch_scope
 from lapwise.sources.tables import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start(
@@ -22,17 +27,19 @@ def start(
     works off what has arrived and ends.
 
     Laps and corrections count however late they come, so there is no watermark to expire state.
-    Unless the session chooses a state store, state is therefore kept in RocksDB, off the heap.
+    Unless the session says otherwise, state is therefore kept off the heap, in RocksDB, and a
+    batch saves only its changes to it.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{table_path}.checkpoint")
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def start_merging(

@@ -69,6 +69,8 @@ STATEMENTS = {
     features.season_mean_lap: features_sql.SEASON_MEAN_LAP,
     features.join_history: features_sql.ENTRANT_HISTORY,
     features.lookup_team_score: features_sql.ENTRANT_TEAM_SCORE,
+    features.team_score_gaps: features_sql.TEAM_SCORE_GAPS,
+    features.check_qualifying_times: features_sql.CHECKED_QUALIFYING_TIMES,
     features.lookup_factor: features_sql.ENTRANT_FACTORS,
     features.race_features: features_sql.RACE_FEATURES,
     features.wet_adjust_qualifying: features_sql.WET_ADJUSTED_QUALIFYING,

@@ -1,5 +1,6 @@
 """Lap measures on hand-computed cases."""
 
+import random
 from bisect import bisect_left, bisect_right
 
 import pytest
@@ -36,6 +37,19 @@ def test_only_the_car_ahead_with_the_same_start_and_tyre_blocks(spark, leader, c
     assert "".join(driver for (driver,) in found) == clean
 
 
+def test_blocking_works_at_every_place_of_a_large_field(spark):
+    rng = random.Random(6)
+    grids = {start: set(rng.sample(range(-70, 200), 150)) for start in range(12)}
+    rows = [
+        lap(f"D{place}", start + 2, lap_start_ms=start, track_position=place)
+        for start, places in grids.items()
+        for place in places
+    ]
+    expected = [(s, place) for s in grids for place in grids[s] if place - 1 not in grids[s]]
+    clean = clean_air.clean_air_laps(frame(spark, "laps", rows))
+    assert rows_of(clean, "lap_start_ms", "track_position") == sorted(expected)
+
+
 def test_traffic_looks_past_a_drivers_own_laps(spark):
     starts = [("B", 0), ("A", 1000), ("A", 2000), ("A", 2001), ("A", 9000), ("B", 9000)]
     rows = [lap(d, number, lap_start_ms=start) for number, (d, start) in enumerate(starts, 2)]

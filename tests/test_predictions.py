@@ -151,6 +151,20 @@ def test_the_backtest_learns_from_earlier_seasons_only(spark, sample_dir, out_di
     assert_same(stored(spark, f"{out_dir}/backtest_error").drop("n_cases"), errors)
 
 
+def test_the_standings_backtest_judges_the_published_standings(spark, sample_dir, few_trees):
+    raced = """
+        SELECT race_id, driver, avg(lap_time_ms) / 1000 AS actual_s, min(finish_position) AS place
+        FROM laps LEFT JOIN race_results USING (race_id, driver)
+        WHERE session_type = 'R' AND lap_time_ms IS NOT NULL GROUP BY ALL
+    """
+    standings = predictions.predict_monaco(spark, sample_dir).toPandas()
+    cases = standings.merge(sql(sample_dir, raced).to_pandas()).sort_values(POSITION)
+    found = rows_of(analysis.standings_backtest(spark, sample_dir).drop("bias_s"))
+    for row, (race_id, field) in zip(found, cases.groupby("race_id"), strict=True):
+        hits, error = field.place.head(3).isin([1, 2, 3]).sum(), _error(field, "actual_s")
+        assert row == (race_id, len(field), pytest.approx(error), hits, field.place.iloc[0] == 1)
+
+
 def test_intervals_cover_nine_in_ten_held_out_labels(spark, large_dir, few_trees):
     rows = analysis.prediction_intervals(spark, large_dir).toPandas()
     held_out, training = rows[rows.is_test], rows[~rows.is_test].label_s
