@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.distributed.workspace import materialize
 from lapwise.keys import RACE
 
 MAX_PUSHED_RACES = 1000
@@ -45,14 +46,31 @@ def keep_newest(rows: DataFrame, key: Sequence[str], recency: Sequence[Column |
     return newest.select(*key, "newest.*").select(*rows.columns)
 
 
+def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The smallest and largest value of a column, as literals; null if there are no rows.
+
+    Unlike a join, a filter on literals reaches the scan, which then skips the files outside them.
+    They travel as text because Python would read timestamps in its own time zone.
+    """
+    kind = rows.schema[column].dataType
+    low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.lit(low).cast(kind), F.lit(high).cast(kind)
+
+
+def within_span(table: DataFrame, load: DataFrame, column: str) -> DataFrame:
+    """The part of a large ``table`` that a join with ``load`` on ``column`` can match."""
+    return table.where(F.col(column).between(*span_of(load, column)))
+
+
 def only_races(rows: DataFrame, races: DataFrame) -> DataFrame:
-    """Keep the rows whose ``race_id`` occurs in ``races``.
+    """Keep the rows whose ``race_id`` occurs in ``races``, cheaply enough to be read repeatedly.
 
-    A short list of races becomes a filter that reaches the scan and skips the files of all other
-    races. A longer one becomes a semi-join.
+    A short list of races becomes a filter that reaches the scan. A longer one becomes a
+    semi-join, which is run once and written down.
     """
     wanted = races.select(*RACE).dropna().distinct()
     head = wanted.limit(MAX_PUSHED_RACES + 1).collect()
-    if len(head) > MAX_PUSHED_RACES:
-        return lookup(rows, wanted, RACE, "left_semi")
-    return rows.where(F.col("race_id").isin([race.race_id for race in head]))
+    if len(head) <= MAX_PUSHED_RACES:
+        return rows.where(F.col("race_id").isin([race.race_id for race in head]))
+    matched = lookup(within_span(rows, wanted, "race_id"), wanted, RACE, "left_semi")
+    return materialize(matched.select(*rows.columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapwise.distributed.joins import lookup, only_races
 from lapwise.distributed.workspace import materialize
-from lapwise.functions.laps import SECTORS_S
+from lapwise.functions.laps import SECTORS_S, in_race
 from lapwise.functions.weather import rain_or_dry
 from lapwise.keys import ENTRANT, RACE
 from lapwise.operators.clean_air import mean_clean_air_pace
@@ -40,22 +40,31 @@ def race_features(data: RaceData, columns: Sequence[str] = ALL_FEATURES) -> Data
 
 
 def features_of_races(data: RaceData, races: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`race_features` of some races only."""
-    narrowed = sources_of(data, races, columns)
-    return race_features(narrowed.replacing(qualifying=only_races(data.qualifying, races)), columns)
-
-
-def sources_of(data: RaceData, races: DataFrame, columns: Sequence[str]) -> RaceData:
-    """``data`` with just the laps that the named features of ``races`` draw on."""
-    sources = with_history_race(data.calendar).join(races, RACE).select("history_race_id")
+    """:func:`race_features` of some races, reading only the laps and forecasts they draw on."""
+    chosen = materialize(with_history_race(data.calendar).join(races, RACE))
+    sources = chosen.select("history_race_id")
     if "wet_factor" in columns:
         pairs = data.session_pairs.join(races, RACE)
         sources = sources.union(pairs.select(F.explode(F.array(*PAIR))))
-    return data.replacing(laps=only_races(data.laps, sources.toDF(*RACE)))
+    narrowed = {
+        "qualifying": only_races(data.qualifying, races),
+        "laps": only_races(data.laps.where(in_race()), sources.toDF(*RACE)),
+    }
+    if set(WEATHER) & set(columns):
+        site = ["weather_site"]
+        sites = chosen.select(*site).distinct()
+        narrowed["forecast_payloads"] = lookup(data.forecast_payloads, sites, site, "left_semi")
+    return race_features(data.replacing(**narrowed), columns)
+
+
+def drivers_with_history(data: RaceData) -> DataFrame:
+    """Per race, the drivers who would have history there, whether or not they are entered yet."""
+    drove = race_means(data.laps).select(F.col("race_id").alias("history_race_id"), "driver")
+    return with_history_race(data.calendar).join(drove, "history_race_id").select(*ENTRANT)
 
 
-def with_features(entries: DataFrame, data: RaceData, columns: Sequence[str]) -> DataFrame:
-    """Add at least the named columns to entry-table rows, reading only the tables they need."""
+def with_features(entrants: DataFrame, data: RaceData, columns: Sequence[str]) -> DataFrame:
+    """Add the named columns other than the qualifying time, reading only the tables they need."""
 
     def wanted(*names: str) -> list[str]:
         return [name for name in names if name in columns]
@@ -64,7 +73,7 @@ def with_features(entries: DataFrame, data: RaceData, columns: Sequence[str]) ->
     if wanted(*WEATHER):
         weather = forecast_at(data.calendar, parse_forecast(data.forecast_payloads))
         races = races.join(weather.select(*RACE, *WEATHER), RACE)
-    rows = lookup(entries, races, RACE)
+    rows = lookup(entrants, races, RACE)
     if wanted("rain"):
         rows = rows.withColumn("rain", rain_or_dry("rain"))
 
@@ -83,7 +92,7 @@ def with_features(entries: DataFrame, data: RaceData, columns: Sequence[str]) ->
         rows = with_position_change(rows, data.race_results, data.calendar)
     if wanted("team", "team_score"):
         rows = lookup_team_score(rows, data.driver_team, data.team_points)
-    return rows
+    return rows.select(*entrants.columns, *[name for name in columns if name != "qualifying_s"])
 
 
 def by_feature(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from lapwise.functions.durations import percent_change
 from lapwise.functions.weather import is_wet
 from lapwise.keys import ENTRANT, RACE
 
+SIDES = ["wet", "dry"]
 PAIR = ["wet_race_id", "dry_race_id"]
 
 
@@ -28,11 +29,26 @@ def _wet_change() -> Column:
 
 
 def pair_sessions(pairs: DataFrame, means: DataFrame) -> DataFrame:
-    """One row per ``pairs`` row and driver with a mean in both races, with the percent change."""
+    """One row per ``pairs`` row and driver with a mean in both races, with the percent change.
+
+    Drivers are listed from the smaller of the two fields and looked up in the larger, so pairing
+    a mass race with many small ones does not multiply its field.
+    """
+    sizes, sized = means.groupBy(*RACE).count(), pairs
+    for side in SIDES:
+        key = f"{side}_race_id"
+        sized = lookup(sized, sizes.toDF(key, f"{side}_size"), [key], "inner")
+    wet_is_smaller = F.col("wet_size") <= F.col("dry_size")
+
+    def pick(if_wet_is_smaller: str, otherwise: str) -> Column:
+        return F.when(wet_is_smaller, F.col(if_wet_is_smaller)).otherwise(F.col(otherwise))
+
     return (
-        pairs.join(_side(means, "wet"), "wet_race_id")
-        .join(_side(means, "dry"), ["dry_race_id", "driver"])
-        .withColumn("wet_change_pct", _wet_change())
+        sized.withColumns({"small_race_id": pick(*PAIR), "large_race_id": pick(*reversed(PAIR))})
+        .join(_side(means, "small"), "small_race_id")
+        .join(_side(means, "large"), ["large_race_id", "driver"])
+        .withColumns({"wet_s": pick("small_s", "large_s"), "dry_s": pick("large_s", "small_s")})
+        .select(*pairs.columns, "driver", "wet_s", "dry_s", _wet_change().alias("wet_change_pct"))
     )
 
 
@@ -50,7 +66,7 @@ def wet_performance_score(pairs: DataFrame, means: DataFrame) -> DataFrame:
 def with_wet_factor(entrants: DataFrame, pairs: DataFrame, means: DataFrame) -> DataFrame:
     """Add ``wet_factor``. Starting from the entrants never scores the rest of a large field."""
     paired = lookup(entrants, pairs, RACE)
-    for side in ("wet", "dry"):
+    for side in SIDES:
         paired = lookup(paired, _side(means, side), [f"{side}_race_id", "driver"])
     return paired.select(*entrants.columns, _wet_change().alias("wet_factor"))
 

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.distributed.joins import lookup, only_races
+from lapwise.distributed.joins import lookup, only_races, within_span
 from lapwise.distributed.workspace import materialize, output_dir
 from lapwise.functions.laps import in_race
 from lapwise.keys import CHAMPIONSHIP, ENTRANT, LAP, RACE, SESSION, SLOT
@@ -43,7 +43,7 @@ def load_laps(laps: DataFrame, calendar: DataFrame, out_dir: str) -> DataFrame:
     archive = StoredTable(spark, f"{out_dir}/lap_archive", SESSION, quality.ARCHIVE_LAYOUT).upsert(
         validated.where(is_sound).select(*laps.columns, *quality.ARCHIVE_LAYOUT), withdraw=validated
     )
-    return quality.ingest_report(validated, archive.read())
+    return quality.ingest_report(validated, within_span(archive.read(), validated, "race_id"))
 
 
 def ingest_laps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,8 +62,9 @@ def load_qualifying(lines: DataFrame, out_dir: str) -> DataFrame:
     Lines are kept by their id and entrants are recounted from them, so no line counts twice.
     """
     spark = lines.sparkSession
-    all_lines = StoredTable(spark, f"{out_dir}/qualifying_lines", ["entry_id"]).upsert(lines).read()
-    affected = lookup(all_lines, entries.entrants(lines), ENTRANT, "left_semi")
+    all_lines = StoredTable(spark, f"{out_dir}/qualifying_lines", [*RACE, "entry_id"]).upsert(lines)
+    nearby = within_span(all_lines.read(), lines, "race_id")
+    affected = lookup(nearby, entries.entrants(lines), ENTRANT, "left_semi")
     table = StoredTable(spark, f"{out_dir}/entries", ENTRANT)
     return table.upsert(entries.qualifying_table(affected)).read()
 
@@ -82,7 +83,7 @@ def load_forecasts(payloads: DataFrame, out_dir: str) -> DataFrame:
     offered = forecasts.newest_slots(forecasts.parse_forecast(payloads))
     if table.exists():
         offered = materialize(offered)
-        held = table.read().join(offered, SLOT, "left_semi")
+        held = within_span(table.read(), offered, "slot_ts").join(offered, SLOT, "left_semi")
         offered = forecasts.newest_slots(offered.unionByName(held))
     return table.upsert(offered).read()
 
@@ -115,8 +116,10 @@ def load_corrections(laps: DataFrame, fixes: DataFrame, out_dir: str) -> DataFra
     rejected.upsert(corrections.unusable_corrections(fixes))
     ledger = StoredTable(spark, f"{out_dir}/lap_ledger", LAP)
     if ledger.exists():
-        ledger.upsert(corrections.late_lap_changes(ledger.read(), laps))
-        ledger.upsert(corrections.correction_changes(only_races(ledger.read(), fixes), fixes))
+        held = within_span(ledger.read(), laps, "race_id")
+        ledger.upsert(corrections.late_lap_changes(held, laps))
+        held = within_span(ledger.read(), fixes, "race_id")
+        ledger.upsert(corrections.correction_changes(held, fixes))
     else:
         ledger.replace(corrections.new_ledger(laps, fixes))
     return corrections.corrected_laps(ledger.read())
@@ -146,7 +149,7 @@ def load_season_pace(laps: DataFrame, calendar: DataFrame, out_dir: str) -> Data
     season_pace = StoredTable(spark, f"{out_dir}/season_pace", history.SEASON_DRIVER)
 
     pending = calendar.join(done.read(), RACE, "left_anti") if done.exists() else calendar
-    new_laps = only_races(laps.where(in_race()), pending)
+    new_laps = only_races(laps.where(in_race()).select(*clean_air.CLEAN_AIR_COLUMNS), pending)
     new_races = materialize(new_laps.select(*RACE).distinct())
     if done.exists() and new_races.isEmpty():
         return season_pace.read()

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from lapwise.files import ClusterPath
 from lapwise.sources.schemas import SCHEMAS, check_schema
 
+# A stream works off a backlog in batches of this size, so that a failure undoes little.
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 class RepeatedKeyError(ValueError):
     """A table holds more than one row for a key that must be unique."""
@@ -30,6 +33,12 @@ def named_race(spark: SparkSession, race_id: int | None) -> DataFrame | None:
     return spark.range(1).select(F.lit(race_id).cast("long").alias("race_id"))
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a table of only a few files over all cores, ahead of work that is heavy per byte."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+
+
 def _table(name: str) -> cached_property:
     return cached_property(lambda data: data.read(name))
 
@@ -44,6 +53,9 @@ class RaceData:
     team_points = _table("team_points")
     driver_team = _table("driver_team")
     session_pairs = _table("session_pairs")
+    forecast_payloads = cached_property(
+        lambda data: spread(data.read("forecast_payloads"), "payload_id")
+    )
     event_requests = _table("event_requests")
     lap_corrections = _table("lap_corrections")
 
@@ -51,14 +63,6 @@ class RaceData:
         self.spark = spark
         self.data_dir = data_dir
 
-    @cached_property
-    def forecast_payloads(self) -> DataFrame:
-        """JSON is slow to parse for its stored size, so a few files are spread over all cores."""
-        payloads, cores = self.read("forecast_payloads"), self.spark.sparkContext.defaultParallelism
-        if len(payloads.inputFiles()) < cores:
-            return payloads.repartition(cores, "payload_id")
-        return payloads
-
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
@@ -76,12 +80,17 @@ class RaceData:
         for table in tables:
             getattr(self, table)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """Read a table's files, present and future, as a stream with the declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if ClusterPath(self.spark, self.path(table)).is_file():
+        location = ClusterPath(self.spark, self.path(table))
+        if location.size():
+            self.check([table])
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(
+            maxBytesPerTrigger=BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism,
+            # By default Spark ignores a new file whose timestamp is over a week old.
+            maxFileAge="36500d",
+        )
+        if location.is_file():
             # The file source accepts a single file only in the form of a pattern.
             return reader.parquet(f"{self.data_dir}/{{{table}.parquet}}")
         return reader.parquet(self.path(table))

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lapwise.distributed.workspace import output_dir
+from lapwise.distributed.joins import within_span
+from lapwise.distributed.workspace import materialize, output_dir
 from lapwise.keys import ENTRANT, RACE
 from lapwise.models.boosting import LapTimeModel
 from lapwise.models.prediction import derive_features, fit_preset
 from lapwise.models.presets import SAUDI_ARABIA
 from lapwise.operators.entries import provisional_order, qualifying_table
-from lapwise.operators.features import race_features, sources_of, with_features
+from lapwise.operators.features import drivers_with_history, with_features
 from lapwise.operators.standings import PREDICTION
 from lapwise.sources.inputs import RaceData
 from lapwise.sources.tables import StoredTable
@@ -38,20 +39,20 @@ def stream_qualifying_order(
 
 
 def start_scoring(
-    lines: DataFrame, data: RaceData, model: LapTimeModel, path: str, every: str | None = None
+    lines: DataFrame, known: DataFrame, model: LapTimeModel, path: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a prediction for every entrant with complete data, withdrawing it if a time is erased.
 
-    The Saudi Arabia preset fills no gaps, so an entrant is scored without the rest of the field.
+    ``known`` holds each possible entrant's inputs other than the time. The Saudi Arabia preset
+    fills no gaps, so an entrant is scored without the rest of the field.
     """
     table = StoredTable(lines.sparkSession, path, ENTRANT)
-    columns = SAUDI_ARABIA.columns
 
     def score(changed: DataFrame) -> None:
-        sources = sources_of(data, changed.select(*RACE).distinct(), columns)
-        rows = derive_features(with_features(changed, sources, columns), SAUDI_ARABIA)
+        inputs = changed.join(within_span(known, changed, "race_id"), ENTRANT)
+        scored = model.predict(derive_features(inputs, SAUDI_ARABIA))
         shown = [*ENTRANT, "entry_id", "adjusted_qualifying_s", PREDICTION]
-        table.upsert(model.predict(rows).select(*shown), withdraw=changed)
+        table.upsert(scored.select(*shown), withdraw=changed)
 
     return start_merging(qualifying_table(lines), score, table, every)
 
@@ -61,13 +62,16 @@ def stream_score_entrants(
 ) -> DataFrame:
     """Add each entrant's predicted lap to ``live_predictions`` as soon as their time is typed.
 
-    Scores with ``live_model``, which is first trained from the tables if it does not exist.
+    Scores with ``live_model``, which is first trained from the tables if it does not exist. The
+    other inputs are worked out once at the start, for every driver who could be scored.
     """
     data, out_dir = RaceData(spark, data_dir), output_dir(spark, out_dir)
     model_path, path = f"{out_dir}/live_model", f"{out_dir}/live_predictions"
+    known = with_features(drivers_with_history(data), data, SAUDI_ARABIA.columns)
+    known = materialize(known.sortWithinPartitions(*RACE))
     if not Versions(spark, model_path).number():
-        fit = fit_preset(race_features(data, SAUDI_ARABIA.columns), SAUDI_ARABIA)
+        fit = fit_preset(qualifying_table(data.qualifying).join(known, ENTRANT), SAUDI_ARABIA)
         fit.model.save(spark, model_path)
     model = LapTimeModel.load(spark, model_path)
-    query = start_scoring(data.stream("qualifying"), data, model, path, every)
+    query = start_scoring(data.stream("qualifying"), known, model, path, every)
     return finished_table(spark, query, path)

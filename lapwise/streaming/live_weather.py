@@ -1,18 +1,24 @@
 """Live tables fed by arriving weather forecasts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapwise.distributed.joins import keep_newest, lookup, only_races
-from lapwise.distributed.workspace import materialize, materialize_measured, output_dir
+from lapwise.distributed.joins import keep_newest, lookup, only_races, span_of
+from lapwise.distributed.workspace import materialize, output_dir
 from lapwise.keys import RACE, START
 from lapwise.operators import forecasts
-from lapwise.sources.inputs import RaceData
+from lapwise.sources.inputs import RaceData, spread
 from lapwise.sources.tables import StoredTable
 from lapwise.streaming.runner import finished_table, start_merging
 
 
+def _still_to_come(payloads: DataFrame) -> Column:
+    """A filter that lets a scan skip the races that began before any of these was fetched."""
+    earliest, _ = span_of(payloads, "fetched_at")
+    return F.col("race_ts") >= earliest
+
+
 def start_race_weather(
     payloads: DataFrame, calendar: DataFrame, path: str, every: str | None = None
 ) -> StreamingQuery:
@@ -23,8 +29,9 @@ def start_race_weather(
 
     def merge(batch: DataFrame) -> None:
         rejected.upsert(forecasts.rejected_payloads(batch))
+        slots = forecasts.parse_forecast(spread(batch, "payload_id"))
         offered = (
-            forecasts.forecast_at(calendar, forecasts.parse_forecast(batch))
+            forecasts.forecast_at(calendar.where(_still_to_come(batch)), slots)
             .where(F.col("forecast_matched"))
             .select(*RACE, "payload_id", "fetched_at", "rain", "temperature", "is_wet")
         )
@@ -59,14 +66,11 @@ def start_rain_alerts(
     alerts = StoredTable(spark, path, START)
 
     def revise(batch: DataFrame) -> None:
-        new, span = materialize_measured(
-            forecasts.rain_readings(forecasts.parse_forecast(batch), calendar),
-            earliest=F.min(F.to_date("race_ts")).cast("string"),
-        )
+        to_come = _still_to_come(batch)
+        slots = forecasts.parse_forecast(spread(batch, "payload_id"))
+        new = materialize(forecasts.rain_readings(slots, calendar.where(to_come)))
         starts = new.select(*START).distinct()
-        # The bound lets the scan skip the files of races long past.
-        not_past = F.col("race_ts") >= F.lit(span["earliest"]).cast("timestamp_ntz")
-        affected = lookup(readings.upsert(new).read().where(not_past), starts, START, "left_semi")
+        affected = lookup(readings.upsert(new).read().where(to_come), starts, START, "left_semi")
         alerts.upsert(forecasts.rain_alerts(affected), withdraw=starts)
 
     return start_merging(payloads, revise, alerts, every)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lapwise.distributed.joins import lookup, only_races
+from lapwise.distributed.joins import lookup, within_span
 from lapwise.distributed.workspace import materialize, scratch_scope
 from lapwise.sources.tables import StoredTable
 
@@ -63,7 +63,7 @@ def whole_fields(changed: DataFrame, table: StoredTable, row_key: Sequence[str])
     if not table.exists():
         return changed
     touched = changed.select(*table.key).distinct()
-    stored = lookup(only_races(table.read(), touched), touched, table.key, "left_semi")
+    stored = lookup(within_span(table.read(), changed, "race_id"), touched, table.key, "left_semi")
     unchanged = stored.join(changed, list(row_key), "left_anti")
     return changed.unionByName(unchanged.select(*changed.columns))
 

@@ -126,10 +126,19 @@ def test_few_races_become_a_filter_and_many_a_join(spark, skewed, monkeypatch):
     filtered = joins.only_races(skewed, races)
     monkeypatch.setattr(joins, "MAX_PUSHED_RACES", 5)
     joined = joins.only_races(skewed, races)
-    assert "Join" not in executed_plan(filtered)
-    assert "LeftSemi" in executed_plan(joined)
+    assert "INSET" in executed_plan(filtered)
+    assert "INSET" not in executed_plan(joined)
     assert_same(filtered, expected)
-    assert_same(joined.select(*skewed.columns), expected)
+    assert_same(joined, expected)
+
+
+def test_the_span_of_a_load_reaches_the_scan_exactly(spark):
+    times = "SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00' + id * INTERVAL 1 MICROSECOND AS at"
+    table = workspace.materialize(spark.sql(f"{times} FROM range(9)"))
+    load = spark.sql(f"{times} FROM range(3, 6)")
+    narrowed = joins.within_span(table, load, "at")
+    assert "GreaterThanOrEqual(at," in executed_plan(narrowed)
+    assert_same(narrowed, load)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):

@@ -1,5 +1,6 @@
 """Live tables equal the batch result over what has arrived, through restarts and failures."""
 
+import os
 import random
 
 import pytest
@@ -84,6 +85,14 @@ def test_a_batch_that_fails_halfway_does_not_count_twice(spark, tables, out_dir)
     assert rows_of(live_laps.stream_clean_air_pace(spark, data_dir, out_dir), "n_laps") == [(2,)]
 
 
+def test_a_file_copied_in_with_an_old_timestamp_still_counts(spark, tables, out_dir):
+    data_dir = tables(laps=[lap("A")])
+    live_laps.stream_ingest_laps(spark, data_dir, out_dir)
+    deliver(data_dir, "laps", [lap("B")])
+    os.utime(f"{data_dir}/laps.parquet/1.parquet", (1e9, 1e9))
+    assert live_laps.stream_ingest_laps(spark, data_dir, out_dir).count() == 2
+
+
 def test_a_position_change_is_written_once(spark, tables, out_dir):
     data_dir = tables()
     for number, place in [(3, 1), (2, 4), (3, 1), (2, 4)]:
