@@ -1,3 +1 @@
 """Lap-timing analytics and race prediction on Apache Spark."""
-
-__version__ = "0.1.0"

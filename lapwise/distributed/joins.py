@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapwise.distributed.workspace import materialize
 from lapwise.keys import RACE
 
-MAX_PUSHED_RACES = 1000
+MAX_LISTED_VALUES = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -62,15 +62,20 @@ def within_span(table: DataFrame, load: DataFrame, column: str) -> DataFrame:
     return table.where(F.col(column).between(*span_of(load, column)))
 
 
+def short_list(rows: DataFrame, column: str) -> list | None:
+    """The column's distinct values if they are few enough for a scan filter, else None."""
+    head = rows.select(column).dropna().distinct().limit(MAX_LISTED_VALUES + 1).collect()
+    return [value for (value,) in head] if len(head) <= MAX_LISTED_VALUES else None
+
+
 def only_races(rows: DataFrame, races: DataFrame) -> DataFrame:
     """Keep the rows whose ``race_id`` occurs in ``races``, cheaply enough to be read repeatedly.
 
     A short list of races becomes a filter that reaches the scan. A longer one becomes a
     semi-join, which is run once and written down.
     """
-    wanted = races.select(*RACE).dropna().distinct()
-    head = wanted.limit(MAX_PUSHED_RACES + 1).collect()
-    if len(head) <= MAX_PUSHED_RACES:
-        return rows.where(F.col("race_id").isin([race.race_id for race in head]))
+    if (race_ids := short_list(races, "race_id")) is not None:
+        return rows.where(F.col("race_id").isin(race_ids))
+    wanted = races.select(*RACE).distinct()
     matched = lookup(within_span(rows, wanted, "race_id"), wanted, RACE, "left_semi")
     return materialize(matched.select(*rows.columns))

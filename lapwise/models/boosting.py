@@ -69,10 +69,16 @@ class LapTimeModel:
         if self.ensemble is not None:
             shares = self.ensemble.featureImportances.toArray().tolist()
         ranking = sorted(range(len(shares)), key=lambda index: -shares[index])
-        return spark.createDataFrame(
-            [(self.features[i], i + 1, shares[i], rank) for rank, i in enumerate(ranking, 1)],
-            "feature string, feature_no int, importance double, importance_rank int",
-        )
+        rows = [
+            F.struct(
+                F.lit(self.features[index]).alias("feature"),
+                F.lit(index + 1).alias("feature_no"),
+                F.lit(shares[index]).alias("importance"),
+                F.lit(rank).alias("importance_rank"),
+            )
+            for rank, index in enumerate(ranking, 1)
+        ]
+        return spark.tvf.inline(F.array(*rows))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model, its features and its settings as the newest version at ``path``."""

@@ -49,7 +49,7 @@ def _boost(
 
 
 def _gains(node: np.ndarray, residual: np.ndarray, n_nodes: int) -> np.ndarray:
-    """The drop in squared error from cutting after each sorted row: (sets, nodes, features, rows)."""
+    """The squared error saved by a cut after each sorted row: (sets, nodes, features, rows)."""
     member = node[:, None] == np.arange(n_nodes)[:, None, None]
     n_left, sum_left = member.cumsum(axis=-1), (member * residual[:, None]).cumsum(axis=-1)
     n_all, sum_all = n_left[..., -1:], sum_left[..., -1:]

@@ -84,7 +84,9 @@ def _maximize_likelihood(
 ) -> DataFrame:
     """Add ``skill``, the log strength, by Newton's method with inexact inner solves."""
     skill = F.col("skill")
-    drivers = materialize(records.withColumn("skill", F.lit(0.0)))
+    odds = (F.col("n_wins") + PRIOR_WINS) / (F.col("n_duels") - F.col("n_wins") + PRIOR_WINS)
+    # Between two teammates, half of the log odds is owed to each.
+    drivers = materialize(records.withColumn("skill", F.log(odds) / 2))
     for _ in range(MAX_STEPS):
         duels = _Duels.at(drivers.select("driver", "skill"), pairs, crowds)
         own_terms = drivers.select(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.distributed.joins import lookup, only_races
+from lapwise.distributed.joins import lookup, only_races, short_list
 from lapwise.distributed.workspace import materialize
 from lapwise.functions.laps import SECTORS_S, in_race
 from lapwise.functions.weather import rain_or_dry
@@ -50,10 +50,9 @@ def features_of_races(data: RaceData, races: DataFrame, columns: Sequence[str])
         "qualifying": only_races(data.qualifying, races),
         "laps": only_races(data.laps.where(in_race()), sources.toDF(*RACE)),
     }
-    if set(WEATHER) & set(columns):
-        site = ["weather_site"]
-        sites = chosen.select(*site).distinct()
-        narrowed["forecast_payloads"] = lookup(data.forecast_payloads, sites, site, "left_semi")
+    if set(WEATHER) & set(columns) and (sites := short_list(chosen, "weather_site")) is not None:
+        at_these_sites = F.col("weather_site").isin(sites)
+        narrowed["forecast_payloads"] = data.forecast_payloads.where(at_these_sites)
     return race_features(data.replacing(**narrowed), columns)
 
 

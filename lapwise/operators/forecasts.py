@@ -18,6 +18,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SLOT_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def _from_json(text: Column | str, schema: str) -> Column:
+    return F.from_json(text, schema, _STRICT_JSON)
+
+
 def _is_one_json_value() -> Column:
     """``from_json`` ignores text after the first value; inside a list, such text is an error."""
     length = F.json_array_length(F.concat(F.lit("["), "payload", F.lit(",0]")))
@@ -25,7 +29,7 @@ def _is_one_json_value() -> Column:
 
 
 def _slot_texts() -> Column:
-    return F.from_json("payload", "list ARRAY<STRING>", _STRICT_JSON)["list"]
+    return _from_json("payload", "list ARRAY<STRING>")["list"]
 
 
 def _with_slots(payloads: DataFrame) -> DataFrame:
@@ -34,13 +38,11 @@ def _with_slots(payloads: DataFrame) -> DataFrame:
     A payload that does not fit the schema is read again slot by slot, so that an odd element or
     field spoils only itself.
     """
-    texts = _slot_texts()
-    one_by_one = F.transform(texts, lambda text: F.from_json(text, SLOT_SCHEMA, _STRICT_JSON))
-    answer = F.col("answer")
-    slots = F.when(answer["_corrupt_record"].isNull(), answer["list"]).otherwise(one_by_one)
-    return payloads.withColumn(
-        "answer", F.from_json("payload", PAYLOAD_SCHEMA, _STRICT_JSON)
-    ).withColumn("slots", F.when(_is_one_json_value(), slots))
+    parsed = payloads.withColumn("answer", _from_json("payload", PAYLOAD_SCHEMA))
+    fits = F.col("answer._corrupt_record").isNull()
+    one_by_one = F.transform(_slot_texts(), lambda text: _from_json(text, SLOT_SCHEMA))
+    slots = F.when(fits, F.col("answer.list")).otherwise(one_by_one)
+    return parsed.withColumn("slots", F.when(_is_one_json_value(), slots))
 
 
 def _seconds_between(earlier: Column, later: Column) -> Column:
@@ -85,11 +87,8 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
 
 def newest_slots(slots: DataFrame) -> DataFrame:
     """Per site and time, the last forecast fetched; within one payload, its first such slot."""
-    return keep_newest(slots.dropna(subset="slot_ts"), SLOT, _recency())
-
-
-def _recency() -> list[Column]:
-    return [F.col("fetched_at"), F.col("payload_id"), -F.col("slot_index")]
+    recency = ["fetched_at", "payload_id", -F.col("slot_index")]
+    return keep_newest(slots.dropna(subset="slot_ts"), SLOT, recency)
 
 
 def _made_in_advance(slots: DataFrame) -> DataFrame:

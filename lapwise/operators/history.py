@@ -28,7 +28,7 @@ def with_history_race(calendar: DataFrame) -> DataFrame:
 def join_history(entrants: DataFrame, measures: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add each entrant's ``columns`` from their history race. Newcomers get nulls."""
     history = measures.select(F.col("race_id").alias("history_race_id"), "driver", *columns)
-    return lookup(entrants, history, ["history_race_id", "driver"])
+    return entrants.join(history, ["history_race_id", "driver"], "left")
 
 
 def _places_gained(results: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from lapwise.session import build_session
-from tests import awkward
+from tests import awkward, league
 from tests.support import write_tables
 
 
@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.shuffle.partitions": "4",
@@ -48,6 +48,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def league_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("league"), **league.tables(n_series=12))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -124,7 +124,7 @@ def test_few_races_become_a_filter_and_many_a_join(spark, skewed, monkeypatch):
     races = spark.range(40, 60).toDF("race_id")
     expected = skewed.where(F.col("race_id").between(40, 59))
     filtered = joins.only_races(skewed, races)
-    monkeypatch.setattr(joins, "MAX_PUSHED_RACES", 5)
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", 5)
     joined = joins.only_races(skewed, races)
     assert "INSET" in executed_plan(filtered)
     assert "INSET" not in executed_plan(joined)

@@ -18,7 +18,7 @@ from lapwise.operators.standings import POSITION, PREDICTION
 from lapwise.plans import analysis, loading_sql, predictions, predictions_sql, rebuild, saved_model
 from lapwise.sources.schemas import SCHEMAS, SchemaError
 from lapwise.streaming import live_qualifying, live_qualifying_sql
-from tests import awkward
+from tests import awkward, league
 from tests.support import (
     Interrupted,
     assert_same,
@@ -85,20 +85,55 @@ def test_preset_job(spark, awkward_dir, out_dir, few_trees, preset):
             assert float(re.fullmatch(wording, text)[1]) == pytest.approx(seconds, abs=0.00051)
 
 
-def test_the_weekend_run_keeps_the_races_of_other_runs(spark, sample_dir, out_dir, few_trees):
+def test_the_weekend_run_keeps_the_races_of_other_runs(spark, league_dir, out_dir, few_trees):
     with_history = f"SELECT DISTINCT series_id FROM ({EXAMPLES['belgium']}) NATURAL JOIN calendar"
     first, second = (
-        predictions.predict_belgium(spark, sample_dir, out_dir, series_id)
-        for (series_id,) in rows_of(sql(sample_dir, with_history))[:2]
+        predictions.predict_belgium(spark, league_dir, out_dir, series_id)
+        for (series_id,) in rows_of(sql(league_dir, with_history))[:2]
     )
     both = first.unionByName(second)
     assert both.select("race_id").distinct().count() == 2
     assert_same(stored(spark, f"{out_dir}/belgium/standings"), both)
 
 
-def test_one_named_race_is_predicted_alone(spark, sample_dir, few_trees):
-    standings = predictions.predict(spark, sample_dir, "japan", race_id=2)
-    expected = sql(sample_dir, f"FROM ({EXAMPLES['japan']}) WHERE race_id = 2")
+def test_the_weekend_run_learns_from_current_races_alone(spark, league_dir, few_trees):
+    standings = predictions.predict_belgium(spark, league_dir).toPandas()
+    held_out, mean = standings[standings.is_test], standings[~standings.is_test].label_s.mean()
+    assert standings.race_id.nunique() == 12
+    assert _error(held_out) < (held_out.label_s - mean).abs().mean() / 3
+
+
+@pytest.mark.parametrize("data", ["league_dir", "awkward_dir"])
+def test_a_model_per_race_fits_its_race_no_worse_than_the_mean(spark, request, data):
+    data_dir, known = request.getfixturevalue(data), ["race_id", "driver", "label_s"]
+    result = predictions.predict_with_model_per_race(spark, data_dir)
+    assert_same(result.select(*known), sql(data_dir, EXAMPLES["monaco"]).select(known))
+    standings = result.toPandas()
+    _assert_placed_by_prediction(standings)
+    assert (standings[PREDICTION].isna() == (standings.n_train == 0)).all()
+    for _, field in standings[~standings.is_test].groupby("race_id"):
+        assert ((field[PREDICTION] - field.label_s) ** 2).mean() <= field.label_s.var(ddof=0)
+
+
+def test_importances_single_out_the_features_that_set_the_lap_time(spark, league_dir, few_trees):
+    shares = dict(rows_of(analysis.feature_importance(spark, league_dir), "feature", "importance"))
+    assert sum(shares.values()) == pytest.approx(1)
+    assert shares["pace_s"] + shares["adjusted_qualifying_s"] > 0.95
+
+
+def test_explanations_add_up_to_the_published_prediction(spark, league_dir, few_trees):
+    explained = analysis.explain_predictions(spark, league_dir)
+    total = sum(F.col(name) for name in explained.columns if name.endswith("_effect_s"))
+    shown = ["race_id", "driver", PREDICTION]
+    assert_same(
+        explained.withColumn(PREDICTION, F.col("baseline_s") + total).select(*shown),
+        predictions.predict_monaco(spark, league_dir).select(*shown),
+    )
+
+
+def test_one_named_race_is_predicted_alone(spark, league_dir, few_trees):
+    standings = predictions.predict(spark, league_dir, "japan", race_id=2)
+    expected = sql(league_dir, f"FROM ({EXAMPLES['japan']}) WHERE race_id = 2")
     assert_same(standings.select(*expected.column_names), expected)
 
 
@@ -119,25 +154,25 @@ def test_no_entrants_give_no_predictions(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
-def test_presets_are_compared_on_their_own_rows(spark, sample_dir, few_trees):
-    comparison = analysis.compare_presets(spark, sample_dir).toPandas().sort_values("mae_rank")
+def test_presets_are_compared_on_their_own_rows(spark, league_dir, few_trees):
+    comparison = analysis.compare_presets(spark, league_dir).toPandas().sort_values("mae_rank")
     assert list(comparison.mae_rank) == [1, 2, 3, 4, 5, 6]
     assert comparison.holdout_mae_s.is_monotonic_increasing
     assert (comparison.holdout_mae_s < comparison.baseline_mae_s).all()
     for row in comparison.itertuples():
-        counts = sql(sample_dir, f"SELECT count(*), count(label_s) FROM ({EXAMPLES[row.preset]})")
+        counts = sql(league_dir, f"SELECT count(*), count(label_s) FROM ({EXAMPLES[row.preset]})")
         assert [(row.n_rows, row.n_labelled)] == rows_of(counts)
 
 
-def test_cross_validation_scores_every_row_and_names_one_winner(spark, sample_dir, few_trees):
-    trials = analysis.tune_boosted_trees(spark, sample_dir).toPandas().set_index("setting")
-    labels = sql(sample_dir, EXAMPLES["monaco"]).to_pandas().label_s
+def test_cross_validation_scores_every_row_and_names_one_winner(spark, league_dir, few_trees):
+    trials = analysis.tune_boosted_trees(spark, league_dir).toPandas().set_index("setting")
+    labels = sql(league_dir, EXAMPLES["monaco"]).to_pandas().label_s
     assert (trials.n_rows == len(labels)).all()
     assert (trials.cv_mae_s < (labels - labels.mean()).abs().mean()).all()
     assert list(trials.index[trials.is_best]) == [trials.cv_mae_s.idxmin()]
 
 
-def test_the_backtest_learns_from_earlier_seasons_only(spark, sample_dir, out_dir, few_trees):
+def test_the_backtest_learns_from_earlier_seasons_only(spark, league_dir, out_dir, few_trees):
     cases = f"""
         SELECT race_id, driver, season, rank() OVER (ORDER BY season) - 1 AS n_train,
                avg(lap_time_ms) / 1000 AS actual_lap_s
@@ -145,28 +180,28 @@ def test_the_backtest_learns_from_earlier_seasons_only(spark, sample_dir, out_di
         WHERE session_type = 'R' AND lap_time_ms IS NOT NULL
         GROUP BY race_id, driver, season QUALIFY n_train > 0
     """
-    result = analysis.walk_forward_backtest(spark, sample_dir, out_dir)
-    assert_same(result.drop(PREDICTION, "abs_error_s"), sql(sample_dir, cases))
+    result = analysis.walk_forward_backtest(spark, league_dir, out_dir)
+    assert_same(result.drop(PREDICTION, "abs_error_s"), sql(league_dir, cases))
     errors = result.groupBy("season").agg(F.avg("abs_error_s").alias("mae_s"))
     assert_same(stored(spark, f"{out_dir}/backtest_error").drop("n_cases"), errors)
 
 
-def test_the_standings_backtest_judges_the_published_standings(spark, sample_dir, few_trees):
+def test_the_standings_backtest_judges_the_published_standings(spark, league_dir, few_trees):
     raced = """
         SELECT race_id, driver, avg(lap_time_ms) / 1000 AS actual_s, min(finish_position) AS place
         FROM laps LEFT JOIN race_results USING (race_id, driver)
         WHERE session_type = 'R' AND lap_time_ms IS NOT NULL GROUP BY ALL
     """
-    standings = predictions.predict_monaco(spark, sample_dir).toPandas()
-    cases = standings.merge(sql(sample_dir, raced).to_pandas()).sort_values(POSITION)
-    found = rows_of(analysis.standings_backtest(spark, sample_dir).drop("bias_s"))
+    standings = predictions.predict_monaco(spark, league_dir).toPandas()
+    cases = standings.merge(sql(league_dir, raced).to_pandas()).sort_values(POSITION)
+    found = rows_of(analysis.standings_backtest(spark, league_dir).drop("bias_s"))
     for row, (race_id, field) in zip(found, cases.groupby("race_id"), strict=True):
         hits, error = field.place.head(3).isin([1, 2, 3]).sum(), _error(field, "actual_s")
         assert row == (race_id, len(field), pytest.approx(error), hits, field.place.iloc[0] == 1)
 
 
-def test_intervals_cover_nine_in_ten_held_out_labels(spark, large_dir, few_trees):
-    rows = analysis.prediction_intervals(spark, large_dir).toPandas()
+def test_intervals_cover_nine_in_ten_held_out_labels(spark, tables, few_trees):
+    rows = analysis.prediction_intervals(spark, tables(**league.tables(n_series=150))).toPandas()
     held_out, training = rows[rows.is_test], rows[~rows.is_test].label_s
     assert rows[PREDICTION].between(rows.lower_s, rows.upper_s).all()
     assert 0.87 < held_out.label_s.between(held_out.lower_s, held_out.upper_s).mean() < 0.93
@@ -199,8 +234,8 @@ def test_feature_effects_show_the_filled_features(spark, awkward_dir, few_trees)
     assert (effects.gap_to_winner_s == effects[PREDICTION] - winner).all()
 
 
-def test_podium_chances_beat_the_podium_rate(spark, sample_dir):
-    chances = analysis.podium_probability(spark, sample_dir).toPandas()
+def test_podium_chances_beat_the_podium_rate(spark, league_dir):
+    chances = analysis.podium_probability(spark, league_dir).toPandas()
     assert chances.podium_probability.between(0, 1).all()
     outcome = chances.on_podium.dropna().astype(float)
     assert ((chances.podium_probability - outcome) ** 2).mean() < 0.9 * outcome.var()
@@ -249,7 +284,7 @@ def test_live_scores_follow_the_last_line_and_the_saved_model(spark, tables, out
     assert_same(live.select(*shown), in_batch.select(*shown))
 
 
-def test_a_resumed_rebuild_publishes_the_same_release(spark, tables, awkward_dir, out_dir, few_trees):
+def test_a_resumed_rebuild_publishes_the_same_rows(spark, tables, awkward_dir, out_dir, few_trees):
     unbroken = rebuild.rebuild_from_corrected_laps(spark, awkward_dir)
     corrected = sql(awkward_dir, loading_sql.CORRECTED_LAPS).to_pylist()
     corrected_dir = tables(**awkward.tables(seed=1) | {"laps": corrected})

@@ -85,7 +85,7 @@ DEFINITIONS = {
 
 
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("data", ["sample_dir", "league_dir", "awkward_dir"])
 def test_rating_matches_its_definition(spark, request, job, data):
     data_dir = request.getfixturevalue(data)
     _assert_close(job(spark, data_dir), DEFINITIONS[job](data_dir))
