@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwise.distributed.workspace import materialize
+from lapwise.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -34,6 +35,11 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     )
 
 
+def _by_slice(sliced: DataFrame) -> DataFrame:
+    """Give every slice a task of its own. Hashing would pile several onto some tasks."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+
+
 def _with_carry(
     sliced: DataFrame, group: Sequence[str], summary: Sequence[Column], carry: dict[str, Column]
 ) -> DataFrame:
@@ -49,7 +55,7 @@ def _with_carry(
         .where(F.col("_n_pieces") > 1)
         .select(*piece, *carry)
     )
-    return sliced.join(F.broadcast(crossing), piece, "left")
+    return _by_slice(sliced).join(F.broadcast(crossing), piece, "left")
 
 
 def _within_slice(group: Sequence[str]) -> WindowSpec:
@@ -161,8 +167,10 @@ def preceding_values(
         .select(*piece, "_carried")
     )
     found = F.concat(look_back(_within_slice(group)), F.coalesce("_carried", F.array()))
-    return sliced.join(F.broadcast(carried), piece, "left").select(
-        *rows.columns, F.slice(found, 1, count).alias(name)
+    return (
+        _by_slice(sliced)
+        .join(F.broadcast(carried), piece, "left")
+        .select(*rows.columns, F.slice(found, 1, count).alias(name))
     )
 
 

@@ -21,6 +21,7 @@ from lapwise.models import small_trees
 from lapwise.models.boosting import Boosting, finite, fit_boosted_trees, fit_concurrently
 from lapwise.models.prediction import LABEL
 from lapwise.operators.standings import PREDICTION
+from lapwise.session import shuffle_partitions
 
 MAX_FIELD_IN_TASK = 50_000
 
@@ -63,7 +64,7 @@ def _within_tasks(rows: DataFrame, features: Sequence[str], boosting: Boosting)
     entrant = F.struct("is_test", "driver", LABEL, inputs)
     fit_fields = F.pandas_udf(_field_predictor(boosting), "array<double>").asNondeterministic()
     # Fitting costs far more per byte than Spark assumes, so it must not merge these partitions.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     predictions = fit_fields(F.flatten("field.inputs"), f"field.{LABEL}", "n_train")
     return (
         rows.repartition(tasks, *RACE)

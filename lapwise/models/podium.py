@@ -59,12 +59,12 @@ def _against_the_field(rows: DataFrame) -> DataFrame:
     """Add each entrant's place on the grid, and their race's mean and spread of every input."""
     time = F.col("qualifying_s")
     timed = materialize(rows.withColumn("qualifying_s", F.when(time > 0, time)))
-    grid = number_rows(timed, RACE, [time.asc_nulls_last(), "driver"], "grid_place", "n_entrants")
     moments = {
         f"{name}_field": F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread"))
         for name in COMPARED
     }
-    return with_group_values(grid, RACE, **moments)
+    fields = with_group_values(timed, RACE, **moments)
+    return number_rows(fields, RACE, [time.asc_nulls_last(), "driver"], "grid_place", "n_entrants")
 
 
 def _signals() -> dict[str, Column]:

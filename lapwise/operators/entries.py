@@ -42,15 +42,12 @@ def qualifying_table(qualifying: DataFrame) -> DataFrame:
 def provisional_order(entries: DataFrame) -> DataFrame:
     """Order each race's entrants by time, untimed ones last, with their gap to the fastest."""
     set_time = F.when(F.col("qualifying_s") > 0, F.col("qualifying_s"))
+    compared = with_group_values(entries, RACE, pole_s=F.min(set_time))
     ordered = number_rows(
-        entries.select(*ENTRANT, "qualifying_s"),
-        RACE,
-        [set_time.asc_nulls_last(), "driver"],
-        "provisional_position",
-    )
-    return with_group_values(ordered, RACE, pole_s=F.min(set_time)).select(
-        *ordered.columns, (set_time - F.col("pole_s")).alias("gap_to_pole_s")
+        compared, RACE, [set_time.asc_nulls_last(), "driver"], "provisional_position"
     )
+    gap_s = (set_time - F.col("pole_s")).alias("gap_to_pole_s")
+    return ordered.select(*ENTRANT, "qualifying_s", "provisional_position", gap_s)
 
 
 def distinct_drivers(laps: DataFrame, qualifying: DataFrame) -> DataFrame:

@@ -136,6 +136,25 @@ def chronological_laps(laps: DataFrame) -> DataFrame:
     )
 
 
+def position_changes(places: DataFrame) -> DataFrame:
+    """The places gained or lost between consecutive laps, from each race lap's position.
+
+    ``places`` holds each lap once, so a window holds one driver's laps in one race.
+    """
+    in_order = Window.partitionBy(*ENTRANT).orderBy("lap_number")
+    follows_on = F.lag("lap_number").over(in_order) + 1 == F.col("lap_number")
+    return (
+        places.select(
+            *ENTRANT,
+            "lap_number",
+            F.when(follows_on, F.lag("track_position").over(in_order)).alias("from_position"),
+            F.col("track_position").alias("to_position"),
+        )
+        .withColumn("places_gained", F.col("from_position") - F.col("to_position"))
+        .where(F.col("places_gained") != 0)
+    )
+
+
 def tyre_stints(laps: DataFrame) -> DataFrame:
     """Cut each driver's race into runs on one compound, with their pace and its decay.
 

@@ -66,10 +66,10 @@ def baseline_standings(history: DataFrame) -> DataFrame:
 
     ``history`` has the mean and, so that it can be rounded exactly, its total and count.
     """
-    placed = finishing_position(history, "mean_lap_s")
+    compared = with_group_values(materialize(history), RACE, best_s=F.min("mean_lap_s"))
     shown_s = rounded_mean_ms(F.col("total_lap_ms"), F.col("n_timed")) / 1000
     text = format_result(F.col(POSITION), F.col("driver"), shown_s)
-    return with_group_values(placed, RACE, best_s=F.min("mean_lap_s")).select(
+    return finishing_position(compared, "mean_lap_s").select(
         *ENTRANT,
         "mean_lap_s",
         POSITION,

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.distributed.joins import lookup, only_races, within_span
+from lapwise.distributed.joins import only_races, within_span
 from lapwise.distributed.workspace import materialize, output_dir
 from lapwise.functions.laps import in_race
 from lapwise.keys import CHAMPIONSHIP, ENTRANT, LAP, RACE, SESSION, SLOT
@@ -63,10 +63,9 @@ def load_qualifying(lines: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     all_lines = StoredTable(spark, f"{out_dir}/qualifying_lines", [*RACE, "entry_id"]).upsert(lines)
-    nearby = within_span(all_lines.read(), lines, "race_id")
-    affected = lookup(nearby, entries.entrants(lines), ENTRANT, "left_semi")
-    table = StoredTable(spark, f"{out_dir}/entries", ENTRANT)
-    return table.upsert(entries.qualifying_table(affected)).read()
+    recounted = entries.qualifying_table(within_span(all_lines.read(), lines, "race_id"))
+    affected = recounted.join(entries.entrants(lines), ENTRANT)
+    return StoredTable(spark, f"{out_dir}/entries", ENTRANT).upsert(affected).read()
 
 
 def qualifying_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

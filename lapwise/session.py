@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs jobs in."""
+"""Building a Spark session and reading its settings."""
 
 from collections.abc import Mapping
 
@@ -23,3 +23,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -82,6 +82,15 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
+        return self._add(rows, withdraw)
+
+    def append(self, rows: DataFrame) -> "StoredTable":
+        """Add ``rows`` to a table without a key."""
+        if self.key:
+            raise ValueError(f"{self.path} has a key, so rows must be upserted")
+        return self._add(rows, None)
+
+    def _add(self, rows: DataFrame, withdraw: DataFrame | None) -> "StoredTable":
         if not self.exists():
             return self.replace(rows)
         schema, parts = self._state()
@@ -129,8 +138,8 @@ class StoredTable:
         return self.spark.read.schema(key_schema).parquet(self._versions.folder(part.withdrawn))
 
     def _combined(self, schema: StructType, parts: list[_Part]) -> DataFrame:
-        if len(parts) == 1:
-            return self._rows(schema, parts[0])
+        if len(parts) == 1 or not self.key:
+            return _union([self._rows(schema, part) for part in parts])
         rows, mentions = [], []
         for number, part in enumerate(parts):
             rows.append(self._rows(schema, part).withColumn("_part", F.lit(number)))

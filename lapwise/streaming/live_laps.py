@@ -6,23 +6,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapwise.distributed.joins import only_races
 from lapwise.distributed.ordered import number_rows
-from lapwise.distributed.workspace import materialize, output_dir, scratch_scope
+from lapwise.distributed.workspace import materialize, output_dir
 from lapwise.functions.durations import mean_seconds
 from lapwise.functions.laps import RAIN_TYRES, in_race, is_timed
 from lapwise.keys import ENTRANT, LAP, RACE, SESSION, SESSION_DRIVER
 from lapwise.operators.clean_air import CLEAN_AIR_COLUMNS, mean_clean_air_pace, valid_racing_laps
+from lapwise.operators.lap_times import position_changes
 from lapwise.sources.inputs import RaceData
-from lapwise.sources.schemas import SCHEMAS
 from lapwise.sources.tables import StoredTable
-from lapwise.streaming.runner import finished_table, start, start_merging, whole_fields
+from lapwise.streaming.runner import append_new, finished_table, start, whole_fields
 
 CONDITIONS_PERIOD = "5 minutes"
 
 
 def start_lap_archive(laps: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Append each lap to the Parquet folder ``path`` exactly once, however often it is sent."""
-    writer = laps.dropDuplicates(LAP).writeStream.format("parquet").option("path", path)
-    return start(laps.sparkSession, writer, path, every)
+    """Append each lap to an archive exactly once, however often it is sent.
+
+    Copies share their first time of receipt, so they are looked for in that month's folder only.
+    """
+    archive = StoredTable(laps.sparkSession, path, partition_by=["received_month"])
+    dated = laps.withColumn("received_month", F.trunc(F.to_date("received_at"), "month"))
+    return start(dated, lambda batch, _: append_new(archive, batch, LAP), path, every)
 
 
 def stream_ingest_laps(
@@ -30,8 +34,8 @@ def stream_ingest_laps(
 ) -> DataFrame:
     """Archive live laps exactly once in ``live_laps``, and summarise the archive per driver."""
     path = f"{output_dir(spark, out_dir)}/live_laps"
-    start_lap_archive(RaceData(spark, data_dir).stream("laps"), path, every).awaitTermination()
-    archive = spark.read.schema(SCHEMAS["laps"]).parquet(path)
+    query = start_lap_archive(RaceData(spark, data_dir).stream("laps"), path, every)
+    archive = finished_table(spark, query, path)
     return archive.groupBy(*SESSION_DRIVER).agg(
         F.count("*").alias("n_laps"),
         F.max("lap_number").alias("last_lap_number"),
@@ -56,11 +60,11 @@ def start_lap_leaderboard(laps: DataFrame, path: str, every: str | None = None)
         )
     )
 
-    def rerank(changed: DataFrame) -> None:
+    def rerank(changed: DataFrame, _batch_id: int) -> None:
         fields = whole_fields(changed, table, SESSION_DRIVER)
         table.upsert(number_rows(fields, SESSION, ["mean_lap_s", "driver"], "pace_rank"))
 
-    return start_merging(totals, rerank, table, every)
+    return start(totals, rerank, path, every)
 
 
 def stream_lap_leaderboard(
@@ -86,14 +90,12 @@ def start_clean_air_pace(
     pace = StoredTable(spark, path, RACE)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            races = materialize(batch.select(*RACE).distinct())
-            seen.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
-            revised = mean_clean_air_pace(only_races(seen.read(), races), calendar)
-            pace.upsert(revised, withdraw=races)
+        races = materialize(batch.select(*RACE).distinct())
+        seen.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        pace.upsert(mean_clean_air_pace(only_races(seen.read(), races), calendar), withdraw=races)
 
     racing = valid_racing_laps(laps.where(in_race())).select(*CLEAN_AIR_COLUMNS)
-    return start(spark, racing.writeStream.foreachBatch(revise), path, every)
+    return start(racing, revise, path, every)
 
 
 def stream_clean_air_pace(
@@ -120,7 +122,7 @@ def start_track_conditions(laps: DataFrame, path: str, every: str | None = None)
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select(*RACE, F.col("window.start").alias("period_start"), *measures)
     )
-    return start_merging(periods, table.upsert, table, every)
+    return start(periods, lambda changed, _: table.upsert(changed), path, every)
 
 
 def stream_track_conditions(
@@ -135,26 +137,18 @@ def stream_track_conditions(
 def start_position_changes(laps: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Append each change of place between a driver's consecutive laps, once.
 
-    A lap supplies the end of one change and the beginning of the next. Copies are dropped first,
-    so a change is emitted only in the batch that brings its second half.
+    The two laps may arrive any time apart, so positions are kept in ``<path>.positions``.
     """
     key = [*ENTRANT, "lap_number"]
-    table = StoredTable(laps.sparkSession, path, key)
-    position, before, after = F.col("track_position"), F.col("from_position"), F.col("to_position")
-    changes = (
-        laps.where(in_race() & position.isNotNull())
-        .select(*key, position)
-        .dropDuplicates(key)
-        .withColumn("laps_ago", F.explode(F.lit([0, 1])))
-        .groupBy(*ENTRANT, F.try_add("lap_number", "laps_ago").alias("lap_number"))
-        .agg(
-            F.max(F.when(F.col("laps_ago") == 1, position)).alias("from_position"),
-            F.max(F.when(F.col("laps_ago") == 0, position)).alias("to_position"),
-        )
-        .where(before != after)
-        .withColumn("places_gained", before - after)
-    )
-    return start_merging(changes, table.upsert, table, every)
+    seen = StoredTable(laps.sparkSession, f"{path}.positions")
+    changes = StoredTable(laps.sparkSession, path)
+
+    def report(batch: DataFrame, _batch_id: int) -> None:
+        places = only_races(append_new(seen, batch, key).read(), batch)
+        append_new(changes, position_changes(places), key)
+
+    placed = laps.where(in_race()).select(*key, "track_position").dropna()
+    return start(placed, report, path, every)
 
 
 def stream_position_changes(

@@ -10,7 +10,7 @@ from lapwise.keys import RACE, START
 from lapwise.operators import forecasts
 from lapwise.sources.inputs import RaceData, spread
 from lapwise.sources.tables import StoredTable
-from lapwise.streaming.runner import finished_table, start_merging
+from lapwise.streaming.runner import finished_table, start
 
 
 def _still_to_come(payloads: DataFrame) -> Column:
@@ -27,7 +27,7 @@ def start_race_weather(
     table = StoredTable(spark, path, RACE)
     rejected = StoredTable(spark, f"{path}.rejected", ["payload_id"])
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _batch_id: int) -> None:
         rejected.upsert(forecasts.rejected_payloads(batch))
         slots = forecasts.parse_forecast(spread(batch, "payload_id"))
         offered = (
@@ -41,7 +41,7 @@ def start_race_weather(
             offered = keep_newest(offered.unionByName(held), RACE, ["fetched_at", "payload_id"])
         table.upsert(offered)
 
-    return start_merging(payloads, merge, table, every)
+    return start(payloads, merge, path, every)
 
 
 def stream_race_weather(
@@ -65,7 +65,7 @@ def start_rain_alerts(
     readings = StoredTable(spark, f"{path}.readings", [*START, "payload_id"])
     alerts = StoredTable(spark, path, START)
 
-    def revise(batch: DataFrame) -> None:
+    def revise(batch: DataFrame, _batch_id: int) -> None:
         to_come = _still_to_come(batch)
         slots = forecasts.parse_forecast(spread(batch, "payload_id"))
         new = materialize(forecasts.rain_readings(slots, calendar.where(to_come)))
@@ -73,7 +73,7 @@ def start_rain_alerts(
         affected = lookup(readings.upsert(new).read().where(to_come), starts, START, "left_semi")
         alerts.upsert(forecasts.rain_alerts(affected), withdraw=starts)
 
-    return start_merging(payloads, revise, alerts, every)
+    return start(payloads, revise, path, every)
 
 
 def stream_rain_alerts(

@@ -1,12 +1,12 @@
-"""Starting streaming queries with the settings they all share."""
+"""Starting streaming queries, and merging their batches into stored tables."""
 
 import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from lapwise.distributed.joins import lookup, within_span
+from lapwise.distributed.joins import lookup, only_races, within_span
 from lapwise.distributed.workspace import materialize, scratch_scope
 from lapwise.sources.tables import StoredTable
 
@@ -21,41 +21,52 @@ _starting = threading.Lock()
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, table_path: str, every: str | None
+    stream: DataFrame, write: Callable[[DataFrame, int], object], path: str, every: str | None
 ) -> StreamingQuery:
-    """Start a query that keeps its checkpoint beside the table it writes.
+    """Call ``write`` with each batch and its number. It must be safe to repeat for a batch.
 
-    With an interval such as ``"30 seconds"`` in ``every`` it runs until stopped; without, it
-    works off what has arrived and ends.
+    With an interval such as ``"30 seconds"`` in ``every`` the query runs until stopped; without,
+    it works off what has arrived and ends. Its checkpoint lies beside the table at ``path``.
 
-    Laps and corrections count however late they come, so there is no watermark to expire state.
-    Unless the session says otherwise, state is therefore kept off the heap, in RocksDB, and a
-    batch saves only its changes to it.
+    Rows count however late they come, so no watermark expires the running totals. Unless the
+    session says otherwise they are kept off the heap, and a batch saves only its changes to them.
     """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{table_path}.checkpoint")
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .trigger(**trigger)
+        .option("checkpointLocation", f"{path}.checkpoint")
+    )
+    settings = stream.sparkSession.conf
     with _starting:
-        unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in _STATE_STORE_DEFAULTS if settings.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
+            settings.set(name, _STATE_STORE_DEFAULTS[name])
         try:
             return writer.start()
         finally:
             for name in unset:
-                spark.conf.unset(name)
-
+                settings.unset(name)
 
-def start_merging(
-    changes: DataFrame, merge: Callable[[DataFrame], object], table: StoredTable, every: str | None
-) -> StreamingQuery:
-    """Call ``merge`` with each batch of changed rows. It must be safe to repeat for a batch."""
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope():
-            merge(materialize(batch))
+def append_new(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> StoredTable:
+    """Append the distinct ``rows`` whose ``key`` the table does not hold yet.
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(handle)
-    return start(changes.sparkSession, writer, table.path, every)
+    The table itself remembers what was seen, so a repeat is dropped however late it comes, without
+    state that grows with the stream. Only the races and partitions of ``rows`` are searched.
+    """
+    if not table.exists():
+        return table.append(rows.distinct())
+    offered, held = materialize(rows.distinct()), table.read()
+    for column in table.partition_by:
+        held = within_span(held, offered, column)
+    return table.append(offered.join(only_races(held.select(*key), offered), key, "left_anti"))
 
 
 def whole_fields(changed: DataFrame, table: StoredTable, row_key: Sequence[str]) -> DataFrame:
@@ -63,6 +74,7 @@ def whole_fields(changed: DataFrame, table: StoredTable, row_key: Sequence[str])
 
     One new time can move everyone's place, so those fields are ranked anew, and only those.
     """
+    changed = materialize(changed)
     if not table.exists():
         return changed
     touched = changed.select(*table.key).distinct()

@@ -39,10 +39,10 @@ def test_rows_are_numbered_as_by_a_window(skewed):
     assert_same(ordered.number_rows(skewed, ["race_id"], order, "place", "size"), expected)
 
 
-def test_no_window_holds_the_hot_group(skewed):
-    sliced = ordered._sliced(skewed, ["race_id"], ["value", "id"])
-    largest = sliced.groupBy("race_id", "_slice").count().agg(F.max("count")).first()[0]
-    assert largest < 2000
+def test_no_task_holds_the_hot_group(skewed):
+    numbered = ordered.number_rows(skewed, ["race_id"], ["value", "id"], "place")
+    tasks = numbered.select(F.spark_partition_id().alias("task"), "place").toPandas().task
+    assert tasks.value_counts().max() < 2000
 
 
 def test_preceding_values_cross_slices_that_have_none(skewed):
