@@ -24,7 +24,7 @@ def conjugate_gradient(
     ``key`` and ``x`` once no residual exceeds ``tolerance`` times its diagonal.
 
     This is the diagonally preconditioned method in the form of Chronopoulos and Gear (1989),
-    whose inner products all fall in one place. An iteration is therefore a single Spark query,
+    whose inner products all fall in one place. An iteration therefore writes the vectors once,
     and only three numbers leave the executors.
     """
     x, residual, diagonal = F.col("x"), F.col("residual"), F.col("diagonal")

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lapwise.files import ClusterPath
 
@@ -57,10 +57,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also computing whole-table aggregates in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    """Like :func:`materialize`, also returning the named aggregates of the whole table."""
+    written = materialize(rows)
+    (totals,) = written.agg(*[measure.alias(name) for name, measure in measures.items()]).collect()
+    return written, totals.asDict()
 
 
 @contextmanager

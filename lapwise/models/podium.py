@@ -44,6 +44,7 @@ def podium_probability(rows: DataFrame, results: DataFrame) -> DataFrame:
     if training.select("label").distinct().count() == 2:
         learner = LogisticRegression(regParam=RIDGE_PENALTY)
         model = learner.fit(assemble_features(training, list(signals)))
+        # As a plain expression, scoring stays in generated code and needs no vectors.
         weights = zip(signals, model.coefficients.toArray().tolist())
         log_odds = model.intercept + sum(F.col(name) * weight for name, weight in weights)
         chance = 1 / (1 + F.exp(-log_odds))

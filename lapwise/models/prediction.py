@@ -39,20 +39,24 @@ def derive_features(rows: DataFrame, preset: Preset) -> DataFrame:
     return kept.withColumns(derived)
 
 
-def examples(rows: DataFrame, preset: Preset) -> DataFrame:
-    """The preset's entrants from feature-table ``rows``, with every feature filled."""
+def _filled(rows: DataFrame, preset: Preset) -> DataFrame:
     derived = materialize(derive_features(rows, preset))
     if not preset.fill:
         return derived
     gaps = [name for name in preset.features if name not in _NEVER_MISSING]
     if preset.fills_label:
         gaps.append(LABEL)
-    return materialize(fill_gaps(derived, preset.fill(derived, gaps), labels=[LABEL]))
+    return fill_gaps(derived, preset.fill(derived, gaps), labels=[LABEL])
+
+
+def examples(rows: DataFrame, preset: Preset) -> DataFrame:
+    """The preset's entrants from feature-table ``rows``, with every feature filled."""
+    return materialize(_filled(rows, preset))
 
 
 def split_examples(rows: DataFrame, preset: Preset) -> DataFrame:
     """:func:`examples` with the preset's holdout marked in ``is_test``."""
-    return materialize(holdout_split(examples(rows, preset), preset.test_pct, preset.boosting.seed))
+    return materialize(holdout_split(_filled(rows, preset), preset.test_pct, preset.boosting.seed))
 
 
 @dataclass(frozen=True)

@@ -34,9 +34,9 @@ def named_race(spark: SparkSession, race_id: int | None) -> DataFrame | None:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan too small to occupy all cores, ahead of work that is heavy per stored byte."""
+    """Spread rows from only a few files over all cores, ahead of work that is heavy per byte."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
 
 
 def _table(name: str) -> cached_property:

@@ -69,6 +69,7 @@ def test_only_a_newer_correction_revives_a_struck_lap(spark, tables, out_dir):
         merged = loading.merge_lap_corrections(spark, data_dir, out_dir)
         return rows_of(merged, "lap_time_ms", "compound", "origin")
 
+    # The unreadable times are made up for the test.
     assert merge(correction(2, None, is_deleted=True)) == []
     assert merge(correction(1, "1:20"), correction(8, "soon"), correction(9, " ")) == []
     assert merge(correction(3, "1:27.6")) == [(87_600, "SOFT", "updated")]

@@ -78,6 +78,7 @@ def test_compaction_keeps_the_rows_and_spares_the_large_base(spark, out_dir, mon
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_any_text_survives_every_format(spark, out_dir, file_format):
+    # Made-up texts, built from the characters that file formats tend to mangle.
     rng = random.Random(7)
     pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "é", "車", "😀", "null", "\\N"]
     texts = [None, ""] + ["".join(rng.choices(pieces, k=rng.randrange(1, 5))) for _ in range(2000)]
