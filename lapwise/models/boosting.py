@@ -111,9 +111,14 @@ class LapTimeModel:
         )
 
 
-def finite(column: Column | str) -> Column:
-    """The value with infinities pulled in, which learners reject and which sort the same."""
-    return F.greatest(F.least(column, F.lit(_LARGEST_INPUT)), F.lit(-_LARGEST_INPUT))
+def finite(name: str) -> Column:
+    """The column with infinities, which learners reject, pulled in to values that sort the same."""
+    value = F.col(name)
+    return (
+        F.when(value > _LARGEST_INPUT, _LARGEST_INPUT)
+        .when(value < -_LARGEST_INPUT, -_LARGEST_INPUT)
+        .otherwise(value)
+    )
 
 
 def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:

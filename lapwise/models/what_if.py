@@ -11,6 +11,7 @@ from lapwise.keys import ENTRANT, RACE
 from lapwise.models.prediction import Fit
 from lapwise.models.presets import Preset
 from lapwise.operators.standings import PREDICTION, finishing_position
+from lapwise.session import shuffle_partitions
 
 # The chance of rain in each scenario.
 SCENARIOS = {"dry": 0.0, "wet": 1.0}
@@ -75,8 +76,10 @@ def explain_predictions(
         weight = F.when(includes(factor_no), F.get(weights, size - 1))
         return F.sum(weight.otherwise(-F.get(weights, size)) * prediction)
 
+    # Shuffling before the rows multiply spreads the scoring and leaves nothing to shuffle after.
     variants = (
         fit.examples.select(*ENTRANT, *fit.model.features)
+        .repartition(shuffle_partitions(fit.examples.sparkSession), *ENTRANT)
         .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(everything))))
         .withColumns(mixed)
     )

@@ -87,19 +87,15 @@ def running_driver_rating(results: DataFrame, calendar: DataFrame) -> DataFrame:
         .hint("rebalance", "month_start"),
         partition_by=["month_start"],
     )
-    history = [
-        scores.limit(0).select(
-            "driver",
-            "month_start",
-            F.lit(0).cast("long").alias("n_races"),
-            F.lit(0.0).alias("gained"),
-        )
-    ]
-    standing = history[0]
-    for (month,) in sorted(scores.select("month_start").distinct().collect()):
-        of_month = scores.where(F.col("month_start") == month)
-        standing = materialize(_after_month(standing.select("driver", "gained"), of_month))
-        history.append(standing.where(F.col("n_races") > 0).withColumn("month_start", F.lit(month)))
+    standing = scores.limit(0).select("driver", F.lit(0.0).alias("gained"))
+    raced = sorted(month for (month,) in scores.select("month_start").distinct().collect())
+    history = []
+    # Without any race, the null month gives an empty result with the right columns.
+    for month in raced or [None]:
+        month_start = F.lit(month).cast("date")
+        after = materialize(_after_month(standing, scores.where(scores.month_start == month_start)))
+        standing = after.drop("n_races")
+        history.append(after.where(F.col("n_races") > 0).withColumn("month_start", month_start))
     return reduce(DataFrame.unionByName, history).select(
         "driver", "month_start", "n_races", (START_RATING + F.col("gained")).alias("rating")
     )

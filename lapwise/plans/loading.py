@@ -153,8 +153,8 @@ def load_season_pace(laps: DataFrame, calendar: DataFrame, out_dir: str) -> Data
     if done.exists() and new_races.isEmpty():
         return season_pace.read()
     pace = materialize(clean_air.comparable_pace(new_laps, calendar, *CHAMPIONSHIP, "round_no"))
-    affected = race_pace.upsert(pace).read().join(pace, history.SEASON_DRIVER, "left_semi")
-    season_pace.upsert(history.season_pace(affected))
+    held = within_span(race_pace.upsert(pace).read(), pace, "season")
+    season_pace.upsert(history.season_pace(held.join(pace, history.SEASON_DRIVER, "left_semi")))
     done.upsert(new_races)
     return season_pace.read()
 

@@ -20,6 +20,7 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self._number: int | None = None
 
     def new_name(self) -> str:
         """An unused name for a data folder, starting with the number of the next version."""
@@ -29,10 +30,17 @@ class Versions:
         return f"{self._path}/data/{name}"
 
     def number(self) -> int:
-        """The number of the newest version; 0 before the first."""
-        names = ClusterPath(self._spark, f"{self._path}/versions").names()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return max(numbers, default=0)
+        """The number of the newest version; 0 before the first.
+
+        The folder is listed only once, so a long-running stream does not slow down as it fills.
+        """
+        if self._number is None:
+            names = ClusterPath(self._spark, f"{self._path}/versions").names()
+            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            self._number = max(numbers, default=0)
+        while self._manifest(self._number + 1).exists():
+            self._number += 1
+        return self._number
 
     def current(self) -> dict[str, Any]:
         number = self.number()

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lapwise.distributed.workspace import materialize
@@ -84,6 +85,12 @@ def test_a_saved_model_predicts_the_same_and_insists_on_its_features(
         loaded.predict(examples.drop("weak"))
 
 
+def test_an_unfilled_feature_is_an_error_rather_than_a_guess(examples, model):
+    with_gap = examples.withColumn("weak", F.when(F.col("driver") != "5", F.col("weak")))
+    with pytest.raises(Py4JJavaError, match="Encountered null"):
+        model.predict(with_gap).collect()
+
+
 def test_a_model_without_training_rows_predicts_nothing(spark, examples, out_dir):
     fit_boosted_trees(examples.limit(0), FEATURES, SMALL).save(spark, out_dir)
     predictions = LapTimeModel.load(spark, out_dir).predict(examples)

@@ -45,6 +45,17 @@ def test_an_upsert_replaces_whole_groups_and_withdraws_keys(spark, out_dir):
     assert rows_of(table.replace(_rows(spark, (9, "z"))).read()) == [(9, "z")]
 
 
+def test_appends_add_up_and_reach_a_reader_opened_earlier(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_PARTS", 2)
+    writer = StoredTable(spark, out_dir, partition_by=["note"]).append(_rows(spark))
+    reader = StoredTable.open(spark, out_dir)
+    for count in range(1, 5):
+        writer.append(_rows(spark, (1, "a")))
+        assert rows_of(reader.read()) == [(1, "a")] * count
+    with pytest.raises(ValueError, match="no key"):
+        writer.upsert(_rows(spark))
+
+
 def test_a_failed_write_leaves_the_previous_table(spark, out_dir):
     table = StoredTable(spark, out_dir, ["race_id"]).replace(_rows(spark, (1, "a")))
     note = F.when(F.col("id") == 7, F.raise_error("disk lost")).otherwise("b")
