@@ -46,9 +46,11 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once, now, and return them as a scan of the written result."""
-    spark = rows.sparkSession
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` once, now, and return a scan of the result, by default in their session."""
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
     if (made := _made_in_scope.get()) is not None:
         made.append(ClusterPath(spark, folder))

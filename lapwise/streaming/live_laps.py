@@ -14,7 +14,7 @@ from lapwise.operators.clean_air import CLEAN_AIR_COLUMNS, mean_clean_air_pace,
 from lapwise.operators.lap_times import position_changes
 from lapwise.sources.inputs import RaceData
 from lapwise.sources.tables import StoredTable
-from lapwise.streaming.runner import append_new, finished_table, start, whole_fields
+from lapwise.streaming.runner import append_new, finished_table, start, start_totals, whole_fields
 
 CONDITIONS_PERIOD = "5 minutes"
 
@@ -60,11 +60,11 @@ def start_lap_leaderboard(laps: DataFrame, path: str, every: str | None = None)
         )
     )
 
-    def rerank(changed: DataFrame, _batch_id: int) -> None:
+    def rerank(changed: DataFrame) -> None:
         fields = whole_fields(changed, table, SESSION_DRIVER)
         table.upsert(number_rows(fields, SESSION, ["mean_lap_s", "driver"], "pace_rank"))
 
-    return start(totals, rerank, path, every)
+    return start_totals(totals, rerank, path, every)
 
 
 def stream_lap_leaderboard(
@@ -122,7 +122,7 @@ def start_track_conditions(laps: DataFrame, path: str, every: str | None = None)
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select(*RACE, F.col("window.start").alias("period_start"), *measures)
     )
-    return start(periods, lambda changed, _: table.upsert(changed), path, every)
+    return start_totals(periods, table.upsert, path, every)
 
 
 def stream_track_conditions(

@@ -15,18 +15,18 @@ from lapwise.operators.standings import PREDICTION
 from lapwise.sources.inputs import RaceData
 from lapwise.sources.tables import StoredTable
 from lapwise.sources.versions import Versions
-from lapwise.streaming.runner import finished_table, start, whole_fields
+from lapwise.streaming.runner import finished_table, start_totals, whole_fields
 
 
 def start_qualifying_order(lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep each race's provisional order. An entrant's highest line holds, whenever it arrives."""
     table = StoredTable(lines.sparkSession, path, RACE)
 
-    def reorder(changed: DataFrame, _batch_id: int) -> None:
+    def reorder(changed: DataFrame) -> None:
         table.upsert(provisional_order(whole_fields(changed, table, ENTRANT)))
 
     entries = qualifying_table(lines).select(*ENTRANT, "qualifying_s")
-    return start(entries, reorder, path, every)
+    return start_totals(entries, reorder, path, every)
 
 
 def stream_qualifying_order(
@@ -48,14 +48,13 @@ def start_scoring(
     """
     table = StoredTable(lines.sparkSession, path, ENTRANT)
 
-    def score(batch: DataFrame, _batch_id: int) -> None:
-        changed = materialize(batch)
+    def score(changed: DataFrame) -> None:
         inputs = changed.join(within_span(known, changed, "race_id"), ENTRANT)
         scored = model.predict(derive_features(inputs, SAUDI_ARABIA))
         shown = [*ENTRANT, "entry_id", "adjusted_qualifying_s", PREDICTION]
         table.upsert(scored.select(*shown), withdraw=changed)
 
-    return start(qualifying_table(lines), score, path, every)
+    return start_totals(qualifying_table(lines), score, path, every)
 
 
 def stream_score_entrants(

@@ -55,6 +55,18 @@ def start(
                 settings.unset(name)
 
 
+def start_totals(
+    totals: DataFrame, merge: Callable[[DataFrame], object], path: str, every: str | None
+) -> StreamingQuery:
+    """:func:`start` for a streaming aggregation: call ``merge`` with the rows a batch changed.
+
+    Spark turns adaptive execution off within a stateful query. The rows are handed over in the
+    caller's session, where a join can still split a hot race.
+    """
+    spark = totals.sparkSession
+    return start(totals, lambda batch, _: merge(materialize(batch, spark=spark)), path, every)
+
+
 def append_new(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> StoredTable:
     """Append the distinct ``rows`` whose ``key`` the table does not hold yet.
 
@@ -74,7 +86,6 @@ def whole_fields(changed: DataFrame, table: StoredTable, row_key: Sequence[str])
 
     One new time can move everyone's place, so those fields are ranked anew, and only those.
     """
-    changed = materialize(changed)
     if not table.exists():
         return changed
     touched = changed.select(*table.key).distinct()

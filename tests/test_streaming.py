@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapwise.sources.inputs import RaceData
+from lapwise.sources.tables import StoredTable
 from lapwise.streaming import (
     live_laps,
     live_laps_sql,
@@ -85,6 +86,19 @@ def test_a_batch_that_fails_halfway_does_not_count_twice(spark, tables, out_dir)
     assert rows_of(live_laps.stream_clean_air_pace(spark, data_dir, out_dir), "n_laps") == [(2,)]
 
 
+@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
+def test_batches_are_merged_with_adaptive_execution(spark, awkward_dir, monkeypatch, job):
+    write, settings = StoredTable._write, set()
+
+    def note_and_write(table, rows, withdraw):
+        settings.add(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return write(table, rows, withdraw)
+
+    monkeypatch.setattr(StoredTable, "_write", note_and_write)
+    job(spark, awkward_dir)
+    assert settings == {"true"}
+
+
 def test_a_file_copied_in_with_an_old_timestamp_still_counts(spark, tables, out_dir):
     data_dir = tables(laps=[lap("A")])
     live_laps.stream_ingest_laps(spark, data_dir, out_dir)
