@@ -9,7 +9,7 @@ other words would drown them. The models therefore share what the labels cannot
 - Their vocabulary holds the expressions (words, word stems and word pairs) whose use clearly
   differs between the classes. Every other word is one shared symbol. Which word it stands for is
   equally likely under both models, so that factor cancels and is left out.
-- A rare form of a word falls back on its longest stem in the vocabulary.
+- A word is read as its best supported form, so the rare forms of a stem share its counts.
 - Both models back off to the continuation counts of the two classes together, so an expression
   that one class never used still has a sensible probability there.
 """
@@ -50,7 +50,10 @@ MIN_DOCUMENTS = 3
 MIN_RATIO = 20
 MIN_G_STATISTIC = 24
 MAX_USES_PER_DOCUMENT = 3
-_MARGIN_STEP = 0.001
+# Margins level off at about this many times that of an ordinary word, so that the most blatant
+# texts do not decide where the boundary lies.
+_SATURATION = 3
+_HISTOGRAM_STEP = 0.001
 _SHARED_SYMBOL = 0
 _ASCII_FOLDING = bytes(
     code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)
@@ -59,7 +62,7 @@ _ASCII_FOLDING = bytes(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the vocabulary, the two language models and the curve from margin to score."""
+    """The vocabulary's hashes, best supported first, the two models and the logistic curve."""
 
     vocabulary: np.ndarray
     toxic: KneserNey
@@ -75,7 +78,7 @@ class ToxicityModel:
 
         def columns(texts: pa.Array) -> list[np.ndarray]:
             margins = self.margins(texts)
-            return [_logistic(self.slope * margins + self.intercept), margins]
+            return [_logistic(self.slope * self.saturated(margins) + self.intercept), margins]
 
         return with_text_columns(docs, columns, "toxicity double, toxicity_margin double")
 
@@ -92,6 +95,11 @@ class ToxicityModel:
         )
         return toxic - ordinary
 
+    def saturated(self, margins: np.ndarray) -> np.ndarray:
+        """Margins squeezed, in order, to between -1 and 1."""
+        (of_ordinary_word,) = self.margins(pa.array([""]))
+        return np.tanh(margins / (_SATURATION * abs(of_ordinary_word) or 1))
+
 
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
@@ -145,11 +153,10 @@ def _expressions(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _symbol_ngrams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Words, np.ndarray]:
-    """The n-gram that ends at each word, which is read as its most specific known expression."""
+    """The n-gram of symbols that ends at each word."""
     words, forms, pairs = _expressions(texts)
-    by_word = np.full(len(words.vocabulary), _SHARED_SYMBOL)
-    for places in places_in(vocabulary, forms.ravel()).reshape(forms.shape):
-        by_word = np.where(places < 0, by_word, places + 1)
+    known = np.ma.masked_less(places_in(vocabulary, forms.ravel()).reshape(forms.shape), 0)
+    by_word = (known.min(axis=0) + 1).filled(_SHARED_SYMBOL).astype(np.int64)
     places = places_in(vocabulary, pairs)
     own = by_word[words.codes]
     # A pair speaks only for words that say nothing alone, so that no insult counts twice.
@@ -226,9 +233,13 @@ def _distinctive_expressions(examples: DataFrame) -> np.ndarray:
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the logistic curve to a histogram of the examples' margins (Platt, 1999)."""
+
+    def rounded(label: int, texts: pa.Array) -> dict:
+        return {"step": np.rint(model.saturated(model.margins(texts)) / _HISTOGRAM_STEP)}
+
     histogram = (
-        map_labelled_texts(examples, lambda _, texts: {"m": model.margins(texts)}, "m double")
-        .groupBy("label", F.round(F.col("m") / _MARGIN_STEP).alias("step"))
+        map_labelled_texts(examples, rounded, "step double")
+        .groupBy("label", "step")
         .count()
         .toArrow()
         .sort_by([("label", "ascending"), ("step", "ascending")])
@@ -237,7 +248,7 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     # Targets just inside 0 and 1 keep the slope finite when the classes do not overlap.
     doubt = 1 / (np.bincount(label, counts, 2) + 2)
     targets = np.where(label == 1, 1 - doubt[1], doubt[0])
-    inputs = np.column_stack([steps * _MARGIN_STEP, np.ones(len(steps))])
+    inputs = np.column_stack([steps * _HISTOGRAM_STEP, np.ones(len(steps))])
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs @ weights
