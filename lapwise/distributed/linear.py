@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.distributed.workspace import materialize_measured
+from lapwise.distributed.workspace import materialize_measured, release
 
 MAX_ITERATIONS = 1000
 
@@ -24,8 +24,8 @@ def conjugate_gradient(
     ``key`` and ``x`` once no residual exceeds ``tolerance`` times its diagonal.
 
     This is the diagonally preconditioned method in the form of Chronopoulos and Gear (1989),
-    whose inner products all fall in one place. An iteration therefore writes the vectors once,
-    and only three numbers leave the executors.
+    whose inner products all fall in one place. An iteration therefore writes the vectors once, in
+    place of the previous ones, and only three numbers leave the executors.
     """
     x, residual, diagonal = F.col("x"), F.col("residual"), F.col("diagonal")
     scaled = residual / diagonal
@@ -34,6 +34,7 @@ def conjugate_gradient(
     state = system.select(key, "diagonal", F.col("rhs").alias("residual")).withColumns(zeros)
     sums = [F.sum(name).alias(name) for name in state.drop(key).columns]
     last_norm = step = None
+    superseded = []
     for _ in range(MAX_ITERATIONS):
         pulls = coupling(state.select(key, scaled.alias("value")))
         state, measured = materialize_measured(
@@ -42,6 +43,8 @@ def conjugate_gradient(
             curvature=F.sum(image * scaled),
             worst=F.max(F.abs(scaled)),
         )
+        release(*superseded)
+        superseded = [state]
         if (measured["worst"] or 0.0) <= tolerance:
             return state.select(key, "x")
         norm, curvature, momentum = measured["norm"], measured["curvature"], 0.0

@@ -20,6 +20,8 @@ from lapwise.session import shuffle_partitions
 Order = Sequence[Column | str]
 
 _FIRST = Window.unboundedPreceding
+# monotonically_increasing_id() counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -46,10 +48,13 @@ def _with_carry(
     """Add what the rows of a group need to know about its other slices; null if it has none.
 
     ``summary`` aggregates a group within a slice, and ``carry`` has windows over those summaries.
+    A group that crosses a boundary has the first row of some slice, so only those are summarised.
     """
     piece = [*group, "_slice"]
+    openers = sliced.where(F.col("_place") % 2**_ROW_BITS == 0).select(*group)
     crossing = (
-        sliced.groupBy(*piece)
+        sliced.join(F.broadcast(openers), list(group), "left_semi")
+        .groupBy(*piece)
         .agg(*summary)
         .withColumns({**carry, "_n_pieces": F.count("*").over(Window.partitionBy(*group))})
         .where(F.col("_n_pieces") > 1)

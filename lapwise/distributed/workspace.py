@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from lapwise.files import ClusterPath
 
 _SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[ClusterPath] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, ClusterPath] = WeakKeyDictionary()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,13 +51,27 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
 def materialize(
     rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None
 ) -> DataFrame:
-    """Compute ``rows`` once, now, and return a scan of the result, by default in their session."""
+    """Compute ``rows`` once, now, and return a scan of the result, by default in their session.
+
+    The table lasts until it is released, its :func:`scratch_scope` ends, or the application does.
+    """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
+    location = ClusterPath(spark, folder)
     if (made := _made_in_scope.get()) is not None:
-        made.append(ClusterPath(spark, folder))
+        made.append(location)
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    if made is None:
+        location.remove_at_exit()
+    written = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[written] = location
+    return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -30,9 +30,6 @@ class ClusterPath:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def modified_at(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -53,3 +50,6 @@ class ClusterPath:
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

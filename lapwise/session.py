@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression slows plan building by a third.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs repeat their plans, whose generated code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling asks the driver for every class name it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

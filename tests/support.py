@@ -76,6 +76,10 @@ def result(race_id, driver, finish_position, quali_position=None):
     }
 
 
+def pair(race_id, wet_race_id, dry_race_id):
+    return {"race_id": race_id, "wet_race_id": wet_race_id, "dry_race_id": dry_race_id}
+
+
 def seat(driver, team, season=2024):
     return {"driver": driver, "season": season, "team": team}
 
@@ -156,6 +160,12 @@ def stored(spark, path):
     return StoredTable.open(spark, path).read()
 
 
+def last_written(spark, path):
+    """The rows that the newest write to a stored table brought."""
+    versions = Versions(spark, path)
+    return spark.read.parquet(versions.folder(versions.current()["parts"][-1]["rows"]))
+
+
 def rows_of(table, *columns):
     """The rows of a Spark or Arrow table as tuples, sorted with nulls last."""
     table = table if isinstance(table, pa.Table) else table.toArrow()

@@ -168,6 +168,14 @@ def test_conjugate_gradient_matches_a_dense_solve(spark):
     assert [x for _, x in rows_of(solved)] == pytest.approx(expected, abs=1e-10)
 
 
+def test_a_solve_keeps_only_its_last_step(spark):
+    shared = Path(workspace.shared_dir(spark))
+    system, neighbours = _ring_system(spark, 4)
+    before = set(shared.iterdir())
+    linear.conjugate_gradient(system, "id", neighbours, 1e-12)
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_an_unfinished_solve_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
     system, neighbours = _ring_system(spark, 6)
