@@ -161,15 +161,13 @@ def _centre(mean_label: float) -> float:
 def _training_set(rows: DataFrame, features: Sequence[str], label: str, n_rows: int) -> DataFrame:
     """The rows in an even, fixed layout.
 
-    MLlib samples by position, so only a layout that follows the keys makes a fit repeatable. The
-    checkpoint lets the hundreds of passes recover from a lost executor with one short read.
+    MLlib samples by partition and position, so a fit is repeatable only if the layout follows from
+    the rows alone, whatever the cluster. Tasks and their rows both grow with the square root of
+    the rows until tasks are full. The checkpoint lets the hundreds of passes recover from a lost
+    executor with one short read.
     """
-    spark = rows.sparkSession
-    shared_dir(spark)
-    tasks = max(
-        math.ceil(n_rows / MAX_ROWS_PER_TASK),
-        min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK),
-    )
+    shared_dir(rows.sparkSession)
+    tasks = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), math.isqrt(n_rows // MIN_ROWS_PER_TASK))
     ordered = rows.repartition(tasks, *ENTRANT).sortWithinPartitions(*ENTRANT)
     return assemble_features(ordered, features).select("features", label).checkpoint()
 

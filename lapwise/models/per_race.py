@@ -1,95 +1,145 @@
 """A separate boosted model for every race, fitted to that race's entrants alone.
 
-Millions of ten-row models are far too many to fit as Spark jobs one by one. Instead Spark gathers
-each race of a checked size into a row and spreads the races over its tasks, which fit whole
-batches of them at once. The few races too large for that are fitted across the cluster by MLlib.
+Millions of models are far too many to fit as Spark jobs one by one, so all races are boosted
+together, with window aggregates keyed by race and tree node.
+
+Each race first cuts every feature into a few bins at its own quantiles. Entrants with the same
+bins cannot be told apart by a tree, so they are summed into one *cell*. The number of a race's
+cells is bounded by the bins whatever its size, and a field with no more training rows than bins
+keeps every distinct value apart.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.distributed.joins import with_group_values
-from lapwise.distributed.workspace import materialize
+from lapwise.distributed.joins import lookup
+from lapwise.distributed.ordered import running_sum
+from lapwise.distributed.workspace import materialize, release
 from lapwise.keys import ENTRANT, RACE
-from lapwise.models import small_trees
-from lapwise.models.boosting import Boosting, finite, fit_boosted_trees, fit_concurrently
+from lapwise.models.boosting import Boosting, finite
 from lapwise.models.prediction import LABEL
 from lapwise.operators.standings import PREDICTION
 from lapwise.session import shuffle_partitions
 
-MAX_FIELD_IN_TASK = 50_000
+MAX_BINS = 16
+TREES_PER_JOB = 4
 
-# Sending the helper along with the task lets executors run it without this package installed.
-cloudpickle.register_pickle_by_value(small_trees)
+_CELL = [*RACE, "cell"]
+_STATE = [*_CELL, "n", "total", "stride"]
 
 
-def predict_per_race(
-    split: DataFrame,
-    features: Sequence[str],
-    boosting: Boosting,
-    max_field: int = MAX_FIELD_IN_TASK,
-) -> DataFrame:
+def predict_per_race(split: DataFrame, features: Sequence[str], boosting: Boosting) -> DataFrame:
     """Score every example with a model of its own race's non-test rows; null if there are none."""
     if boosting.sample_share != 1:
         raise ValueError("Per-race models are too small to sample rows or features")
-    sized = with_group_values(
-        split.select(*ENTRANT, *features, LABEL, "is_test"),
-        RACE,
-        n_rows=F.count("*"),
-        n_train=F.count_if(~F.col("is_test")),
+    binned = materialize(_with_cells(split, features))
+    is_training = ~F.col("is_test")
+    # Decimals add up exactly, so the order of the rows cannot tip a tie between two cuts.
+    label = F.when(is_training, F.col(LABEL).cast("decimal(28,18)"))
+    race = Window.partitionBy(*RACE)
+    cells = materialize(
+        binned.groupBy(*_CELL, "strides")
+        .agg(F.count_if(is_training).alias("n"), F.zeroifnull(F.sum(label)).alias("total"))
+        .withColumn("n_train", F.sum("n").over(race))
+        .withColumn(PREDICTION, F.try_divide(F.sum("total").over(race).cast("double"), "n_train"))
+        .withColumn("total", F.col("total").cast("double"))
     )
-    columns = [*ENTRANT, LABEL, "n_train", "is_test", PREDICTION]
-
-    def across_the_cluster(race_id: int) -> DataFrame:
-        field = sized.where(F.col("race_id") == race_id)
-        model = fit_boosted_trees(field.where(~F.col("is_test")), features, boosting)
-        return model.predict(field).select(*columns)
-
-    large_races = split.groupBy(*RACE).count().where(F.col("count") > max_field).collect()
-    large = fit_concurrently(
-        split.sparkSession, across_the_cluster, [race.race_id for race in large_races]
+    fitted = cells.select(*_CELL, "n_train").join(_boost(cells, boosting), _CELL, "left")
+    return lookup(binned, fitted, _CELL).select(*ENTRANT, LABEL, "n_train", "is_test", PREDICTION)
+
+
+def _with_cells(split: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``cell``, whose digits are the entrant's bins, and the race's ``strides``.
+
+    A stride is the place value of a feature's digit. Only features that vary in the race are
+    listed, and always the first, so that no list is empty. Cuts lie halfway between bins.
+    """
+    inputs = F.array(*[finite(name) for name in features])
+    feature = [*RACE, "feature"]
+    values = split.where(~F.col("is_test")).select(*RACE, F.posexplode(inputs))
+    counts = values.toDF(*feature, "value").groupBy(*feature, "value").count()
+    cuts = (
+        running_sum(counts, feature, ["value"], F.col("count"))
+        .groupBy(*feature, F.expr(f"(running - count) * {MAX_BINS} div total").alias("bin"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("below", F.lag("high").over(Window.partitionBy(*feature).orderBy("bin")))
+        .select(*feature, ((F.col("below") + F.col("low")) / 2).alias("at"))
+        .dropna()
+        .withColumn("stride", F.pow(float(MAX_BINS), "feature").cast("long"))
+        .groupBy(*RACE)
+        .agg(F.collect_list(F.struct("feature", "stride", "at")).alias("cuts"))
     )
-    small = _within_tasks(sized.where(F.col("n_rows") <= max_field), features, boosting)
-    return materialize(reduce(DataFrame.unionByName, large, small.select(*columns)))
-
-
-def _within_tasks(rows: DataFrame, features: Sequence[str], boosting: Boosting) -> DataFrame:
-    inputs = F.array(*[finite(name) for name in features]).alias("inputs")
-    entrant = F.struct("is_test", "driver", LABEL, inputs)
-    fit_fields = F.pandas_udf(_field_predictor(boosting), "array<double>").asNondeterministic()
-    # Fitting costs far more per byte than Spark assumes, so it must not merge these partitions.
-    tasks = shuffle_partitions(rows.sparkSession)
-    predictions = fit_fields(F.flatten("field.inputs"), f"field.{LABEL}", "n_train")
-    return (
-        rows.repartition(tasks, *RACE)
-        .groupBy(*RACE, "n_train")
-        .agg(F.sort_array(F.collect_list(entrant)).alias("field"))
-        .withColumn(PREDICTION, predictions)
-        .select(*RACE, "n_train", F.inline(F.arrays_zip("field", PREDICTION)))
-        .select(*RACE, "n_train", "field.*", PREDICTION)
+    passed = F.filter("cuts", lambda cut: inputs[cut["feature"]] > cut["at"])
+    cell = F.aggregate(passed["stride"], F.lit(0).cast("long"), lambda total, one: total + one)
+    strides = F.array_union(F.array(F.lit(1).cast("long")), F.coalesce("cuts.stride", F.array()))
+    return lookup(split, cuts, RACE).select(
+        *ENTRANT, LABEL, "is_test", F.zeroifnull(cell).alias("cell"), strides.alias("strides")
     )
 
 
-def _field_predictor(boosting: Boosting) -> Callable[..., pd.Series]:
-    """A function from a batch of fields, training rows first, to their predictions."""
-    settings = (boosting.trees, boosting.learning_rate, boosting.max_depth)
-    fit_predict = small_trees.fit_predict
-
-    def predict(inputs: pd.Series, labels: pd.Series, n_train: pd.Series) -> pd.Series:
-        predictions = [np.empty(0)] * len(labels)
-        by_shape = labels.groupby([labels.map(len), n_train]).indices
-        for (n_rows, n_known), races in by_shape.items():
-            if n_known:
-                x = np.stack(inputs.iloc[races]).reshape(len(races), n_rows, -1)
-                y = np.stack(labels.iloc[races])[:, :n_known]
-                for race, fitted in zip(races, fit_predict(x, y, *settings)):
-                    predictions[race] = fitted
-        return pd.Series(predictions, dtype=object)
-
-    return predict
+def _boost(cells: DataFrame, boosting: Boosting) -> DataFrame:
+    """Each cell's final prediction. The state has a row for every cell and feature."""
+    trained = cells.where(F.col("n_train") > 0).withColumn("stride", F.explode("strides"))
+    state = materialize(trained.select(*_STATE, PREDICTION))
+    steps = _tree_steps(boosting)
+    for first in range(0, boosting.trees, TREES_PER_JOB):
+        # One shuffle serves all windows of the job, and Spark must not merge its partitions.
+        rows = state.repartition(shuffle_partitions(state.sparkSession), *RACE)
+        for columns in steps * min(TREES_PER_JOB, boosting.trees - first):
+            rows = rows.select(*columns)
+        previous, state = state, materialize(rows)
+        release(previous)
+    return state.where(F.col("stride") == 1).select(*_CELL, PREDICTION)
+
+
+def _bin(stride: str) -> Column:
+    return F.expr(f"cell div {stride} % {MAX_BINS}")
+
+
+def _tree_steps(boosting: Boosting) -> list[list[Column]]:
+    """The projections that add one tree to the state, a level at a time.
+
+    Running sums along each feature rate the cut after each bin by the squared error that it saves.
+    The cut after the last bin saves nothing and leaves the node whole.
+    """
+    state = [F.col(name) for name in _STATE]
+    prediction, node, n = F.col(PREDICTION), F.col("node"), F.col("n")
+    residual = F.col("total") - n * prediction
+    along = Window.partitionBy(*RACE, "node", "stride").orderBy(_bin("stride"), "cell")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = [
+        F.sum(n).over(so_far).cast("double").alias("n_left"),
+        F.sum(n).over(whole).cast("double").alias("n_all"),
+        F.sum(residual).over(so_far).alias("sum_left"),
+        F.sum(residual).over(whole).alias("sum_all"),
+        F.lead(_bin("stride")).over(along).alias("next_bin"),
+    ]
+
+    n_left, n_right = F.col("n_left"), F.col("n_all") - F.col("n_left")
+    left = F.try_divide("sum_left", n_left)
+    right = F.try_divide(F.col("sum_all") - F.col("sum_left"), n_right)
+    saved = (left - right) * (left - right) * n_left * n_right
+    gain = F.when(F.isnull("next_bin"), 0.0).when(F.col("next_bin") > _bin("stride"), saved)
+    cut = F.struct(
+        gain.alias("gain"),
+        (-F.col("stride")).alias("earliness"),
+        "stride",
+        _bin("stride").alias("bin"),
+        left.alias("left"),
+        right.alias("right"),
+    )
+    best = F.max(cut).over(Window.partitionBy(*RACE, "node")).alias("best")
+
+    goes_right = _bin("best.stride") > F.col("best.bin")
+    leaf = F.when(goes_right, F.col("best.right")).otherwise(F.col("best.left"))
+    choose = [[*state, prediction, node, *sums], [*state, prediction, node, best]]
+    descend = [*state, prediction, (2 * node + goes_right.cast("int")).alias("node")]
+    return [
+        [*state, prediction, F.lit(0).alias("node")],
+        *[*choose, descend] * (boosting.max_depth - 1),
+        *choose,
+        [*state, (prediction + boosting.learning_rate * leaf).alias(PREDICTION)],
+    ]

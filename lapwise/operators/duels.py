@@ -1,24 +1,22 @@
 """Bradley-Terry strengths from who finished ahead among teammates.
 
 Wins and losses are counted from finishing places. The fit also needs, for every driver, sums of
-win chances over their rivals. Line-ups of a checked size list those rivals. Larger ones, called
-*crowds*, are never paired up: their strengths are spread over a fine grid, and the sums are taken
-over the grid.
+win chances over their rivals. Line-ups are never paired up, whatever their size: their strengths
+are spread over a fine grid, and the sums are taken over the grid.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.distributed.joins import lookup
 from lapwise.distributed.linear import NotConvergedError, conjugate_gradient
-from lapwise.distributed.workspace import materialize, materialize_measured
+from lapwise.distributed.workspace import materialize, materialize_measured, release
 from lapwise.keys import RACE
 from lapwise.operators.ratings import TOLERANCE, with_finish_counts
-from lapwise.operators.teammates import MAX_LISTED_SQUAD, with_mates
 from lapwise.operators.teams import with_team
 
 # Each driver gets this many wins, and as many losses, against an imaginary rival of strength 1.
@@ -45,10 +43,7 @@ def _win_chance_slope(lead: Column) -> Column:
 
 
 def teammate_duel_strength(
-    results: DataFrame,
-    calendar: DataFrame,
-    driver_team: DataFrame,
-    max_listed: int = MAX_LISTED_SQUAD,
+    results: DataFrame, calendar: DataFrame, driver_team: DataFrame
 ) -> DataFrame:
     """One row per driver with a duel: ``n_duels``, ``n_wins`` and the likeliest ``strength``."""
     finishers = materialize(
@@ -58,44 +53,31 @@ def teammate_duel_strength(
         .dropna()
     )
     n_duels = F.col("n_ahead") + F.col("n_behind")
-    duellists, measured = materialize_measured(
-        with_finish_counts(finishers, _LINEUP)
-        .where(n_duels > 0)
-        .withColumnRenamed("n_field", "squad_size"),
-        n_in_crowds=F.count_if(F.col("squad_size") > max_listed),
-    )
-    is_listed = F.col("squad_size") <= max_listed
-    pairs = (
-        with_mates(duellists.where(is_listed), _LINEUP, "finish_position")
-        .where(F.col("finish_position") != F.col("mate.finish_position"))
-        .groupBy("driver", F.col("mate.driver").alias("rival"))
-        .count()
-    )
-    crowds = _pools(duellists.where(~is_listed)) if measured["n_in_crowds"] else None
+    duellists = materialize(with_finish_counts(finishers, _LINEUP).where(n_duels > 0))
     records = duellists.groupBy("driver").agg(
         F.sum(n_duels).alias("n_duels"), F.sum("n_behind").alias("n_wins")
     )
-    fitted = _maximize_likelihood(records, materialize(pairs), crowds)
+    fitted = _maximize_likelihood(records, _pools(duellists))
     return fitted.select(*records.columns, F.exp("skill").alias("strength"))
 
 
-def _maximize_likelihood(
-    records: DataFrame, pairs: DataFrame, crowds: DataFrame | None
-) -> DataFrame:
+def _maximize_likelihood(records: DataFrame, pools: DataFrame) -> DataFrame:
     """Add ``skill``, the log strength, by Newton's method with inexact inner solves."""
     skill = F.col("skill")
     odds = (F.col("n_wins") + PRIOR_WINS) / (F.col("n_duels") - F.col("n_wins") + PRIOR_WINS)
     # Between two teammates, half of the log odds is owed to each.
     drivers = materialize(records.withColumn("skill", F.log(odds) / 2))
     for _ in range(MAX_STEPS):
-        duels = _Duels.at(drivers.select("driver", "skill"), pairs, crowds)
+        skills = drivers.select("driver", "skill", _stencil().alias("stencil"))
+        members = materialize(pools.join(skills, "driver"))
+        everyone = members.withColumn("value", F.lit(1.0))
         own_terms = drivers.select(
             "driver",
             (2 * PRIOR_WINS * _win_chance(skill) - PRIOR_WINS - F.col("n_wins")).alias("excess"),
             (2 * PRIOR_WINS * _win_chance_slope(skill)).alias("slope"),
         )
         system, measured = materialize_measured(
-            own_terms.unionByName(duels.expected_wins())
+            own_terms.unionByName(_pool_sums(everyone, excess=_win_chance, slope=_win_chance_slope))
             .groupBy("driver")
             .agg((-F.sum("excess")).alias("rhs"), F.sum("slope").alias("diagonal")),
             worst=F.max(F.abs(F.col("rhs") / F.col("diagonal"))),
@@ -105,54 +87,17 @@ def _maximize_likelihood(
             return drivers
         # Solving more closely than the error that the step itself leaves would be wasted.
         good_enough = max(min(worst, 1.0) * worst / 4, TOLERANCE / 2)
-        step = conjugate_gradient(system, "driver", duels.coupling, good_enough)
+        step = conjugate_gradient(system, "driver", partial(_coupling, members), good_enough)
         scale = min(1.0, MAX_MOVE / step.agg(F.max(F.abs("x"))).first()[0])
         moved = drivers.join(step, "driver").withColumn("skill", skill + scale * F.col("x"))
-        drivers = materialize(moved.drop("x"))
+        previous, drivers = drivers, materialize(moved.drop("x"))
+        release(previous, members, system)
     raise NotConvergedError(f"Duel strengths still off by {worst} after {MAX_STEPS} steps")
 
 
-@dataclass(frozen=True)
-class _Duels:
-    """All real duels, at given skills."""
-
-    pairs: DataFrame
-    crowds: DataFrame | None
-
-    @classmethod
-    def at(cls, skills: DataFrame, pairs: DataFrame, crowds: DataFrame | None) -> "_Duels":
-        lead = F.col("skill") - F.col("rival_skill")
-        weighed = (
-            pairs.join(skills, "driver")
-            .join(skills.toDF("rival", "rival_skill"), "rival")
-            .select(
-                "driver",
-                "rival",
-                (F.col("count") * _win_chance(lead)).alias("excess"),
-                (F.col("count") * _win_chance_slope(lead)).alias("slope"),
-            )
-        )
-        if crowds is not None:
-            crowds = materialize(crowds.join(skills, "driver").withColumn("stencil", _stencil()))
-        return cls(materialize(weighed), crowds)
-
-    def expected_wins(self) -> DataFrame:
-        """Terms of each driver's expected wins (``excess``) and of their ``slope`` in skill."""
-        terms = self.pairs.drop("rival")
-        if self.crowds is None:
-            return terms
-        everyone = self.crowds.withColumn("value", F.lit(1.0))
-        return terms.unionByName(_pool_sums(everyone, excess=_win_chance, slope=_win_chance_slope))
-
-    def coupling(self, moves: DataFrame) -> DataFrame:
-        """Terms of the expected wins that each driver loses when their rivals' skills move."""
-        terms = self.pairs.join(moves.withColumnRenamed("driver", "rival"), "rival").select(
-            "driver", (F.col("slope") * F.col("value")).alias("pull")
-        )
-        if self.crowds is None:
-            return terms
-        moved = self.crowds.join(moves, "driver")
-        return terms.unionByName(_pool_sums(moved, pull=_win_chance_slope))
+def _coupling(members: DataFrame, moves: DataFrame) -> DataFrame:
+    """Terms of the expected wins that each driver loses when their rivals' skills move."""
+    return _pool_sums(members.join(moves, "driver"), pull=_win_chance_slope)
 
 
 def _pools(duellists: DataFrame) -> DataFrame:

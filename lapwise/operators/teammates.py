@@ -96,15 +96,7 @@ def _teammate_counts(members: DataFrame, max_listed: int) -> DataFrame:
     careers = members.groupBy("driver").agg(
         F.sort_array(F.collect_list(F.when(is_large, F.struct(*SQUAD)))).alias("cohort")
     )
-    cohorts = careers.groupBy("cohort").count().withColumn("squad", F.explode("cohort"))
-    reach = (
-        cohorts.drop("count")
-        .join(cohorts.withColumnRenamed("cohort", "other"), "squad")
-        .select("cohort", "other", "count")
-        .distinct()
-        .groupBy("cohort")
-        .agg((F.sum("count") - 1).alias("n_mates"))
-    )
+    reach = _cohort_reach(careers.where(F.size("cohort") > 0).groupBy("cohort").count())
     in_large = lookup(careers, reach, ["cohort"], "inner").select("driver", "n_mates")
     in_small_only = (
         with_mates(members.where(~is_large).join(careers, "driver"), SQUAD, "cohort")
@@ -117,3 +109,22 @@ def _teammate_counts(members: DataFrame, max_listed: int) -> DataFrame:
         .groupBy("driver")
         .agg(F.sum("n_mates").alias("n_teammates"))
     )
+
+
+def _cohort_reach(cohorts: DataFrame) -> DataFrame:
+    """How many other drivers are in any of a cohort's squads, by inclusion and exclusion.
+
+    Cohorts never meet. Each counts itself into every subset of its squads, of which it has one per
+    season at most, and the subsets' totals are then added up with alternating signs.
+    """
+    choice = F.col("choice")
+    n_subsets = F.pow(2.0, F.size("cohort")).cast("long") - 1
+    subsets = cohorts.withColumn("choice", F.explode(F.sequence(F.lit(1), n_subsets))).withColumn(
+        "subset", F.filter("cohort", lambda _, place: F.getbit(choice, place) == 1)
+    )
+    sign = F.bit_count(choice) % 2 * 2 - 1
+    return (
+        with_group_values(subsets, ["subset"], in_all=F.sum("count"))
+        .groupBy("cohort")
+        .agg((F.sum(sign * F.col("in_all")) - 1).alias("n_mates"))
+    )

@@ -1,6 +1,9 @@
 """The learners, on made-up examples whose true relation is known."""
 
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,9 +11,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lapwise.distributed.workspace import materialize
-from lapwise.models import small_trees, what_if
+from lapwise.models import what_if
 from lapwise.models.boosting import Boosting, LapTimeModel, fit_boosted_trees
-from lapwise.models.per_race import predict_per_race
+from lapwise.models.per_race import MAX_BINS, predict_per_race
 from lapwise.models.prediction import Fit
 from lapwise.operators.standings import PREDICTION, absolute_error
 from lapwise.sources.schemas import SchemaError
@@ -74,6 +77,28 @@ def test_a_sampled_fit_does_not_depend_on_the_layout_of_its_input(examples):
     assert first == second
 
 
+SAMPLED_FIT = """
+import sys
+from lapwise.models.boosting import Boosting, fit_boosted_trees
+from lapwise.session import build_session
+
+rows = build_session(sys.argv[1]).range(10_000).selectExpr(
+    "id % 7 AS race_id", "string(id) AS driver", "sin(id) AS a", "cos(3 * id) AS b", "a + b AS y"
+)
+model = fit_boosted_trees(rows, ["a", "b"], Boosting(3, 0.5, 3, sample_share=0.8), "y")
+print(sorted(round(row[-1], 8) for row in model.predict(rows).collect()))
+"""
+
+
+def test_a_sampled_fit_does_not_depend_on_the_number_of_cores():
+    root = Path(__file__).parents[1]
+    commands = [[sys.executable, "-c", SAMPLED_FIT, f"local[{cores}]"] for cores in (2, 4)]
+    runs = [subprocess.Popen(command, cwd=root, stdout=subprocess.PIPE) for command in commands]
+    on_two, on_four = (run.communicate()[0] for run in runs)
+    assert [run.returncode for run in runs] == [0, 0]
+    assert on_two == on_four
+
+
 def test_a_saved_model_predicts_the_same_and_insists_on_its_features(
     spark, examples, model, out_dir
 ):
@@ -113,13 +138,12 @@ def test_effects_add_up_and_ignore_what_the_model_ignores(examples, model):
     np.testing.assert_allclose(effects.strong_effect_s, 10 * (effects.strong - 0.5), atol=1.5)
 
 
-def _per_race(rows, **options):
-    return predict_per_race(rows, FEATURES, SMALL, **options)
+def _per_race(rows):
+    return predict_per_race(rows, FEATURES, SMALL)
 
 
-@pytest.mark.parametrize("max_field", [100, 1000])
-def test_every_race_is_fitted_whether_in_a_task_or_across_the_cluster(examples, max_field):
-    scored = _per_race(examples, max_field=max_field).toPandas()
+def test_every_race_is_fitted_whatever_its_size(examples):
+    scored = _per_race(examples).toPandas()
     assert len(scored) == 600
     assert (scored[PREDICTION].isna() == (scored.n_train == 0)).all()
     for _, field in scored[~scored.is_test].groupby("race_id"):
@@ -144,16 +168,24 @@ def _exhaustive_tree(x, residual, depth):
     return fitted
 
 
-def test_stacked_small_models_match_exhaustive_search():
-    rng = np.random.default_rng(0)
-    x, y = rng.integers(0, 6, (20, 30, 3)).astype(float), rng.normal(90, 3, (20, 24))
-    for inputs, labels, found in zip(x, y, small_trees.fit_predict(x, y, 4, 0.7, 3)):
-        expected = np.full(24, labels.mean())
-        for _ in range(4):
-            expected += 0.7 * _exhaustive_tree(inputs[:24], labels - expected, 3)
-        np.testing.assert_allclose(found[:24], expected)
-
-
-def test_a_small_model_of_one_row_predicts_its_label():
-    x = np.arange(6.0).reshape(1, 3, 2)
-    assert small_trees.fit_predict(x, np.array([[91.5]]), 100, 0.7, 3).tolist() == [[91.5] * 3]
+def test_races_of_any_size_match_exhaustive_search_over_their_bins(spark):
+    number = F.col("id")
+    race_id = F.when(number < 1, 0).when(number < 13, 1).when(number < 99, 2).otherwise(3)
+    noise = [(F.xxhash64(number, F.lit(name)) / 2.0**63).alias(name) for name in ("a", "b", "c")]
+    rows = spark.range(60_000).select(race_id.alias("race_id"), number.alias("driver"), *noise)
+    rows = rows.selectExpr("*", "false AS is_test", "90 + 3 * a * b + a + c AS label_s")
+    scored = predict_per_race(rows, ["a", "b"], replace(SMALL, trees=3))
+    scored = rows.join(scored.select("driver", PREDICTION), "driver").toArrow().to_pandas()
+    for _, field in scored.groupby("race_id"):
+        bins = ((field[["a", "b"]].rank(method="min") - 1) * MAX_BINS // len(field)).to_numpy()
+        labels = field.label_s.to_numpy()
+        expected = np.full(len(field), labels.mean())
+        for _ in range(3):
+            expected += 0.7 * _exhaustive_tree(bins, labels - expected, 3)
+        np.testing.assert_allclose(field[PREDICTION], expected)
+
+
+def test_a_race_with_one_training_row_predicts_its_label(examples):
+    field = examples.where("race_id = 1").withColumn("is_test", F.col("driver") != "7")
+    ((label,),) = rows_of(field.where("NOT is_test"), "label_s")
+    assert rows_of(_per_race(field).select(PREDICTION).distinct()) == [(label,)]

@@ -7,10 +7,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from lapwise.operators import duels, teammates
+from lapwise.operators import teammates
 from lapwise.plans import pace, pace_sql, ratings, ratings_sql
-from lapwise.sources.inputs import RaceData
-from tests.support import assert_same, lap, race, rows_of, seat, sql
+from tests.support import assert_same, lap, race, result, rows_of, seat, sql
 
 
 def _least_squares_pace(data_dir):
@@ -42,9 +41,10 @@ def _duel_strengths(data_dir):
     for winner, loser in pairs:
         wins[drivers.index(winner), drivers.index(loser)] += 1
     met, strength = wins + wins.T, np.ones(len(drivers))
-    for _ in range(3000):
+    previous = 0
+    while not np.allclose(strength, previous, rtol=1e-13, atol=0):
         exposure = (met / (strength[:, None] + strength)).sum(axis=1) + 6 / (strength + 1)
-        strength = (wins.sum(axis=1) + 3) / exposure
+        previous, strength = strength, (wins.sum(axis=1) + 3) / exposure
     return list(zip(drivers, met.sum(axis=1), wins.sum(axis=1), strength))
 
 
@@ -96,12 +96,15 @@ def test_no_races_give_no_ratings(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
-def test_line_ups_too_large_to_list_give_the_same_strengths(spark, awkward_dir):
-    data = RaceData(spark, awkward_dir)
-    strengths = duels.teammate_duel_strength(
-        data.race_results, data.calendar, data.driver_team, max_listed=2
+def test_a_line_up_of_hundreds_matches_the_dense_fit(spark, tables):
+    rng = random.Random(6)
+    teams = {f"D{number}": "Privateer" if number < 300 else "Works" for number in range(303)}
+    data_dir = tables(
+        calendar=[race(number) for number in range(4)],
+        driver_team=[seat(driver, team) for driver, team in teams.items()],
+        race_results=[result(n, driver, rng.randint(1, 40)) for n in range(4) for driver in teams],
     )
-    _assert_close(strengths, _duel_strengths(awkward_dir))
+    _assert_close(ratings.teammate_duel_strength(spark, data_dir), _duel_strengths(data_dir))
 
 
 def test_squads_too_large_to_list_give_the_same_groups(spark, tables):
