@@ -16,7 +16,12 @@ from lapwise.session import build_session
 _OPTION_HELP = {
     "data_dir": "folder that holds the input tables",
     "out_dir": "folder for the tables that the job keeps",
-    "race_id": "cover this race only",
+    "race_id": "cover this race only: its id, or series/season/event as in 3/2024/Monaco",
+    "race": "series/season/event, where the event is a name or a round",
+    "wet_race": "the race run in the wet: its id, or series/season/event",
+    "dry_race": "the race run in the dry: its id, or series/season/event",
+    "session_type": "R for the race, Q for qualifying or S for the sprint",
+    "sheet": "Parquet or CSV file of race_id, driver, wet_factor, pace_s and position_change",
     "series_id": "cover this series only",
     "season": "cover this season only",
     "preset": "name of a prediction recipe, such as monaco",

@@ -39,6 +39,11 @@ def is_positioned() -> Column:
     return F.col("lap_end_ms").isNotNull() & F.col("track_position").isNotNull()
 
 
+def is_run_in_the_wet(rain_share: str) -> Column:
+    """More than half of the race's timed laps were on rain tyres."""
+    return F.col(rain_share) > 0.5
+
+
 def total_sector_time() -> Column:
     """The sum of the three mean sector times, which may differ from the mean lap."""
     return reduce(add, [F.col(sector) for sector in SECTORS_S])

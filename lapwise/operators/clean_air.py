@@ -3,16 +3,22 @@
 The rule narrows a session's laps in four steps: racing laps, on the dominant compound, with a
 known position, and without a car one place ahead that started its lap at the very same instant.
 Cars on other compounds block nobody. :mod:`lapwise.operators.traffic` uses real gaps instead.
+
+Laps are scanned twice: once for the places that are blocked, and once for :func:`lap_totals`.
+Everything else is worked out from those totals.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.distributed.joins import lookup
 from lapwise.distributed.ordered import number_rows
+from lapwise.distributed.workspace import materialize
 from lapwise.functions.durations import mean_seconds
 from lapwise.functions.laps import in_race, is_positioned, is_racing_lap, pace_per_km
-from lapwise.keys import ENTRANT, LAP, RACE, SESSION
+from lapwise.keys import ENTRANT, LAP, RACE, SESSION, SESSION_DRIVER
 
 # The columns of a lap that the rule and the pace depend on.
 CLEAN_AIR_COLUMNS = [
@@ -34,13 +40,13 @@ def valid_racing_laps(laps: DataFrame) -> DataFrame:
     return laps.where(is_racing_lap() & F.col("compound").isNotNull())
 
 
-def dominant_compound(laps: DataFrame) -> DataFrame:
-    """Each session's most used compound and its share. Ties go to the smallest name."""
+def _most_used(counts: DataFrame) -> DataFrame:
+    """Each session's dominant compound, from rows that count its racing laps in ``n_valid``."""
     most_used = F.min(F.struct((-F.col("count")).alias("minus_count"), "compound"))
     return (
-        valid_racing_laps(laps)
+        counts.where((F.col("n_valid") > 0) & F.col("compound").isNotNull())
         .groupBy(*_SESSION_COMPOUND)
-        .count()
+        .agg(F.sum("n_valid").alias("count"))
         .groupBy(*SESSION)
         .agg(
             most_used["compound"].alias("compound"),
@@ -51,14 +57,23 @@ def dominant_compound(laps: DataFrame) -> DataFrame:
     )
 
 
-def on_dominant_compound(rows: DataFrame, laps: DataFrame) -> DataFrame:
-    """The ``rows`` whose compound is the one their session used most in ``laps``."""
-    dominant = dominant_compound(laps).select(*_SESSION_COMPOUND)
-    return lookup(rows, dominant, _SESSION_COMPOUND, "left_semi")
+def dominant_compound(laps: DataFrame) -> DataFrame:
+    """Each session's most used compound and its share. Ties go to the smallest name."""
+    return _most_used(valid_racing_laps(laps).withColumn("n_valid", F.lit(1)))
+
+
+def dominant_in(totals: DataFrame) -> DataFrame:
+    """Each session and its dominant compound, from :func:`lap_totals`."""
+    return _most_used(totals).select(*_SESSION_COMPOUND)
+
 
+def on_compound(rows: DataFrame, dominant: DataFrame) -> DataFrame:
+    """The ``rows`` whose compound is the ``dominant`` one of their session."""
+    return lookup(rows, dominant.select(*_SESSION_COMPOUND), _SESSION_COMPOUND, "left_semi")
 
-def unobstructed_laps(laps: DataFrame) -> DataFrame:
-    """Positioned racing laps that no car on the same compound started from one place ahead.
+
+def with_obstruction(laps: DataFrame) -> DataFrame:
+    """Add ``is_clear``: a positioned racing lap that no car on its compound started just ahead of.
 
     This is decided for every compound, so that callers can aggregate first and then choose the
     dominant compound among far fewer rows.
@@ -73,39 +88,69 @@ def unobstructed_laps(laps: DataFrame) -> DataFrame:
     bit_no = (place - word * _PLACES_PER_WORD).cast("int")
     taken = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit_no))
 
-    candidates = valid_racing_laps(laps).where(is_positioned())
+    is_candidate = is_racing_lap() & F.col("compound").isNotNull() & is_positioned()
     instant = [*_SESSION_COMPOUND, "lap_start_ms", "word"]
     blocked_places = (
-        candidates.where(F.col("lap_start_ms").isNotNull())
+        laps.where(is_candidate & F.col("lap_start_ms").isNotNull())
         .withColumn("word", F.explode(words))
         .groupBy(*instant)
         .agg(taken.bitwiseAND(F.shiftleft(taken, 1)).alias("blocked"))
         .where(F.col("blocked") != 0)
     )
-    return (
-        lookup(candidates.withColumn("word", word_with_car_ahead), blocked_places, instant)
-        .where(~F.getbit("blocked", bit_no).eqNullSafe(1))
-        .select(*laps.columns)
-    )
+    is_clear = is_candidate & ~F.getbit("blocked", bit_no).eqNullSafe(1)
+    judged = lookup(laps.withColumn("word", word_with_car_ahead), blocked_places, instant)
+    return judged.select(*laps.columns, is_clear.alias("is_clear"))
+
+
+def laps_beside(laps: DataFrame, others: DataFrame, places_behind: int) -> DataFrame:
+    """The ``laps`` that started with one of the ``others``, on its compound and that far behind."""
+    spot = [*_SESSION_COMPOUND, "lap_start_ms", "track_position"]
+    shifted = others.withColumn("track_position", F.try_add("track_position", F.lit(places_behind)))
+    return laps.join(shifted.select(*spot), spot, "left_semi").select(*laps.columns)
 
 
 def clean_air_laps(laps: DataFrame) -> DataFrame:
     """Every session's clean laps, each once, with the number of times it was delivered."""
     details = ["compound", "track_position", "lap_start_ms", "lap_time_ms"]
-    counted = unobstructed_laps(laps).groupBy(*LAP, *details).agg(F.count("*").alias("n_copies"))
-    return on_dominant_compound(counted, laps).select(*LAP, "n_copies", *details)
+    clear = with_obstruction(laps).where("is_clear")
+    counted = clear.groupBy(*LAP, *details).agg(F.count("*").alias("n_copies"))
+    return on_compound(counted, dominant_compound(laps)).select(*LAP, "n_copies", *details)
 
 
-def mean_clean_air_pace(laps: DataFrame, calendar: DataFrame, *race_columns: str) -> DataFrame:
-    """Mean clean lap per race and driver, also per kilometre, plus the named calendar columns."""
-    race_laps = laps.where(in_race())
-    per_compound = (
-        unobstructed_laps(race_laps)
+def lap_totals(laps: DataFrame, further: Sequence[Column] = ()) -> DataFrame:
+    """Per session, driver and compound: the rows left by each step, and the mean clear lap.
+
+    ``further`` aggregates are computed in the same pass. The functions that take these totals
+    read them more than once, so materialize them.
+    """
+    return (
+        with_obstruction(laps)
         .groupBy(*_SESSION_COMPOUND, "driver")
-        .agg(F.count("*").alias("n_laps"), mean_seconds("lap_time_ms").alias("pace_s"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_racing_lap()).alias("n_valid"),
+            F.count_if(is_racing_lap() & is_positioned()).alias("n_positioned"),
+            F.count_if("is_clear").alias("n_laps"),
+            mean_seconds("lap_time_ms", F.col("is_clear")).alias("pace_s"),
+            *further,
+        )
     )
-    races = calendar.select(*RACE, "track_km", *race_columns)
-    return lookup(on_dominant_compound(per_compound, race_laps), races, RACE).select(
+
+
+def race_totals(laps: DataFrame, further: Sequence[Column] = ()) -> DataFrame:
+    """The :func:`lap_totals` of the races themselves, materialized."""
+    return materialize(lap_totals(laps.where(in_race()), further))
+
+
+def session_pace(totals: DataFrame, dominant: DataFrame | None = None) -> DataFrame:
+    """Mean clean lap per session and driver. Totals of part of a field need its ``dominant``."""
+    clean = on_compound(totals.where(F.col("n_laps") > 0), dominant or dominant_in(totals))
+    return clean.select(*SESSION_DRIVER, "compound", "n_laps", "pace_s")
+
+
+def with_pace_per_km(pace: DataFrame, calendar: DataFrame, *race_columns: str) -> DataFrame:
+    """The :func:`session_pace` of races, also per kilometre, plus the named calendar columns."""
+    return lookup(pace, calendar.select(*RACE, "track_km", *race_columns), RACE).select(
         *ENTRANT,
         "compound",
         "n_laps",
@@ -115,6 +160,11 @@ def mean_clean_air_pace(laps: DataFrame, calendar: DataFrame, *race_columns: str
     )
 
 
+def mean_clean_air_pace(laps: DataFrame, calendar: DataFrame, *race_columns: str) -> DataFrame:
+    """Mean clean lap per race and driver, also per kilometre, plus the named calendar columns."""
+    return with_pace_per_km(session_pace(race_totals(laps)), calendar, *race_columns)
+
+
 def comparable_pace(laps: DataFrame, calendar: DataFrame, *race_columns: str) -> DataFrame:
     """The paces that compare across circuits: those known per kilometre."""
     pace = mean_clean_air_pace(laps, calendar, *race_columns)
@@ -126,31 +176,30 @@ def pace_leaderboard(pace: DataFrame) -> DataFrame:
     return number_rows(pace, RACE, [F.asc_nulls_last("pace_s_per_km"), "driver"], "pace_rank")
 
 
-def clean_air_summary(laps: DataFrame, calendar: DataFrame, pace: DataFrame) -> DataFrame:
-    """Per race, the compound and length behind ``pace``, and the rows left after each step."""
-    per_compound = (
-        laps.where(in_race())
-        .groupBy(*RACE, "compound")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(is_racing_lap()).alias("n_valid"),
-            F.count_if(is_racing_lap() & is_positioned()).alias("n_positioned"),
-        )
+def session_leaderboard(pace: DataFrame) -> DataFrame:
+    """Rank each session's drivers by their :func:`session_pace`; untimed ones come last."""
+    return number_rows(pace, SESSION, [F.asc_nulls_last("pace_s"), "driver"], "pace_rank")
+
+
+def clean_air_summary(totals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per race of the :func:`race_totals`, its compound and length and the rows after each step."""
+    per_compound = totals.groupBy(*RACE, "compound").agg(
+        *[F.sum(name).alias(name) for name in ("n_rows", "n_valid", "n_positioned")],
+        F.sum("n_laps").alias("n_clean"),
+        F.count_if(F.col("n_laps") > 0).alias("n_drivers"),
     )
+    on_dominant = ["n_positioned", "n_clean", "n_drivers"]
     contender = F.when(
         F.col("compound").isNotNull() & (F.col("n_valid") > 0),
-        F.struct((-F.col("n_valid")).alias("minus_valid"), "compound", "n_positioned"),
-    )
-    funnel = per_compound.groupBy(*RACE).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_valid").alias("n_valid"),
-        F.min(contender).alias("dominant"),
-    )
-    clean = pace.groupBy(*RACE).agg(
-        F.sum("n_laps").alias("n_clean"), F.count("*").alias("n_drivers")
+        F.struct((-F.col("n_valid")).alias("minus_valid"), "compound", *on_dominant),
     )
     return (
-        funnel.join(clean, RACE, "left")
+        per_compound.groupBy(*RACE)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_valid").alias("n_valid"),
+            F.min(contender).alias("dominant"),
+        )
         .join(calendar.select(*RACE, "track_km"), RACE, "left")
         .select(
             *RACE,
@@ -159,9 +208,7 @@ def clean_air_summary(laps: DataFrame, calendar: DataFrame, pace: DataFrame) ->
             "n_rows",
             "n_valid",
             (-F.col("dominant.minus_valid")).alias("n_on_compound"),
-            "dominant.n_positioned",
-            "n_clean",
-            "n_drivers",
+            *[f"dominant.{name}" for name in on_dominant],
         )
-        .fillna(0, ["n_on_compound", "n_positioned", "n_clean", "n_drivers"])
+        .fillna(0, ["n_on_compound", *on_dominant])
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.distributed.joins import lookup, with_group_values
-from lapwise.distributed.ordered import number_rows
 from lapwise.distributed.workspace import materialize
 from lapwise.functions.laps import in_qualifying, in_race
 from lapwise.keys import ENTRANT, RACE
@@ -39,17 +38,6 @@ def qualifying_table(qualifying: DataFrame) -> DataFrame:
     )
 
 
-def provisional_order(entries: DataFrame) -> DataFrame:
-    """Order each race's entrants by time, untimed ones last, with their gap to the fastest."""
-    set_time = F.when(F.col("qualifying_s") > 0, F.col("qualifying_s"))
-    compared = with_group_values(entries, RACE, pole_s=F.min(set_time))
-    ordered = number_rows(
-        compared, RACE, [set_time.asc_nulls_last(), "driver"], "provisional_position"
-    )
-    gap_s = (set_time - F.col("pole_s")).alias("gap_to_pole_s")
-    return ordered.select(*ENTRANT, "qualifying_s", "provisional_position", gap_s)
-
-
 def distinct_drivers(laps: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Everyone who drove or entered a race, and which of the two they did."""
     drove = laps.where(in_race()).select(*ENTRANT, F.lit(True).alias("in_laps"))

@@ -1,14 +1,23 @@
 """Finding the race that an analyst means by a round number, a place or an event name."""
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.distributed.joins import lookup
 from lapwise.functions.text import is_digits, normalized
 from lapwise.keys import CHAMPIONSHIP, SESSION
+from lapwise.sources.inputs import RaceData
 
 MAX_EDITS = 2
 
+_RACE_NAME = re.compile(r"(-?[0-9]+)/([0-9]+)/(.*)", re.DOTALL)
+
+
+class UnresolvedRaceError(ValueError):
+    """A name fits no race, or more than one."""
+
 
 def _aliases(calendar: DataFrame) -> DataFrame:
     """One row per race and distinct non-empty name, normalized."""
@@ -46,6 +55,36 @@ def resolve_event(requests: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def one_request(spark: SparkSession, name: str, session_type: str = "R") -> DataFrame:
+    """The request for a race named as ``series/season/event``, such as ``3/2024/Monaco``."""
+    if not (parts := _RACE_NAME.fullmatch(name)):
+        raise UnresolvedRaceError(f"Name a race as series/season/event, not as {name!r}")
+    return spark.range(1).select(
+        F.col("id").alias("request_id"),
+        F.lit(parts[1]).cast("long").alias("series_id"),
+        F.lit(parts[2]).cast("int").alias("season"),
+        F.lit(parts[3]).alias("event_text"),
+        F.lit(session_type).alias("session_type"),
+    )
+
+
+def find_race(data: RaceData, race: str | int) -> int:
+    """The id of a race given by id or as ``series/season/event``; the event is a name or round."""
+    if re.fullmatch(r"-?[0-9]+", str(race)):
+        return int(race)
+    found = resolve_event(one_request(data.spark, race), data.calendar).first()
+    if found.status != "resolved":
+        raise UnresolvedRaceError(f"{race!r} is {found.status}: it fits {found.n_matches} races")
+    return found.race_id
+
+
+def named_race(data: RaceData, race: str | int | None) -> DataFrame | None:
+    """A job's ``race_id`` argument as a one-row table of races; None stands for all races."""
+    if race is None:
+        return None
+    return data.spark.range(1).select(F.lit(find_race(data, race)).cast("long").alias("race_id"))
+
+
 def requested_laps(laps: DataFrame, resolved: DataFrame) -> DataFrame:
     """The rows of the sessions that at least one resolved request asks for."""
     return lookup(laps, resolved.select(*SESSION).dropna().distinct(), SESSION, "left_semi")

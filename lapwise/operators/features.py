@@ -7,27 +7,40 @@ from pyspark.sql import functions as F
 
 from lapwise.distributed.joins import lookup, only_races, short_list
 from lapwise.distributed.workspace import materialize
-from lapwise.functions.laps import SECTORS_S, in_race
+from lapwise.functions.laps import SECTORS_S, in_race, pace_per_km
 from lapwise.functions.weather import rain_or_dry
 from lapwise.keys import ENTRANT, RACE
-from lapwise.operators.clean_air import mean_clean_air_pace
-from lapwise.operators.entries import qualifying_table
+from lapwise.operators.clean_air import race_totals, session_pace, with_pace_per_km
+from lapwise.operators.entries import entrants, qualifying_table
 from lapwise.operators.forecasts import forecast_at, parse_forecast
-from lapwise.operators.history import join_history, with_history_race, with_position_change
-from lapwise.operators.lap_times import race_means
+from lapwise.operators.history import (
+    join_history,
+    season_mean_lap,
+    with_history_race,
+    with_position_change,
+)
+from lapwise.operators.lap_times import lap_sums, means_of_sums, race_means
 from lapwise.operators.teams import lookup_team_score
-from lapwise.operators.wet import PAIR, with_wet_factor
-from lapwise.sources.inputs import RaceData
+from lapwise.operators.wet import PAIR, career_wet_index, with_wet_factor
+from lapwise.sources.inputs import RaceData, require_unique
 
 HISTORY = ["mean_lap_s", "complete_lap_s", *SECTORS_S]
 PACE = ["pace_s", "pace_s_per_km"]
 FACTORS = ["wet_factor", *PACE, "position_change"]
 WEATHER = ["rain", "temp_c"]
 ALL_FEATURES = ["qualifying_s", *HISTORY, *FACTORS, "team_score", *WEATHER]
+FROM_LAPS = [*HISTORY, "wet_factor", *PACE]
+SUPPLIABLE = ["wet_factor", "pace_s", "position_change"]
+# Smaller differences between two values of a feature are rounding.
+NOTICEABLE_CHANGE = 1e-7
 
 _HISTORY_TOTALS = ["n_timed", "total_lap_ms"]
 
 
+class LostEntrantError(ValueError):
+    """An entrant has no row in the feature table."""
+
+
 def race_features(data: RaceData, columns: Sequence[str] = ALL_FEATURES) -> DataFrame:
     """All entrants with the named columns.
 
@@ -39,6 +52,22 @@ def race_features(data: RaceData, columns: Sequence[str] = ALL_FEATURES) -> Data
     return with_features(entries, data, columns).select(*ENTRANT, *columns)
 
 
+def checked_race_features(data: RaceData) -> DataFrame:
+    """All :func:`race_features`, materialized, after checking that each entrant has one row."""
+    rows = require_unique(materialize(race_features(data)), ENTRANT, "race_features")
+    if lost := entrants(data.qualifying).join(rows, ENTRANT, "left_anti").first():
+        raise LostEntrantError(f"race_features lacks an entrant: {lost.asDict()}")
+    return rows
+
+
+def races_drawing_on(data: RaceData, sources: DataFrame) -> DataFrame:
+    """The races whose features use the laps of one of the ``sources``, as history or in a pair."""
+    history = with_history_race(data.calendar).select(*RACE, "history_race_id")
+    paired = data.session_pairs.select(*RACE, F.explode(F.array(*PAIR)).alias("source"))
+    used = sources.select(*RACE).distinct().toDF("source")
+    return lookup(paired.union(history), used, ["source"], "left_semi").select(*RACE).distinct()
+
+
 def features_of_races(data: RaceData, races: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`race_features` of some races, reading only the laps and forecasts they draw on."""
     chosen = materialize(with_history_race(data.calendar).join(races, RACE))
@@ -62,7 +91,7 @@ def drivers_with_history(data: RaceData) -> DataFrame:
     return with_history_race(data.calendar).join(drove, "history_race_id").select(*ENTRANT)
 
 
-def with_features(entrants: DataFrame, data: RaceData, columns: Sequence[str]) -> DataFrame:
+def with_features(starters: DataFrame, data: RaceData, columns: Sequence[str]) -> DataFrame:
     """Add the named columns other than the qualifying time, reading only the tables they need."""
 
     def wanted(*names: str) -> list[str]:
@@ -72,26 +101,84 @@ def with_features(entrants: DataFrame, data: RaceData, columns: Sequence[str]) -
     if wanted(*WEATHER):
         weather = forecast_at(data.calendar, parse_forecast(data.forecast_payloads))
         races = races.join(weather.select(*RACE, *WEATHER), RACE)
-    rows = lookup(entrants, races, RACE)
+    rows = lookup(starters, races, RACE)
     if wanted("rain"):
         rows = rows.withColumn("rain", rain_or_dry("rain"))
 
     history = wanted(*HISTORY, *_HISTORY_TOTALS)
+    if wanted(*PACE):
+        totals = race_totals(data.laps, lap_sums())
+        rows = join_history(rows, with_pace_per_km(session_pace(totals), data.calendar), PACE)
     if history or wanted("wet_factor"):
-        means = race_means(data.laps)
+        means = means_of_sums(totals) if wanted(*PACE) else race_means(data.laps)
         if wanted("wet_factor"):
-            # Up to three joins use these means; writing them down saves scanning the laps again.
+            # Up to three joins use these means; writing them down saves computing them again.
             means = materialize(means.select(*ENTRANT, *sorted({"mean_lap_s", *history})))
             rows = with_wet_factor(rows, data.session_pairs, means)
         if history:
             rows = join_history(rows, means, history)
-    if wanted(*PACE):
-        rows = join_history(rows, mean_clean_air_pace(data.laps, data.calendar), PACE)
     if wanted("position_change"):
         rows = with_position_change(rows, data.race_results, data.calendar)
     if wanted("team", "team_score"):
         rows = lookup_team_score(rows, data.driver_team, data.team_points)
-    return rows.select(*entrants.columns, *[name for name in columns if name != "qualifying_s"])
+    return rows.select(*starters.columns, *[name for name in columns if name != "qualifying_s"])
+
+
+def career_factors(data: RaceData) -> DataFrame:
+    """A factor sheet from the long run rather than from one pair, one race and one circuit.
+
+    It has each entrant's median wet loss over all their pairs, their mean lap of the season so
+    far, and their mean places gained anywhere.
+    """
+    starters, means = entrants(data.qualifying), materialize(race_means(data.laps))
+    wet = career_wet_index(data.session_pairs, means).select("driver", "median_change_pct")
+    pace = season_mean_lap(starters, means, data.calendar).select(*ENTRANT, "season_mean_lap_s")
+    gained = F.avg(F.col("quali_position").cast("long") - F.col("finish_position"))
+    return (
+        starters.join(wet, "driver", "left")
+        .join(data.race_results.groupBy("driver").agg(gained.alias("gained")), "driver", "left")
+        .join(pace, ENTRANT, "left")
+        .select(*ENTRANT, "median_change_pct", "season_mean_lap_s", "gained")
+        .toDF(*ENTRANT, *SUPPLIABLE)
+    )
+
+
+def with_supplied_factors(rows: DataFrame, sheet: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Let an analyst's values replace the computed ones, and count them in ``n_supplied``.
+
+    Null and NaN in the ``sheet`` keep the computed value, and its rows for non-entrants are
+    ignored. A supplied pace also sets the pace per kilometre. A repeated entrant is refused.
+    """
+    values = [F.nanvl(name, F.lit(None)).alias(name) for name in SUPPLIABLE]
+    sheet = require_unique(sheet, ENTRANT, "The factor sheet")
+    joined = rows.join(sheet.select(*ENTRANT, F.struct(*values).alias("_sheet")), ENTRANT, "left")
+    supplied = {name: F.col(f"_sheet.{name}") for name in SUPPLIABLE}
+    n_supplied = sum(value.isNotNull().cast("int") for value in supplied.values())
+    if "pace_s_per_km" in rows.columns:
+        joined = lookup(joined, calendar.select(*RACE, "track_km"), RACE)
+        supplied["pace_s_per_km"] = pace_per_km(supplied["pace_s"], "track_km")
+    used = {name: F.coalesce(supplied[name], name) for name in rows.columns if name in supplied}
+    return joined.withColumns(used).select(*rows.columns, n_supplied.alias("n_supplied"))
+
+
+def feature_changes(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per entrant and feature whose ``old_value`` and ``new_value`` differ."""
+    values = F.struct(*features)
+    lines = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.col(f"old.{name}").alias("old_value"),
+            F.col(f"new.{name}").alias("new_value"),
+        )
+        for name in features
+    ]
+    before, after = F.col("old_value"), F.col("new_value")
+    return (
+        old.select(*ENTRANT, values.alias("old"))
+        .join(new.select(*ENTRANT, values.alias("new")), ENTRANT)
+        .select(*ENTRANT, F.inline(F.array(*lines)))
+        .where((F.abs(before - after) > NOTICEABLE_CHANGE) | (before.isNull() != after.isNull()))
+    )
 
 
 def by_feature(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:

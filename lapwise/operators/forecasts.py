@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapwise.distributed.joins import keep_newest, lookup
 from lapwise.distributed.ordered import latest_before, preceding_values
 from lapwise.distributed.workspace import materialize
+from lapwise.functions.laps import is_run_in_the_wet
 from lapwise.functions.weather import is_wet, rain_or_dry, rain_percent, temperature_or
 from lapwise.keys import RACE, SLOT, START
 
@@ -13,6 +14,7 @@ SLOT_SCHEMA = "STRUCT<dt_txt: STRING, pop: DOUBLE, main: STRUCT<temp: DOUBLE>>"
 PAYLOAD_SCHEMA = f"list ARRAY<{SLOT_SCHEMA}>, _corrupt_record STRING"
 SLOT_SPACING_S = 3 * 3600
 DAY_S = 24 * 3600
+THRESHOLDS_PCT = range(5, 101, 5)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SLOT_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -40,7 +42,14 @@ def _with_slots(payloads: DataFrame) -> DataFrame:
     """
     parsed = payloads.withColumn("answer", _from_json("payload", PAYLOAD_SCHEMA))
     fits = F.col("answer._corrupt_record").isNull()
-    one_by_one = F.transform(_slot_texts(), lambda text: _from_json(text, SLOT_SCHEMA))
+    elements = F.try_variant_get(F.try_parse_json("payload"), "$.list", "array<variant>")
+
+    def read_slot(text: Column, element: Column) -> Column:
+        # A string element's text has lost its quotes, and could pass for an object.
+        is_string = F.schema_of_variant(element).eqNullSafe("STRING")
+        return F.when(~is_string, _from_json(text, SLOT_SCHEMA))
+
+    one_by_one = F.zip_with(_slot_texts(), F.coalesce(elements, F.array()), read_slot)
     slots = F.when(fits, F.col("answer.list")).otherwise(one_by_one)
     return parsed.withColumn("slots", F.when(_is_one_json_value(), slots))
 
@@ -231,3 +240,34 @@ def rain_alerts(readings: DataFrame) -> DataFrame:
         .where(F.col("alert") != F.coalesce(F.get("earlier", 0), F.lit("dry")))
         .drop("earlier")
     )
+
+
+def rain_threshold_backtest(weather: DataFrame, shares: DataFrame) -> DataFrame:
+    """For each threshold, how often calling a race wet from that chance of rain was right.
+
+    ``weather`` is the result of :func:`forecast_at`, and ``shares`` has each raced race's
+    ``rain_share``. All thresholds are counted in one pass.
+    """
+    was_wet = is_run_in_the_wet("rain_share")
+
+    def outcomes(threshold_pct: int) -> Column:
+        called = F.col("rain") >= threshold_pct / 100
+        return F.struct(
+            F.lit(threshold_pct).alias("threshold_pct"),
+            F.count_if(was_wet & called).alias("n_hits"),
+            F.count_if(was_wet & ~called).alias("n_misses"),
+            F.count_if(~was_wet & called).alias("n_false_alarms"),
+            F.count_if(~was_wet & ~called).alias("n_correct_dry"),
+            F.count_if(was_wet & ~called & F.col("pop").isNull()).alias("n_misses_unforecast"),
+        )
+
+    def rate(called: str, others: str) -> Column:
+        return F.try_divide(called, F.col(called) + F.col(others))
+
+    return (
+        weather.join(shares, RACE)
+        .agg(F.array(*map(outcomes, THRESHOLDS_PCT)).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .withColumn("hit_rate", rate("n_hits", "n_misses"))
+        .withColumn("false_alarm_rate", rate("n_false_alarms", "n_correct_dry"))
+    )

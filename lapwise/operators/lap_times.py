@@ -24,6 +24,9 @@ from lapwise.keys import ENTRANT, LAP, SESSION, SESSION_DRIVER
 
 REPRESENTATIVE_PCT = 107
 
+# The durations that are averaged over fully timed laps, and the names of their means.
+_COMPLETE = {"lap_time_ms": "complete_lap_s", **dict(zip(SECTORS_MS, SECTORS_S))}
+
 
 def distinct_laps(laps: DataFrame, *columns: str) -> DataFrame:
     """Each lap once, with its key and ``columns``. Repeated deliveries are exact copies."""
@@ -61,18 +64,37 @@ def mean_lap_time(laps: DataFrame) -> DataFrame:
     )
 
 
+def lap_sums() -> list[Column]:
+    """Aggregates behind :func:`race_means`, which can be taken over parts of a driver's laps."""
+    return [
+        F.count("lap_time_ms").alias("n_timed"),
+        F.sum("lap_time_ms").alias("total_lap_ms"),
+        F.count_if(is_complete()).alias("n_complete"),
+        *[F.sum(F.when(is_complete(), F.col(ms))).alias(f"complete_{ms}") for ms in _COMPLETE],
+    ]
+
+
+def means_of_sums(sums: DataFrame) -> DataFrame:
+    """:func:`race_means` from rows of :func:`lap_sums`, any number of them per driver."""
+    names = ["n_timed", "total_lap_ms", "n_complete", *[f"complete_{ms}" for ms in _COMPLETE]]
+    return _means(sums.groupBy(*ENTRANT).agg(*[F.sum(name).alias(name) for name in names]))
+
+
 def race_means(laps: DataFrame) -> DataFrame:
     """Lap and sector means per race and driver with a timed lap. Unused ones are never computed."""
-    return (
-        laps.where(in_race() & is_timed())
-        .groupBy(*ENTRANT)
-        .agg(
-            F.count("*").alias("n_timed"),
-            F.sum("lap_time_ms").alias("total_lap_ms"),
-            mean_seconds("lap_time_ms").alias("mean_lap_s"),
-            mean_seconds("lap_time_ms", is_complete()).alias("complete_lap_s"),
-            *_sector_means(),
-        )
+    return _means(laps.where(in_race() & is_timed()).groupBy(*ENTRANT).agg(*lap_sums()))
+
+
+def _means(sums: DataFrame) -> DataFrame:
+    return sums.where(F.col("n_timed") > 0).select(
+        *ENTRANT,
+        "n_timed",
+        "total_lap_ms",
+        seconds_each(F.col("total_lap_ms"), F.col("n_timed")).alias("mean_lap_s"),
+        *[
+            seconds_each(F.col(f"complete_{ms}"), F.col("n_complete")).alias(name)
+            for ms, name in _COMPLETE.items()
+        ],
     )
 
 

@@ -4,7 +4,7 @@ Fill values come from the entrant's own race. A feature that nobody in the race
 which keeps the feature list the same for every race.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,12 +69,21 @@ def holdout_split(rows: DataFrame, test_pct: int, seed: int) -> DataFrame:
     Entrants are drawn in the order of a hash of seed, race and driver, so the choice survives
     reruns, retries and any change to other races. Also adds ``n_entrants`` and ``n_test``.
     """
-    draw = F.xxhash64(F.lit(seed), *ENTRANT)
-    n_test = F.call_function("div", F.col("n_entrants") * test_pct + 99, F.lit(100))
+    return holdout_splits(rows, {test_pct: seed}).drop("test_pct")
+
+
+def holdout_splits(rows: DataFrame, seeds: Mapping[int, int]) -> DataFrame:
+    """Several holdouts in one ranking: the rows once for each ``test_pct`` that has a seed."""
+    draws = [
+        F.struct(F.lit(share).alias("test_pct"), F.xxhash64(F.lit(seed), *ENTRANT).alias("_draw"))
+        for share, seed in seeds.items()
+    ]
+    drawn = rows.select("*", F.inline(F.array(*draws)))
+    n_test = F.call_function("div", F.col("n_entrants") * F.col("test_pct") + 99, F.lit(100))
     return (
-        number_rows(rows, RACE, [draw, "driver"], "_drawn", size="n_entrants")
+        number_rows(drawn, [*RACE, "test_pct"], ["_draw", "driver"], "_drawn", size="n_entrants")
         .withColumns({"n_test": n_test, "is_test": F.col("_drawn") <= n_test})
-        .drop("_drawn")
+        .drop("_draw", "_drawn")
     )
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lapwise.distributed.joins import lookup, with_group_values
 from lapwise.distributed.ordered import exact_median, latest_before
 from lapwise.distributed.workspace import materialize
-from lapwise.functions.durations import percent_change
+from lapwise.functions.durations import mean_seconds, percent_change
+from lapwise.functions.laps import RAIN_TYRES, in_race, is_run_in_the_wet, is_timed
 from lapwise.functions.weather import is_wet
 from lapwise.keys import ENTRANT, RACE
 
@@ -106,3 +107,105 @@ def pairs_from_forecasts(calendar: DataFrame, weather: DataFrame, means: DataFra
     return latest_before(wet, dry, venue, "race_ts", ["race_ts", "race_id"], "dry").select(
         F.col("race_id").alias("wet_race_id"), F.explode("dry.race_id").alias("dry_race_id")
     )
+
+
+def tyre_means(laps: DataFrame) -> DataFrame:
+    """Each driver's mean race lap, with how many laps were timed and how many on rain tyres."""
+    return (
+        laps.where(in_race() & is_timed())
+        .groupBy(*ENTRANT)
+        .agg(
+            mean_seconds("lap_time_ms").alias("mean_lap_s"),
+            F.count("*").alias("n_timed"),
+            F.count_if(F.col("compound").isin(RAIN_TYRES)).alias("n_on_rain_tyres"),
+        )
+    )
+
+
+def rain_shares(means: DataFrame) -> DataFrame:
+    """Each race's share of timed laps on rain tyres, from :func:`tyre_means`."""
+    share = F.sum("n_on_rain_tyres") / F.sum("n_timed")
+    return means.groupBy(*RACE).agg(share.alias("rain_share"))
+
+
+def _with_rain_shares(pairs: DataFrame, means: DataFrame) -> DataFrame:
+    for side in SIDES:
+        key = f"{side}_race_id"
+        pairs = lookup(pairs, rain_shares(means).toDF(key, f"{side}_rain_share"), [key])
+    return pairs
+
+
+def _pair_scores(paired: DataFrame) -> DataFrame:
+    return paired.select(
+        *PAIR,
+        "driver",
+        "wet_rain_share",
+        "dry_rain_share",
+        "wet_s",
+        "dry_s",
+        (F.col("wet_s") - F.col("dry_s")).alias("lap_time_diff_s"),
+        _wet_change().alias("wet_change_pct"),
+    )
+
+
+def score_pairs(pairs: DataFrame, means: DataFrame) -> DataFrame:
+    """Each driver's loss between the races of the given pairs, from :func:`tyre_means`."""
+    return _pair_scores(pair_sessions(_with_rain_shares(pairs, means), means))
+
+
+def score_venue_pairs(calendar: DataFrame, means: DataFrame) -> DataFrame:
+    """:func:`score_pairs` for every two races of a series at one circuit.
+
+    The wet one has the greater rain share, or else is the later. Races are paired through the
+    drivers that they share, so the work follows the size of the result, and a mass race spreads
+    over as many keys as it has drivers.
+    """
+    visit = ["series_id", "circuit", "driver"]
+    drive = F.struct("rain_share", "race_ts", "race_id", "mean_lap_s")
+    drives = lookup(means, calendar.join(rain_shares(means), RACE), RACE, "inner")
+    wet, dry = (drives.select(*visit, drive.alias(side)) for side in SIDES)
+    renamed = {"race_id": "race_id", "rain_share": "rain_share", "mean_lap_s": "s"}
+    sides = {f"{side}_{new}": F.col(side)[old] for side in SIDES for old, new in renamed.items()}
+    return _pair_scores(wet.join(dry, visit).where("wet > dry").withColumns(sides))
+
+
+def audit_pairs(pairs: DataFrame, calendar: DataFrame, means: DataFrame) -> DataFrame:
+    """Give each hand-picked pair its rain shares, its common drivers and its first fault."""
+    common = pair_sessions(pairs.select(*PAIR).distinct(), means).groupBy(*PAIR).count()
+    rows = _with_calendar(lookup(_with_rain_shares(pairs, means), common, PAIR), calendar)
+    verdict = (
+        F.when(F.col("wet_race_id") == F.col("dry_race_id"), "same_race")
+        .when(F.isnull("wet_rain_share") | F.isnull("dry_rain_share"), "no_laps")
+        .when(F.isnull("own") | F.isnull("wet") | F.isnull("dry"), "unknown_race")
+        .when(F.col("wet.circuit") != F.col("dry.circuit"), "other_circuit")
+        .when(~_were_run_beforehand(), "not_earlier")
+        .when(~is_run_in_the_wet("wet_rain_share"), "not_wet")
+        .when(is_run_in_the_wet("dry_rain_share"), "not_dry")
+        .otherwise("ok")
+    )
+    return rows.select(
+        *RACE,
+        *PAIR,
+        "wet_rain_share",
+        "dry_rain_share",
+        F.zeroifnull("count").alias("n_drivers"),
+        verdict.alias("verdict"),
+    )
+
+
+def pairs_run_beforehand(pairs: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The pairs that could have been used at the time: both races started before their own."""
+    return _with_calendar(pairs, calendar).where(_were_run_beforehand()).select(*pairs.columns)
+
+
+def _with_calendar(pairs: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the circuit and start of a pair's ``own``, ``wet`` and ``dry`` race; null if unknown."""
+    for key, name in zip([*RACE, *PAIR], ["own", *SIDES]):
+        races = calendar.select(*RACE, F.struct("circuit", "race_ts")).toDF(key, name)
+        pairs = lookup(pairs, races, [key])
+    return pairs
+
+
+def _were_run_beforehand() -> Column:
+    start = F.col("own.race_ts")
+    return (F.col("wet.race_ts") < start) & (F.col("dry.race_ts") < start)

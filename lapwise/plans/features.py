@@ -1,7 +1,6 @@
 """Jobs that build, fill and inspect the inputs of the prediction models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapwise.distributed.workspace import materialize, output_dir
 from lapwise.functions import weather
@@ -89,10 +88,9 @@ def lookup_factor(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def race_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feature table that all predictions start from, before any gap is filled.
 
-    Writes ``race_features``, after checking that no entrant was doubled.
+    Writes ``race_features``, after checking that every entrant has exactly one row.
     """
-    rows = materialize(_features(spark, data_dir, features.ALL_FEATURES))
-    require_unique(rows, ENTRANT, "race_features")
+    rows = features.checked_race_features(RaceData(spark, data_dir))
     return store(rows, f"{output_dir(spark, out_dir)}/race_features", ENTRANT)
 
 
@@ -133,13 +131,8 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every race's entrants, split repeatably with the 20% and the 30% holdout of the presets."""
     entrants = entries.entrants(RaceData(spark, data_dir).qualifying)
-    fifth, three_tenths = (
-        preparation.holdout_split(entrants, preset.test_pct, preset.boosting.seed).select(
-            *ENTRANT, F.lit(preset.test_pct).alias("test_pct"), "n_entrants", "n_test", "is_test"
-        )
-        for preset in (BAHRAIN, MONACO)
-    )
-    return fifth.unionByName(three_tenths)
+    seeds = {preset.test_pct: preset.boosting.seed for preset in (BAHRAIN, MONACO)}
+    return preparation.holdout_splits(entrants, seeds)
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from lapwise.distributed.joins import only_races
 from lapwise.distributed.workspace import materialize, output_dir
+from lapwise.functions.laps import in_race
 from lapwise.keys import CHAMPIONSHIP, ENTRANT
 from lapwise.operators import clean_air, entries, history, teammates, teams
-from lapwise.sources.inputs import RaceData, named_race
-from lapwise.sources.tables import StoredTable, store_races
-
-EXPORT_FORMATS = ["parquet", "csv", "json"]
+from lapwise.operators.events import named_race
+from lapwise.sources.exports import FORMAT_OPTIONS, export_seasons, read_export
+from lapwise.sources.inputs import RaceData
+from lapwise.sources.tables import store_races
 
 
 def dominant_compound(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,27 +29,24 @@ def clean_air_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_air_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per race, the compound and track length used and the laps left by each clean-air filter."""
     data = RaceData(spark, data_dir)
-    pace = clean_air.mean_clean_air_pace(data.laps, data.calendar)
-    return clean_air.clean_air_summary(data.laps, data.calendar, pace)
+    totals = clean_air.lap_totals(data.laps.where(in_race()))
+    return clean_air.clean_air_summary(totals, data.calendar)
 
 
 def clean_air_race_pace(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: str | int | None = None
 ) -> DataFrame:
     """Rank the drivers of every race, or of one, by their mean lap in clean air.
 
     Writes ``pace_leaderboard`` and ``clean_air_summary``.
     """
     data, out_dir = RaceData(spark, data_dir), output_dir(spark, out_dir)
-    races = named_race(spark, race_id)
-    laps = data.laps if races is None else only_races(data.laps, races)
-    pace = clean_air.mean_clean_air_pace(laps, data.calendar)
-    leaderboard = store_races(
-        clean_air.pace_leaderboard(pace), f"{out_dir}/pace_leaderboard", races
-    )
-    summary = clean_air.clean_air_summary(laps, data.calendar, leaderboard)
+    races = named_race(data, race_id)
+    totals = clean_air.race_totals(data.laps if races is None else only_races(data.laps, races))
+    summary = clean_air.clean_air_summary(totals, data.calendar)
     store_races(summary, f"{out_dir}/clean_air_summary", races)
-    return leaderboard
+    pace = clean_air.with_pace_per_km(clean_air.session_pace(totals), data.calendar)
+    return store_races(clean_air.pace_leaderboard(pace), f"{out_dir}/pace_leaderboard", races)
 
 
 def write_results(
@@ -56,8 +54,8 @@ def write_results(
 ) -> DataFrame:
     """Publish the pace leaderboards as Parquet, CSV and JSON lines, in folders by season.
 
-    Writes ``leaderboards/<format>``. Publishing a season again replaces that season only. Returns
-    what the three outputs hold when read back.
+    Writes ``leaderboards/<format>/season=<season>``, which any tool can read. Publishing a season
+    again overwrites that season only. Returns what the three outputs hold when read back.
     """
     data, out_dir = RaceData(spark, data_dir), output_dir(spark, out_dir)
     calendar, laps = data.calendar, data.laps
@@ -70,14 +68,16 @@ def write_results(
             *ENTRANT, "season", "team", "compound", "pace_s", "pace_s_per_km", "pace_rank"
         )
     )
+    without_laps = calendar.select("season").subtract(leaderboards.select("season").distinct())
+    emptied = [row.season for row in without_laps.collect()]
 
     def publish(file_format: str) -> DataFrame:
         path = f"{out_dir}/leaderboards/{file_format}"
-        table = StoredTable(spark, path, ["season"], ["season"], file_format)
-        table.upsert(leaderboards, withdraw=calendar)
-        return table.read().select(F.lit(file_format).alias("file_format"), "*")
+        export_seasons(leaderboards, path, file_format, emptied)
+        written = read_export(spark, path, file_format, leaderboards.schema)
+        return written.select(F.lit(file_format).alias("file_format"), "*")
 
-    return reduce(DataFrame.unionByName, map(publish, EXPORT_FORMATS))
+    return reduce(DataFrame.unionByName, map(publish, FORMAT_OPTIONS))
 
 
 def team_pace_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,36 @@
 """Jobs that predict race standings. :mod:`lapwise.models.presets` holds their recipes.
 
-A job trains one model over all the races it covers. Given a ``race_id`` it covers that race
-alone, and replaces only that race in the tables it writes.
+A job trains one model over all the races it covers. Given a ``race_id``, which may also be a name
+such as ``3/2024/Monaco``, it covers that race alone and replaces only that race in its tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.distributed.workspace import materialize, output_dir
+from lapwise.keys import ENTRANT, RACE
 from lapwise.models.boosting import LapTimeModel
 from lapwise.models.per_race import predict_per_race
-from lapwise.models.prediction import fit_preset, split_examples
+from lapwise.models.prediction import LABEL, fit_preset, split_examples
 from lapwise.models.presets import BELGIUM, MONACO, Preset, preset_named
 from lapwise.operators.entries import current_races
-from lapwise.operators.features import features_of_races, race_features
+from lapwise.operators.events import named_race
+from lapwise.operators.features import (
+    career_factors,
+    features_of_races,
+    race_features,
+    with_supplied_factors,
+)
 from lapwise.operators.standings import (
+    POSITION,
+    PREDICTION,
     feature_effect,
     finishing_position,
-    holdout_mae,
     podium,
     podium_text,
 )
-from lapwise.sources.inputs import RaceData, named_race
-from lapwise.sources.tables import store, store_races
+from lapwise.sources.inputs import RaceData, read_factor_sheet
+from lapwise.sources.tables import StoredTable, store, store_races
 
 
 def publish(
@@ -35,11 +43,17 @@ def publish(
     """Write the standings and the preset's reports, and return the standings as written.
 
     ``folder`` gets ``standings``, ``holdout_error`` and ``feature_importances`` and, where the
-    preset asks for them, ``podiums`` and ``feature_effects``.
+    preset asks for them, ``podiums`` and ``feature_effects``. A run over some ``races`` has a model
+    of its own, so importances are kept by ``model``, and ``race_models`` says which ranked a race.
     """
     written = store_races(standings, f"{folder}/standings", races)
-    store_races(holdout_mae(written), f"{folder}/holdout_error", races)
-    store(model.importances(standings.sparkSession), f"{folder}/feature_importances")
+    per_race = written.where(F.col(POSITION) == 1)
+    store_races(per_race.select(*RACE, "holdout_mae_s"), f"{folder}/holdout_error", races)
+    name = F.lit(_model_name(races)).alias("model")
+    importances = StoredTable(standings.sparkSession, f"{folder}/feature_importances", ["model"])
+    keep = importances.replace if races is None else importances.upsert
+    keep(model.importances(standings.sparkSession).select(name, "*"))
+    store_races(per_race.select(*RACE, name), f"{folder}/race_models", races)
     if preset.announces_podium:
         store_races(podium(written), f"{folder}/podiums", races)
     if preset.effects:
@@ -47,6 +61,16 @@ def publish(
     return written
 
 
+def _model_name(races: DataFrame | None) -> str:
+    """Name a model after the races it learned from."""
+    if races is None:
+        return "all races"
+    n_races, first, digest = races.agg(
+        F.count("*"), F.min("race_id"), F.hex(F.bit_xor(F.xxhash64("race_id")))
+    ).first()
+    return f"race {first}" if n_races == 1 else f"{n_races} races {digest or ''}".strip()
+
+
 def _predict(
     data: RaceData, preset: Preset, out_dir: str | None, races: DataFrame | None
 ) -> DataFrame:
@@ -64,43 +88,43 @@ def predict(
     data_dir: str,
     preset: str,
     out_dir: str | None = None,
-    race_id: int | None = None,
+    race_id: str | int | None = None,
 ) -> DataFrame:
     """Predict standings with the preset of that name, writing them to a folder named after it."""
-    data, races = RaceData(spark, data_dir), named_race(spark, race_id)
-    return _predict(data, preset_named(preset), out_dir, races)
+    data = RaceData(spark, data_dir)
+    return _predict(data, preset_named(preset), out_dir, named_race(data, race_id))
 
 
 def predict_bahrain(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: str | int | None = None
 ) -> DataFrame:
     """Standings from qualifying time and last season's sector means, in fixed dry weather."""
     return predict(spark, data_dir, "bahrain", out_dir, race_id)
 
 
 def predict_japan(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: str | int | None = None
 ) -> DataFrame:
     """Standings from qualifying time, last season's sector means, wet factor and forecast."""
     return predict(spark, data_dir, "japan", out_dir, race_id)
 
 
 def predict_saudi_arabia(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: str | int | None = None
 ) -> DataFrame:
     """Standings of entrants with complete data, from qualifying, weather and team strength."""
     return predict(spark, data_dir, "saudi_arabia", out_dir, race_id)
 
 
 def predict_miami(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: str | int | None = None
 ) -> DataFrame:
     """Standings from qualifying, weather, team strength and pace per kilometre; means fill gaps."""
     return predict(spark, data_dir, "miami", out_dir, race_id)
 
 
 def predict_italy(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: str | int | None = None
 ) -> DataFrame:
     """Standings as for Miami, with each podium worded for announcement."""
     standings = predict(spark, data_dir, "italy", out_dir, race_id)
@@ -108,14 +132,14 @@ def predict_italy(
 
 
 def predict_monaco(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: str | int | None = None
 ) -> DataFrame:
     """Standings of entrants with history, adding pace and places gained; medians fill gaps."""
     return predict(spark, data_dir, "monaco", out_dir, race_id)
 
 
 def predict_spain(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: str | int | None = None
 ) -> DataFrame:
     """Standings as for Monaco, with a flat 5% wet penalty and deeper, sampled trees."""
     return predict(spark, data_dir, "spain", out_dir, race_id)
@@ -145,3 +169,43 @@ def predict_with_model_per_race(
     split = split_examples(race_features(RaceData(spark, data_dir), MONACO.columns), MONACO)
     standings = finishing_position(predict_per_race(split, MONACO.features, MONACO.boosting))
     return store(standings, f"{output_dir(spark, out_dir)}/per_race_standings")
+
+
+def predict_from_sheet(data: RaceData, sheet: DataFrame, preset: Preset, folder: str) -> DataFrame:
+    """Publish a preset's standings with the ``sheet``'s factors in place of the computed ones.
+
+    Returns the standings with ``n_supplied``, the ``wet_factor`` used and the other features that
+    a sheet can affect.
+    """
+    computed = race_features(data, list(dict.fromkeys([*preset.columns, "wet_factor"])))
+    rows = materialize(with_supplied_factors(computed, sheet, data.calendar))
+    fit = fit_preset(rows, preset)
+    standings = publish(fit.standings(), fit.model, preset, folder).drop("wet_factor")
+    affected = ["adjusted_qualifying_s", "pace_s", "pace_s_per_km", "position_change"]
+    return standings.join(rows.select(*ENTRANT, "n_supplied", "wet_factor"), ENTRANT).select(
+        *ENTRANT,
+        "n_supplied",
+        "wet_factor",
+        *[name for name in affected if name in preset.features],
+        LABEL,
+        "is_test",
+        PREDICTION,
+        POSITION,
+    )
+
+
+def predict_with_supplied_factors(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sheet: str | None = None,
+    preset: str = "monaco",
+) -> DataFrame:
+    """Standings from an analyst's own factors, computing only what their sheet leaves out.
+
+    Without a ``sheet``, each driver's career figures are supplied. Writes the preset's tables
+    under ``<preset>_supplied``.
+    """
+    data, folder = RaceData(spark, data_dir), f"{output_dir(spark, out_dir)}/{preset}_supplied"
+    factors = read_factor_sheet(spark, sheet) if sheet else career_factors(data)
+    return predict_from_sheet(data, materialize(factors), preset_named(preset), folder)

@@ -3,7 +3,8 @@
 SQL cannot state the predictions, but it can state everything that the models learn from.
 """
 
-from lapwise.plans.features_sql import RACE_FEATURES
+from lapwise.plans.features_sql import RACE_FEATURES, SEASON_MEAN_LAP
+from lapwise.plans.wet_sql import CAREER_WET_INDEX
 
 
 def _filled(aggregate: str, *features: str) -> str:
@@ -71,3 +72,27 @@ WHERE race_id IN (
     ORDER BY season DESC, round_no DESC, race_id DESC
 )
 """
+
+CAREER_FACTOR_EXAMPLES = f"""
+WITH supplied AS (
+    SELECT race_id, driver, qualifying_s, rain, complete_lap_s AS label_s,
+           list_count([median_change_pct, season_mean_lap_s, gained])::INT AS n_supplied,
+           coalesce(median_change_pct, wet_factor) AS wet_factor,
+           coalesce(season_mean_lap_s, pace_s) AS pace_s,
+           coalesce(gained, position_change) AS position_change
+    FROM ({RACE_FEATURES})
+    LEFT JOIN ({CAREER_WET_INDEX}) USING (driver)
+    LEFT JOIN ({SEASON_MEAN_LAP}) USING (race_id, driver)
+    LEFT JOIN (
+        SELECT driver, avg(quali_position::BIGINT - finish_position) AS gained
+        FROM race_results GROUP BY ALL
+    ) USING (driver)
+    WHERE complete_lap_s IS NOT NULL
+)
+SELECT race_id, driver, n_supplied, wet_factor,
+       {_filled("median", "adjusted_qualifying_s", "pace_s", "position_change")}, label_s
+FROM (
+    SELECT *, qualifying_s * if(rain >= 0.75, 1 + wet_factor / 100, 1) AS adjusted_qualifying_s
+    FROM supplied
+)
+"""

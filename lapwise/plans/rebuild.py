@@ -1,22 +1,19 @@
 """The full rebuild, from raw laps and corrections to a published release."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwise.distributed.workspace import materialize, output_dir
-from lapwise.files import ClusterPath
+from lapwise.distributed.workspace import output_dir
 from lapwise.keys import ENTRANT
 from lapwise.models.boosting import LapTimeModel
 from lapwise.models.prediction import LABEL, Fit, split_examples, train
 from lapwise.models.presets import MONACO
 from lapwise.operators.corrections import corrected_laps
-from lapwise.operators.features import race_features
+from lapwise.operators.features import checked_race_features
 from lapwise.operators.standings import POSITION, PREDICTION
 from lapwise.plans.features import store_factors
 from lapwise.plans.loading import load_corrections
 from lapwise.plans.predictions import publish
-from lapwise.sources.inputs import RaceData, require_unique
+from lapwise.sources.inputs import RaceData
 from lapwise.sources.schemas import SCHEMAS
 from lapwise.sources.tables import StoredTable
 from lapwise.sources.versions import Versions
@@ -35,7 +32,7 @@ def rebuild_from_corrected_laps(
     """
     data, out_dir = RaceData(spark, data_dir), output_dir(spark, out_dir)
     data.check(INPUTS)
-    rebuild_id = _fingerprint(data)
+    rebuild_id = data.state(INPUTS)
     releases = Versions(spark, f"{out_dir}/release")
     if not releases.number() or releases.current()["rebuild"] != rebuild_id:
         fit = _run_stages(data, f"{out_dir}/rebuilds/{rebuild_id}")
@@ -54,12 +51,6 @@ def read_release(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return StoredTable.open(spark, f"{folder}/{table}").read()
 
 
-def _fingerprint(data: RaceData) -> str:
-    paths = [ClusterPath(data.spark, data.path(table)) for table in INPUTS]
-    state = [data.data_dir, *[(path.size(), path.modified_at()) for path in paths]]
-    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
-
-
 def _run_stages(data: RaceData, folder: str) -> Fit:
     """Each stage is skipped if the last thing it writes is there."""
     spark = data.spark
@@ -69,8 +60,8 @@ def _run_stages(data: RaceData, folder: str) -> Fit:
 
     features = StoredTable(spark, f"{folder}/race_features", ENTRANT)
     if not features.exists():
-        rows = materialize(race_features(data.replacing(laps=corrected_laps(ledger.read()))))
-        store_factors(require_unique(rows, ENTRANT, "race_features"), folder)
+        rows = checked_race_features(data.replacing(laps=corrected_laps(ledger.read())))
+        store_factors(rows, folder)
         features.replace(rows)
 
     split = StoredTable(spark, f"{folder}/examples", ENTRANT)

@@ -8,9 +8,10 @@ from lapwise.keys import ENTRANT, RACE
 from lapwise.models.boosting import LapTimeModel, fit_boosted_trees
 from lapwise.models.prediction import LABEL, examples
 from lapwise.models.presets import SPAIN
+from lapwise.operators.events import named_race
 from lapwise.operators.features import features_of_races, race_features
 from lapwise.operators.standings import PREDICTION, finishing_position
-from lapwise.sources.inputs import RaceData, named_race
+from lapwise.sources.inputs import RaceData
 from lapwise.sources.tables import store_races
 
 _COLUMNS = ["season", *SPAIN.columns]
@@ -46,14 +47,14 @@ def train_season_model(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 
 def score_season(
-    spark: SparkSession, data_dir: str, out_dir: str, race_id: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str, race_id: str | int | None = None
 ) -> DataFrame:
     """Predict the latest season, or one race, with the saved ``season_model``.
 
     Writes ``season_predictions``.
     """
-    data, races = RaceData(spark, data_dir), named_race(spark, race_id)
-    if races is None:
+    data = RaceData(spark, data_dir)
+    if (races := named_race(data, race_id)) is None:
         _, rows = _past_and_latest(data)
     else:
         rows = examples(features_of_races(data, races, _COLUMNS), SPAIN)

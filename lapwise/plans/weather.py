@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.distributed.workspace import output_dir
-from lapwise.operators import forecasts
+from lapwise.operators import forecasts, wet
 from lapwise.sources.inputs import RaceData
 from lapwise.sources.tables import store
 
@@ -37,3 +37,10 @@ def interpolate_race_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_drift_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much forecasts still change, by days ahead: how early a prediction can be trusted."""
     return forecasts.forecast_drift_by_lead(_slots(RaceData(spark, data_dir)))
+
+
+def rain_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the forecast foretold the races really run on rain tyres, at twenty thresholds."""
+    data = RaceData(spark, data_dir)
+    weather = forecasts.forecast_at(data.calendar, _slots(data))
+    return forecasts.rain_threshold_backtest(weather, wet.rain_shares(wet.tyre_means(data.laps)))

@@ -78,3 +78,24 @@ FROM forecasts early JOIN final USING (weather_site, slot_ts)
 WHERE early.fetched_at < final.fetched_at
 GROUP BY ALL
 """
+
+RAIN_SHARES = """
+SELECT race_id, count(*) FILTER (compound IN ('INTERMEDIATE', 'WET')) / count(*) AS rain_share
+FROM laps WHERE session_type = 'R' AND lap_time_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+RAIN_THRESHOLD_BACKTEST = f"""
+SELECT threshold_pct::INT AS threshold_pct,
+       count(*) FILTER (was_wet AND rain >= threshold_pct / 100) AS n_hits,
+       count(*) FILTER (was_wet) - n_hits AS n_misses,
+       count(*) FILTER (NOT was_wet AND rain >= threshold_pct / 100) AS n_false_alarms,
+       count(*) FILTER (NOT was_wet) - n_false_alarms AS n_correct_dry,
+       count(*) FILTER (was_wet AND pop IS NULL) AS n_misses_unforecast,
+       n_hits / nullif(n_hits + n_misses, 0) AS hit_rate,
+       n_false_alarms / nullif(n_false_alarms + n_correct_dry, 0) AS false_alarm_rate
+FROM range(5, 101, 5) thresholds(threshold_pct) LEFT JOIN (
+    SELECT *, rain_share > 0.5 AS was_wet FROM ({FORECAST_AT}) JOIN ({RAIN_SHARES}) USING (race_id)
+) ON true
+GROUP BY 1
+"""

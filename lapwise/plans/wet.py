@@ -7,8 +7,9 @@ from lapwise.distributed.joins import only_races
 from lapwise.distributed.workspace import materialize, output_dir
 from lapwise.keys import ENTRANT
 from lapwise.operators import forecasts, lap_times, wet
-from lapwise.sources.inputs import RaceData, named_race
-from lapwise.sources.tables import store_races
+from lapwise.operators.events import find_race, named_race
+from lapwise.sources.inputs import RaceData
+from lapwise.sources.tables import store, store_races
 
 
 def _mean_laps(laps: DataFrame) -> DataFrame:
@@ -17,14 +18,14 @@ def _mean_laps(laps: DataFrame) -> DataFrame:
 
 
 def wet_performance_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: str | int | None = None
 ) -> DataFrame:
     """How much slower each driver lapped in a wet race than in the dry race paired with it.
 
     Scores all pairs, or the one picked for ``race_id``. Writes ``wet_performance``.
     """
     data, out_dir = RaceData(spark, data_dir), output_dir(spark, out_dir)
-    races, pairs, laps = named_race(spark, race_id), data.session_pairs, data.laps
+    races, pairs, laps = named_race(data, race_id), data.session_pairs, data.laps
     if races is not None:
         pairs = only_races(pairs, races)
         laps = only_races(laps, pairs.select(F.explode(F.array(*wet.PAIR)).alias("race_id")))
@@ -47,3 +48,31 @@ def wet_score_from_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wet.pair_sessions(pairs, means).select(
         "wet_race_id", "driver", "dry_race_id", "wet_s", "dry_s", "wet_change_pct"
     )
+
+
+def score_race_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Wet scores for every two races of a series at one circuit, to choose a pair from.
+
+    Writes ``race_pair_scores``.
+    """
+    data = RaceData(spark, data_dir)
+    scores = wet.score_venue_pairs(data.calendar, materialize(wet.tyre_means(data.laps)))
+    return store(scores, f"{output_dir(spark, out_dir)}/race_pair_scores")
+
+
+def score_race_pair(
+    spark: SparkSession, data_dir: str, wet_race: str | int, dry_race: str | int
+) -> DataFrame:
+    """Wet scores between any two races, taking the caller's word for which was the wet one."""
+    data = RaceData(spark, data_dir)
+    race_ids = [find_race(data, race) for race in (wet_race, dry_race)]
+    pair = spark.range(1).select(*[F.lit(one).cast("long") for one in race_ids]).toDF(*wet.PAIR)
+    laps = data.laps.where(F.col("race_id").isin(race_ids))
+    return wet.score_pairs(pair, materialize(wet.tyre_means(laps)))
+
+
+def audit_session_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each hand-picked pair: one circuit, both run beforehand, one wet and one dry."""
+    data = RaceData(spark, data_dir)
+    means = materialize(wet.tyre_means(data.laps))
+    return wet.audit_pairs(data.session_pairs, data.calendar, means)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.files import ClusterPath
-from lapwise.sources.schemas import SCHEMAS, check_schema
+from lapwise.sources.schemas import FACTOR_SHEET, SCHEMAS, check_schema
 
 # A stream works off a backlog in batches of this size, so that a failure undoes little.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -26,11 +26,13 @@ def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> DataFrame
     return rows
 
 
-def named_race(spark: SparkSession, race_id: int | None) -> DataFrame | None:
-    """A job's ``race_id`` argument as a one-row table of races; None stands for all races."""
-    if race_id is None:
-        return None
-    return spark.range(1).select(F.lit(race_id).cast("long").alias("race_id"))
+def read_factor_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """An analyst's own factors, from Parquet or from a ``.csv`` file with a header."""
+    reader = spark.read.schema(FACTOR_SHEET)
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    check_schema("factor sheet", spark.read.parquet(path).schema, FACTOR_SHEET)
+    return reader.parquet(path)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -80,6 +82,13 @@ class RaceData:
         for table in tables:
             getattr(self, table)
 
+    def state(self, tables: Sequence[str]) -> str:
+        """An id that changes with the path, size or modification time of any file in the tables."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        described = F.xxhash64("path", "length", "modificationTime")
+        combined = files.load([self.path(table) for table in tables]).agg(F.bit_xor(described))
+        return f"{(combined.first()[0] or 0) % 2**64:016x}"
+
     def stream(self, table: str) -> DataFrame:
         """Read a table's files, present and future, as a stream with the declared schema."""
         location = ClusterPath(self.spark, self.path(table))

@@ -92,14 +92,22 @@ SCHEMAS = {
     ),
 }
 
+FACTOR_SHEET = _schema(
+    race_id=LongType(),
+    driver=StringType(),
+    wet_factor=DoubleType(),
+    pace_s=DoubleType(),
+    position_change=DoubleType(),
+)
+
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, found: StructType, declared: StructType | None = None) -> None:
     """Refuse a table whose declared columns are missing or mistyped. Extra columns are fine."""
     types = {field.name: field.dataType.simpleString() for field in found}
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} "
         f"but is {types.get(field.name, 'missing')}"
-        for field in SCHEMAS[table]
+        for field in declared or SCHEMAS[table]
         if types.get(field.name) != field.dataType.simpleString()
     ]
     if faults:

@@ -2,9 +2,11 @@
 
 An upsert writes only the rows it is given, so its cost follows the change and not the table.
 Reading lets the newest write that mentions a key supply all rows of that key.
+
+A long-lived writer, such as a stream, removes the folders that it wrote itself once they have been
+superseded for a while. It never removes what an earlier run wrote.
 """
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -19,16 +21,7 @@ from lapwise.sources.schemas import SchemaError
 from lapwise.sources.versions import Versions
 
 MAX_PARTS = 16
-
-# CSV settings under which quotes, line breaks and padding survive a round trip.
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+KEPT_VERSIONS = 16
 
 
 @dataclass(frozen=True)
@@ -49,25 +42,25 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self.file_format = file_format
         self._versions = Versions(spark, path)
+        self._last_named: dict[str, int] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
-        """An existing table, with the key, layout and format it was written with."""
-        return cls(spark, path, **Versions(spark, path).current()["layout"])
+        """An existing table, with the key and layout it was written with."""
+        layout = Versions(spark, path).current()["layout"]
+        return cls(spark, path, layout["key"], layout["partition_by"])
 
     def exists(self) -> bool:
         return self._versions.number() > 0
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change what this DataFrame returns."""
+        """The current rows, which stay readable for at least ``KEPT_VERSIONS`` further writes."""
         return self._combined(*self._state())
 
     def replace(self, rows: DataFrame) -> "StoredTable":
@@ -93,6 +86,8 @@ class StoredTable:
     def _add(self, rows: DataFrame, withdraw: DataFrame | None) -> "StoredTable":
         if not self.exists():
             return self.replace(rows)
+        if (held_key := self._versions.current()["layout"]["key"]) != self.key:
+            raise SchemaError(f"{self.path} has the key {held_key}, not {self.key}")
         schema, parts = self._state()
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise SchemaError(f"{self.path} holds {schema.simpleString()}, not {rows.dtypes}")
@@ -107,31 +102,41 @@ class StoredTable:
         return StructType.fromJson(manifest["schema"]), [_Part(**p) for p in manifest["parts"]]
 
     def _publish(self, schema: StructType, parts: list[_Part]) -> None:
-        layout = {name: getattr(self, name) for name in ("key", "partition_by", "file_format")}
+        layout = {"key": self.key, "partition_by": self.partition_by}
         self._versions.publish(
             {"parts": [asdict(p) for p in parts], "layout": layout, "schema": schema.jsonValue()}
         )
+        self._reclaim({name for part in parts for name in (part.rows, part.withdrawn)})
+
+    def _reclaim(self, in_use: set[str | None]) -> None:
+        """Remove this writer's own folders that no recent version names."""
+        version = self._versions.number()
+        for name, last_named in list(self._last_named.items()):
+            if name in in_use:
+                self._last_named[name] = version
+            elif version - last_named > KEPT_VERSIONS:
+                ClusterPath(self.spark, self._versions.folder(name)).remove()
+                del self._last_named[name]
+
+    def _own_folder(self, name: str) -> str:
+        self._last_named[name] = self._versions.number()
+        return self._versions.folder(name)
 
     def _write(self, rows: DataFrame, withdraw: DataFrame | None) -> _Part:
         name = self._versions.new_name()
-        folder = self._versions.folder(name)
+        folder = self._own_folder(name)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        options = _CSV_OPTIONS if self.file_format == "csv" else {}
-        rows.write.partitionBy(*self.partition_by).save(folder, self.file_format, **options)
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
         withdrawn = None
         if withdraw is not None:
             withdrawn = f"{name}-withdrawn"
-            withdraw.select(*self.key).distinct().write.parquet(self._versions.folder(withdrawn))
+            withdraw.select(*self.key).distinct().write.parquet(self._own_folder(withdrawn))
         return _Part(name, withdrawn, ClusterPath(self.spark, folder).size())
 
     def _rows(self, schema: StructType, part: _Part) -> DataFrame:
-        reader = self.spark.read.schema(schema).format(self.file_format)
-        if self.file_format == "csv":
-            # A bare empty field is always null. Naming a null text that cannot occur keeps
-            # Spark from also reading the quoted empty text as null.
-            reader = reader.options(**_CSV_OPTIONS, nullValue=uuid.uuid4().hex)
-        return reader.load(self._versions.folder(part.rows)).select(*schema.names)
+        folder = self._versions.folder(part.rows)
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
     def _withdrawn(self, schema: StructType, part: _Part) -> DataFrame:
         key_schema = StructType([schema[name] for name in self.key])

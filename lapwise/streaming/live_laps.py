@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapwise.distributed.joins import only_races
-from lapwise.distributed.ordered import number_rows
+from lapwise.distributed.joins import lookup, only_races, within_span
 from lapwise.distributed.workspace import materialize, output_dir
 from lapwise.functions.durations import mean_seconds
 from lapwise.functions.laps import RAIN_TYRES, in_race, is_timed
 from lapwise.keys import ENTRANT, LAP, RACE, SESSION, SESSION_DRIVER
-from lapwise.operators.clean_air import CLEAN_AIR_COLUMNS, mean_clean_air_pace, valid_racing_laps
+from lapwise.operators import clean_air
 from lapwise.operators.lap_times import position_changes
 from lapwise.sources.inputs import RaceData
 from lapwise.sources.tables import StoredTable
-from lapwise.streaming.runner import append_new, finished_table, start, start_totals, whole_fields
+from lapwise.streaming.runner import append_new, finished_table, reranked, start, start_totals
 
 CONDITIONS_PERIOD = "5 minutes"
 
@@ -46,7 +45,7 @@ def stream_ingest_laps(
 
 def start_lap_leaderboard(laps: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep each driver's mean, best and last lap per session, ranked by the mean."""
-    table = StoredTable(laps.sparkSession, path, SESSION)
+    table = StoredTable(laps.sparkSession, path, SESSION_DRIVER)
     time = F.col("lap_time_ms")
     totals = (
         laps.where(is_timed())
@@ -61,8 +60,8 @@ def start_lap_leaderboard(laps: DataFrame, path: str, every: str | None = None)
     )
 
     def rerank(changed: DataFrame) -> None:
-        fields = whole_fields(changed, table, SESSION_DRIVER)
-        table.upsert(number_rows(fields, SESSION, ["mean_lap_s", "driver"], "pace_rank"))
+        moved = reranked(changed, table, SESSION, F.struct("mean_lap_s", "driver"), "pace_rank")
+        table.upsert(moved.drop("ahead_best"))
 
     return start_totals(totals, rerank, path, every)
 
@@ -81,23 +80,44 @@ def start_clean_air_pace(
 ) -> StreamingQuery:
     """Keep clean-air pace equal to the batch result over the laps seen so far.
 
-    One lap can change the dominant compound or block a lap counted earlier, so no running total
-    will do. The racing laps are kept in ``<path>.laps``, and the races that a batch touches are
-    computed again from there.
+    The racing laps are kept in ``<path>.laps`` and each driver's totals by compound in
+    ``<path>.totals``. A batch recounts only its own drivers and those whose laps it blocks. The
+    rest of a race is written again, from the totals, only when its dominant compound changes.
     """
     spark = laps.sparkSession
     seen = StoredTable(spark, f"{path}.laps", [*RACE, "batch_id"])
-    pace = StoredTable(spark, path, RACE)
+    totals = StoredTable(spark, f"{path}.totals", ENTRANT)
+    compounds = StoredTable(spark, f"{path}.compounds", RACE)
+    pace = StoredTable(spark, path, ENTRANT)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        races = materialize(batch.select(*RACE).distinct())
         seen.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        pace.upsert(mean_clean_air_pace(only_races(seen.read(), races), calendar), withdraw=races)
-
-    racing = valid_racing_laps(laps.where(in_race())).select(*CLEAN_AIR_COLUMNS)
+        recounted = materialize(_affected_totals(only_races(seen.read(), batch), batch))
+        fields = only_races(totals.upsert(recounted).read(), recounted)
+        dominant = switched = materialize(clean_air.dominant_in(fields))
+        if compounds.exists():
+            switched = dominant.subtract(within_span(compounds.read(), dominant, "race_id"))
+        others = lookup(fields, switched.select(*RACE), RACE, "left_semi")
+        due = recounted.unionByName(others.join(recounted, ENTRANT, "left_anti"))
+        clean = clean_air.session_pace(due, dominant)
+        pace.upsert(clean_air.with_pace_per_km(clean, calendar), withdraw=due)
+        # Noted last, so that a batch which is run again still sees the change of compound.
+        compounds.upsert(switched)
+
+    racing = clean_air.valid_racing_laps(laps.where(in_race())).select(*clean_air.CLEAN_AIR_COLUMNS)
     return start(racing, revise, path, every)
 
 
+def _affected_totals(held: DataFrame, batch: DataFrame) -> DataFrame:
+    """The lap totals of the batch's drivers and of those who started a lap just behind them."""
+    behind = clean_air.laps_beside(held, batch, 1)
+    drivers = materialize(batch.select(*ENTRANT).union(behind.select(*ENTRANT)).distinct())
+    own = held.join(drivers, ENTRANT, "left_semi")
+    ahead = clean_air.laps_beside(held.join(drivers, ENTRANT, "left_anti"), own, -1)
+    relevant = materialize(own.unionByName(ahead))
+    return clean_air.lap_totals(relevant).join(drivers, ENTRANT, "left_semi")
+
+
 def stream_clean_air_pace(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -137,15 +157,18 @@ def stream_track_conditions(
 def start_position_changes(laps: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Append each change of place between a driver's consecutive laps, once.
 
-    The two laps may arrive any time apart, so positions are kept in ``<path>.positions``.
+    The two laps may arrive any time apart, so positions are kept in ``<path>.positions``. A batch
+    compares its laps only with the lap before and the lap after.
     """
     key = [*ENTRANT, "lap_number"]
     seen = StoredTable(laps.sparkSession, f"{path}.positions")
     changes = StoredTable(laps.sparkSession, path)
 
     def report(batch: DataFrame, _batch_id: int) -> None:
+        numbers = F.array(*[F.try_add("lap_number", F.lit(step)) for step in (-1, 0, 1)])
+        nearby = batch.select(*ENTRANT, F.explode(numbers).alias("lap_number"))
         places = only_races(append_new(seen, batch, key).read(), batch)
-        append_new(changes, position_changes(places), key)
+        append_new(changes, position_changes(places.join(nearby, key, "left_semi")), key)
 
     placed = laps.where(in_race()).select(*key, "track_position").dropna()
     return start(placed, report, path, every)

@@ -1,6 +1,7 @@
 """Live tables fed by qualifying times as they are typed in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapwise.distributed.joins import within_span
@@ -9,21 +10,32 @@ from lapwise.keys import ENTRANT, RACE
 from lapwise.models.boosting import LapTimeModel
 from lapwise.models.prediction import derive_features, fit_preset
 from lapwise.models.presets import SAUDI_ARABIA
-from lapwise.operators.entries import provisional_order, qualifying_table
+from lapwise.operators.entries import qualifying_table
 from lapwise.operators.features import drivers_with_history, with_features
 from lapwise.operators.standings import PREDICTION
 from lapwise.sources.inputs import RaceData
 from lapwise.sources.tables import StoredTable
 from lapwise.sources.versions import Versions
-from lapwise.streaming.runner import finished_table, start_totals, whole_fields
+from lapwise.streaming.runner import finished_table, reranked, start_totals
 
 
 def start_qualifying_order(lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep each race's provisional order. An entrant's highest line holds, whenever it arrives."""
-    table = StoredTable(lines.sparkSession, path, RACE)
+    """Keep each race's provisional order, untimed entrants last, with the gap to the fastest.
+
+    An entrant's highest line holds, whenever it arrives.
+    """
+    table = StoredTable(lines.sparkSession, path, ENTRANT)
+    set_time = F.when(F.col("qualifying_s") > 0, F.col("qualifying_s"))
+    order = F.struct(set_time.isNull().alias("untimed"), set_time.alias("time"), "driver")
 
     def reorder(changed: DataFrame) -> None:
-        table.upsert(provisional_order(whole_fields(changed, table, ENTRANT)))
+        moved = reranked(changed, table, RACE, order, "provisional_position", follow_leader=True)
+        pole_s = F.min(F.least(set_time, "ahead_best.time"))
+        table.upsert(
+            with_group_values(materialize(moved), RACE, pole_s=pole_s)
+            .withColumn("gap_to_pole_s", set_time - F.col("pole_s"))
+            .drop("ahead_best", "pole_s")
+        )
 
     entries = qualifying_table(lines).select(*ENTRANT, "qualifying_s")
     return start_totals(entries, reorder, path, every)

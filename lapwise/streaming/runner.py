@@ -3,10 +3,12 @@
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapwise.distributed.joins import lookup, only_races, within_span
+from lapwise.distributed.ordered import number_rows
 from lapwise.distributed.workspace import materialize, scratch_scope
 from lapwise.sources.tables import StoredTable
 
@@ -81,17 +83,47 @@ def append_new(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> Store
     return table.append(offered.join(only_races(held.select(*key), offered), key, "left_anti"))
 
 
-def whole_fields(changed: DataFrame, table: StoredTable, row_key: Sequence[str]) -> DataFrame:
-    """The ``changed`` rows and the other stored rows of the races or sessions they belong to.
-
-    One new time can move everyone's place, so those fields are ranked anew, and only those.
+def reranked(
+    changed: DataFrame,
+    table: StoredTable,
+    field: Sequence[str],
+    order: Column,
+    rank: str,
+    follow_leader: bool = False,
+) -> DataFrame:
+    """The ``changed`` rows and the stored rows whose place they can move, with their new ``rank``.
+
+    ``order`` is a struct that no two rows of a field share. A changed row moves only those between
+    its old and its new value, and a newcomer all behind it; the rows ahead are merely counted.
+    Also adds ``ahead_best``, the smallest ``order`` among those. With ``follow_leader``, a change
+    at the very front brings the whole field.
     """
-    if not table.exists():
-        return changed
-    touched = changed.select(*table.key).distinct()
-    stored = lookup(within_span(table.read(), changed, "race_id"), touched, table.key, "left_semi")
-    unchanged = stored.join(changed, list(row_key), "left_anti")
-    return changed.unionByName(unchanged.select(*changed.columns))
+    held = within_span(table.read(), changed, "race_id") if table.exists() else changed.limit(0)
+    held = held.select(*changed.columns)
+    replaced = held.join(changed, table.key, "left_semi")
+    bands = (
+        changed.withColumn("added", F.lit(1))
+        .unionByName(replaced.withColumn("added", F.lit(-1)))
+        .groupBy(*field)
+        .agg(F.min(order).alias("low"), F.max(order).alias("high"), F.sum("added").alias("added"))
+    )
+    ahead = (
+        lookup(held, bands, field, "inner")
+        .where(order < F.col("low"))
+        .groupBy(*field)
+        .agg(F.count("*").alias("n_ahead"), F.min(order).alias("ahead_best"))
+    )
+    bands = materialize(bands.join(ahead, list(field), "left"))
+    to_the_end = (F.col("added") > 0) | (F.col("n_ahead").isNull() & follow_leader)
+    passed = (
+        lookup(held, bands, field, "inner")
+        .where((order >= F.col("low")) & ((order <= F.col("high")) | to_the_end))
+        .select(*changed.columns)
+        .join(changed, table.key, "left_anti")
+    )
+    numbered = number_rows(changed.unionByName(passed), field, [order], rank)
+    place = (F.col(rank) + F.zeroifnull("n_ahead")).cast("int").alias(rank)
+    return lookup(numbered, bands, field).select(*changed.columns, place, "ahead_best")
 
 
 def finished_table(spark: SparkSession, query: StreamingQuery, table_path: str) -> DataFrame:

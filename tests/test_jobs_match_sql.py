@@ -13,6 +13,8 @@ from lapwise.plans import (
     loading_sql,
     pace,
     pace_sql,
+    propagation,
+    propagation_sql,
     ratings,
     ratings_sql,
     reports,
@@ -52,6 +54,9 @@ STATEMENTS = {
     wet.wet_performance_score: wet_sql.WET_PERFORMANCE_SCORE,
     wet.career_wet_index: wet_sql.CAREER_WET_INDEX,
     wet.wet_score_from_forecasts: wet_sql.WET_SCORE_FROM_FORECASTS,
+    wet.score_race_pairs: wet_sql.RACE_PAIR_SCORES,
+    wet.audit_session_pairs: wet_sql.SESSION_PAIR_AUDIT,
+    weather.rain_threshold_backtest: weather_sql.RAIN_THRESHOLD_BACKTEST,
     weather.parse_forecast: weather_sql.FORECAST_SLOTS,
     weather.forecast_at: weather_sql.FORECAST_AT,
     weather.interpolate_race_weather: weather_sql.INTERPOLATED_RACE_WEATHER,
@@ -64,6 +69,7 @@ STATEMENTS = {
     loading.duration_seconds: loading_sql.TYPED_DURATIONS,
     loading.merge_lap_corrections: loading_sql.CORRECTED_LAP_TIMES,
     loading.refresh_season_pace: loading_sql.SEASON_PACE,
+    propagation.propagate_lap_corrections: propagation_sql.FEATURE_CHANGES,
     features.team_score: features_sql.TEAM_SCORE,
     features.mean_position_change: features_sql.MEAN_POSITION_CHANGE,
     features.season_mean_lap: features_sql.SEASON_MEAN_LAP,
@@ -99,5 +105,6 @@ STATEMENTS = {
 def test_job_matches_its_sql(spark, request, job, data):
     data_dir = request.getfixturevalue(f"{data}_dir")
     expected = sql(data_dir, STATEMENTS[job])
-    assert (expected.num_rows == 0) == (data == "empty")
+    has_fixed_rows = job is weather.rain_threshold_backtest
+    assert (expected.num_rows == 0) == (data == "empty" and not has_fixed_rows)
     assert_same(job(spark, data_dir), expected)

@@ -4,10 +4,22 @@ import random
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lapwise.operators import clean_air, lap_times, traffic
-from lapwise.plans import laps, pace, reports, wet
-from tests.support import executed_plan, frame, lap, line, race, rows_of, seat, sql, stored
+from lapwise.plans import features, laps, pace, reports, wet
+from tests.support import (
+    configured,
+    executed_plan,
+    frame,
+    lap,
+    line,
+    race,
+    rows_of,
+    seat,
+    sql,
+    stored,
+)
 
 
 def test_a_lap_without_a_sector_counts_for_one_mean_only(spark):
@@ -105,6 +117,31 @@ def test_publishing_a_season_again_replaces_that_season_only(spark, tables, out_
     )
 
 
+def test_plain_readers_see_only_the_current_rows_of_an_export(spark, tables, out_dir):
+    calendar = [race(1, season=2023), race(2)]
+    first = tables(laps=[lap("A"), lap("A", race_id=2)], calendar=calendar)
+    later = tables(laps=[lap("B", race_id=2)], calendar=calendar)
+    for data_dir in (first, later):
+        pace.write_results(spark, data_dir, out_dir)
+    for file_format in ("parquet", "csv", "json"):
+        export = spark.read.load(f"{out_dir}/leaderboards/{file_format}", file_format, header=True)
+        assert rows_of(export, "season", "driver") == [(2024, "B")]
+
+
+@pytest.mark.parametrize("job", [pace.clean_air_race_pace, features.race_features])
+def test_laps_are_scanned_twice_at_most(spark, tiny_dir, monkeypatch, job):
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plans.append(executed_plan(job(spark, tiny_dir)))
+    assert "".join(plans).count("/laps.parquet") == 2
+
+
 def test_the_podium_rounds_half_milliseconds_away_from_zero(spark, tables):
     times = {"A": (87_614, 87_615), "B": (-1, 0), "C": (1_234_500, 1_234_500)}
     data_dir = tables(

@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 from lapwise.models import boosting
 from lapwise.models.presets import PRESETS
 from lapwise.operators.standings import POSITION, PREDICTION
-from lapwise.plans import analysis, loading_sql, predictions, predictions_sql, rebuild, saved_model
+from lapwise.plans import (
+    analysis,
+    answers,
+    answers_sql,
+    loading_sql,
+    predictions,
+    predictions_sql,
+    rebuild,
+    saved_model,
+)
+from lapwise.sources.inputs import RepeatedKeyError
 from lapwise.sources.schemas import SCHEMAS, SchemaError
 from lapwise.streaming import live_qualifying, live_qualifying_sql
 from tests import awkward, league
@@ -25,6 +35,7 @@ from tests.support import (
     deliver,
     interrupted_before,
     line,
+    request,
     rows_of,
     sql,
     stored,
@@ -41,11 +52,30 @@ EXAMPLES = {
     "belgium": predictions_sql.BELGIUM_EXAMPLES,
 }
 
+# The holdout percentage, then trees, learning rate, depth, sampled share and seed.
+RECIPES = {
+    "bahrain": (20, 200, 0.1, 3, 1.0, 38),
+    "japan": (20, 200, 0.1, 3, 1.0, 38),
+    "saudi_arabia": (20, 200, 0.1, 3, 1.0, 38),
+    "miami": (20, 200, 0.1, 3, 1.0, 38),
+    "italy": (20, 200, 0.1, 3, 1.0, 38),
+    "monaco": (30, 100, 0.7, 3, 1.0, 37),
+    "spain": (30, 100, 0.1, 6, 0.8, 37),
+    "belgium": (30, 100, 0.1, 6, 0.8, 37),
+}
+
 
 @pytest.fixture
 def few_trees(monkeypatch):
-    learner = boosting.GBTRegressor
-    monkeypatch.setattr(boosting, "GBTRegressor", lambda **given: learner(**given).setMaxIter(3))
+    """Stops every fit after three trees, and lists the settings that MLlib was given."""
+    learner, asked = boosting.GBTRegressor, []
+
+    def shortened(**given):
+        asked.append(given)
+        return learner(**given).setMaxIter(3)
+
+    monkeypatch.setattr(boosting, "GBTRegressor", shortened)
+    return asked
 
 
 def _assert_placed_by_prediction(standings, field=("race_id",)):
@@ -64,11 +94,17 @@ def test_preset_job(spark, awkward_dir, out_dir, few_trees, preset):
     assert expected.num_rows
     assert_same(result.select(*expected.column_names), expected)
 
+    test_pct, trees, rate, depth, share, seed = RECIPES[preset]
+    (asked,) = few_trees
+    assert (asked["maxIter"], 2 * asked["stepSize"], asked["maxDepth"]) == (trees, rate, depth)
+    assert asked["subsamplingRate"] == float(asked["featureSubsetStrategy"]) == share
+    assert asked["seed"] == seed
+
     standings, recipe = result.toPandas(), PRESETS[preset]
     assert np.isfinite(standings[PREDICTION]).all()
     _assert_placed_by_prediction(standings)
     for _, field in standings.groupby("race_id"):
-        assert field.is_test.sum() == math.ceil(len(field) * recipe.test_pct / 100)
+        assert field.is_test.sum() == math.ceil(len(field) * test_pct / 100)
         np.testing.assert_allclose(field.holdout_mae_s, _error(field[field.is_test]))
 
     folder = f"{out_dir}/{preset}"
@@ -83,6 +119,74 @@ def test_preset_job(spark, awkward_dir, out_dir, few_trees, preset):
         for _, place, driver, seconds, text in podiums:
             wording = rf"{place}(?:st|nd|rd) Place: {re.escape(driver)} - (-?\d+\.\d\d\d) s"
             assert float(re.fullmatch(wording, text)[1]) == pytest.approx(seconds, abs=0.00051)
+    if preset == "italy":
+        announced = result.select("race_id", POSITION, "driver", PREDICTION, "podium_text")
+        assert rows_of(announced.dropna()) == podiums
+
+
+def test_a_run_for_one_race_keeps_the_importances_of_the_archive(
+    spark, league_dir, out_dir, few_trees
+):
+    predictions.predict_bahrain(spark, league_dir, out_dir)
+    pooled = rows_of(stored(spark, f"{out_dir}/bahrain/feature_importances"))
+    predictions.predict_bahrain(spark, league_dir, out_dir, race_id="0/2023/2")
+    importances = rows_of(stored(spark, f"{out_dir}/bahrain/feature_importances"))
+    assert importances[:6] == pooled
+    assert [row[0] for row in importances] == ["all races"] * 6 + ["race 4"] * 6
+    models = dict(rows_of(stored(spark, f"{out_dir}/bahrain/race_models")))
+    assert (models.pop(4), set(models.values())) == ("race 4", {"all races"})
+
+
+def test_requests_get_their_pace_leader_and_their_races_podium(
+    spark, sample_dir, out_dir, few_trees
+):
+    result = answers.answer_race_requests(spark, sample_dir, out_dir)
+    expected = sql(sample_dir, answers_sql.PACE_LEADER_ANSWERS)
+    assert_same(result.select(*expected.column_names), expected)
+    standings = predictions.predict_monaco(spark, sample_dir)
+    requested = standings.join(result, "race_id", "left_semi")
+    assert_same(stored(spark, f"{out_dir}/requests/standings"), requested)
+    placed = {(row.race_id, row[POSITION]): row.asDict() for row in standings.collect()}
+    for row in result.collect():
+        podium = [placed.get((row.race_id, place), {}) for place in (1, 2, 3)]
+        assert [row.p1_driver, row.p2_driver, row.p3_driver] == [p.get("driver") for p in podium]
+        assert row.winner_lap_s == pytest.approx(podium[0].get(PREDICTION))
+
+
+def test_one_named_race_is_answered_like_a_request_for_it(spark, tables, few_trees):
+    data_dir = tables(**league.tables(n_series=2), event_requests=[request(0, "2")])
+    answer = answers.answer_race_request(spark, data_dir, "1/2024/ 02")
+    expected = sql(data_dir, answers_sql.PACE_LEADER_ANSWERS)
+    assert_same(answer.dropna().select(*expected.column_names), expected)
+
+
+def test_career_factors_stand_in_for_a_sheet(spark, awkward_dir, few_trees):
+    result = predictions.predict_with_supplied_factors(spark, awkward_dir)
+    expected = sql(awkward_dir, predictions_sql.CAREER_FACTOR_EXAMPLES)
+    assert_same(result.drop("is_test", PREDICTION, POSITION), expected)
+    _assert_placed_by_prediction(result.toPandas())
+
+
+def test_a_sheets_values_pass_through_and_its_gaps_are_computed(
+    spark, league_dir, tmp_path, few_trees
+):
+    def predicted(*lines, preset="monaco"):
+        sheet = tmp_path / f"{len(lines)}.csv"
+        sheet.write_text("\n".join(["race_id,driver,wet_factor,pace_s,position_change", *lines]))
+        job = predictions.predict_with_supplied_factors
+        return job(spark, league_dir, sheet=str(sheet), preset=preset)
+
+    plain = predictions.predict_monaco(spark, league_dir)
+    unaided = predicted("1,nobody,1,1,1").drop("n_supplied", "wet_factor")
+    assert_same(unaided, plain.select(*unaided.columns))
+
+    with_length = "SELECT race_id, driver, track_km FROM qualifying NATURAL JOIN calendar"
+    race_id, driver, km = rows_of(sql(league_dir, f"{with_length} WHERE track_km > 0"))[0]
+    aided = predicted(f"{race_id},{driver},0,-3,NaN", "1,nobody,,,", preset="miami")
+    supplied = rows_of(aided.where("n_supplied > 0"), "n_supplied", "wet_factor", "pace_s_per_km")
+    assert supplied == [(2, 0.0, -3 / km)]
+    with pytest.raises(RepeatedKeyError):
+        predicted("1,A,1,,", "1,A,,2,", "1,B,,,")
 
 
 def test_the_weekend_run_keeps_the_races_of_other_runs(spark, league_dir, out_dir, few_trees):
@@ -186,20 +290,46 @@ def test_the_backtest_learns_from_earlier_seasons_only(spark, league_dir, out_di
     assert_same(stored(spark, f"{out_dir}/backtest_error").drop("n_cases"), errors)
 
 
-def test_the_standings_backtest_judges_the_published_standings(spark, league_dir, few_trees):
+def test_the_standings_backtest_scores_a_season_with_a_model_of_earlier_ones(
+    spark, league_dir, few_trees
+):
     raced = """
         SELECT race_id, driver, avg(lap_time_ms) / 1000 AS actual_s, min(finish_position) AS place
         FROM laps LEFT JOIN race_results USING (race_id, driver)
         WHERE session_type = 'R' AND lap_time_ms IS NOT NULL GROUP BY ALL
     """
-    standings = predictions.predict_monaco(spark, league_dir).toPandas()
-    cases = standings.merge(sql(league_dir, raced).to_pandas()).sort_values(POSITION)
-    found = rows_of(analysis.standings_backtest(spark, league_dir).drop("bias_s"))
+    standings = saved_model.score_with_saved_model(spark, league_dir)
+    cases = standings.toPandas().merge(sql(league_dir, raced).to_pandas()).sort_values(POSITION)
+    judged = analysis.standings_backtest(spark, league_dir, "spain")
+    found = rows_of(judged.join(standings, "race_id", "left_semi").drop("bias_s"))
     for row, (race_id, field) in zip(found, cases.groupby("race_id"), strict=True):
         hits, error = field.place.head(3).isin([1, 2, 3]).sum(), _error(field, "actual_s")
         assert row == (race_id, len(field), pytest.approx(error), hits, field.place.iloc[0] == 1)
 
 
+def test_a_later_season_never_moves_the_backtest_of_an_earlier_race(spark, tables, few_trees):
+    rows = league.tables(n_series=4)
+    later = {race["race_id"] for race in rows["calendar"] if race["season"] == 2025}
+    for picked in rows["session_pairs"]:
+        picked["wet_race_id"] = picked["dry_race_id"] + 6
+    before = rows_of(analysis.standings_backtest(spark, tables(**rows)))
+    for table, column in [("laps", "lap_time_ms"), ("qualifying", "qualifying_s")]:
+        kept = [row for n, row in enumerate(rows[table]) if row["race_id"] not in later or n % 3]
+        rows[table] = [row | {column: 70} if row["race_id"] in later else row for row in kept]
+    after = rows_of(analysis.standings_backtest(spark, tables(**rows)))
+    assert {row[0] for row in before} > later
+    for old, new in zip(before, after, strict=True):
+        assert (new == pytest.approx(old)) == (old[0] not in later)
+
+
+def test_too_few_rows_give_wide_intervals(spark, tables, few_trees):
+    rows = league.tables(n_series=1)
+    rows["qualifying"] = [typed for typed in rows["qualifying"] if typed["race_id"] == 3][:4]
+    intervals = analysis.prediction_intervals(spark, tables(**rows)).toPandas()
+    assert len(intervals) >= 3
+    assert (intervals.upper_s - intervals.lower_s > intervals.label_s).all()
+
+
 def test_intervals_cover_nine_in_ten_held_out_labels(spark, tables, few_trees):
     rows = analysis.prediction_intervals(spark, tables(**league.tables(n_series=150))).toPandas()
     held_out, training = rows[rows.is_test], rows[~rows.is_test].label_s

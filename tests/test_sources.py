@@ -10,11 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lapwise.sources import tables as stored_tables
+from lapwise.sources.exports import export_seasons, read_export
 from lapwise.sources.inputs import RaceData
 from lapwise.sources.schemas import SCHEMAS, SchemaError
 from lapwise.sources.tables import StoredTable
 from lapwise.sources.versions import Versions
-from tests.support import rows_of, stored
+from tests.support import correction, rows_of, stored
 
 
 def _rows(spark, *pairs):
@@ -96,6 +97,32 @@ def test_any_text_survives_every_format(spark, out_dir, file_format):
     rows = _rows(spark, *enumerate(texts)).withColumns(
         {"ratio": 1 / (F.col("race_id") + 7), "season": F.lit(2024)}
     )
-    StoredTable(spark, out_dir, ["season"], ["season"], file_format).upsert(rows)
-    assert rows_of(stored(spark, out_dir)) == rows_of(rows)
-    assert list(Path(out_dir).glob(f"data/*/season=2024/*.{file_format}"))
+    export_seasons(rows, out_dir, file_format, emptied=[])
+    assert rows_of(read_export(spark, out_dir, file_format, rows.schema)) == rows_of(rows)
+    assert list(Path(out_dir).glob(f"season=2024/*.{file_format}"))
+
+
+def test_a_writer_reclaims_only_its_own_superseded_folders(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(stored_tables, "KEPT_VERSIONS", 1)
+    StoredTable(spark, out_dir).replace(_rows(spark, (0, "earlier run")))
+    table = StoredTable(spark, out_dir)
+    for step in range(1, 5):
+        table.replace(_rows(spark, (step, "this run")))
+    assert rows_of(spark.read.parquet(f"{out_dir}/data/*"), "race_id") == [(0,), (3,), (4,)]
+
+
+def test_an_upsert_by_another_key_is_refused(spark, out_dir):
+    StoredTable(spark, out_dir, ["race_id"]).replace(_rows(spark, (1, "a")))
+    with pytest.raises(SchemaError, match="key"):
+        StoredTable(spark, out_dir, ["note"]).upsert(_rows(spark, (1, "b")))
+
+
+def test_rewriting_a_file_in_place_changes_the_state_of_the_inputs(spark, tables):
+    data = RaceData(spark, tables(lap_corrections=[correction(1, "1:27.615")]))
+    amended = RaceData(spark, tables(lap_corrections=[correction(1, "1:29.615")]))
+    (old,), (new,) = (Path(one.path("lap_corrections")).iterdir() for one in (data, amended))
+    before = data.state(list(SCHEMAS))
+    assert data.state(list(SCHEMAS)) == before
+    assert old.stat().st_size == new.stat().st_size
+    old.write_bytes(new.read_bytes())
+    assert data.state(list(SCHEMAS)) != before

@@ -24,6 +24,8 @@ from tests.support import (
     input_rows,
     interrupted_before,
     lap,
+    last_written,
+    line,
     payload,
     race,
     rows_of,
@@ -123,3 +125,41 @@ def test_a_late_forecast_takes_over_an_alert(spark, tables, out_dir):
     deliver(data_dir, "forecast_payloads", [payload(2, [slot(NOON, 0.9)], NOON - hours(48))])
     alerts = live_weather.stream_rain_alerts(spark, data_dir, out_dir)
     assert rows_of(alerts, "payload_id", "alert") == [(2, "wet")]
+
+
+def _mass_race():
+    """Five hundred drivers, each a little slower than the last and starting a little later."""
+    return [
+        lap(f"D{n:03d}", 2, 90_000 + 10 * n, lap_start_ms=n, track_position=n + 1)
+        for n in range(500)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rewritten"),
+    [
+        (live_laps.stream_lap_leaderboard, "live_leaderboard", ["D198", "D199", "D200"]),
+        (live_laps.stream_clean_air_pace, "live_clean_air_pace", ["D200"]),
+        (live_laps.stream_position_changes, "live_position_changes", ["D200"]),
+    ],
+)
+def test_a_late_lap_in_a_mass_race_writes_only_what_it_affects(
+    spark, tables, out_dir, job, table, rewritten
+):
+    data_dir = tables(calendar=[race()], laps=_mass_race())
+    job(spark, data_dir, out_dir)
+    # This lap takes its driver past two others, and blocks the only lap of D007.
+    deliver(data_dir, "laps", [lap("D200", 3, 91_950, lap_start_ms=7, track_position=7)])
+    assert_same(job(spark, data_dir, out_dir), sql(data_dir, FEEDS[job][1]))
+    written = last_written(spark, f"{out_dir}/{table}")
+    assert [driver for (driver,) in rows_of(written, "driver")] == rewritten
+
+
+def test_a_typed_time_rewrites_the_whole_order_only_if_it_takes_pole(spark, tables, out_dir):
+    job = live_qualifying.stream_qualifying_order
+    data_dir = tables(qualifying=[line(n, f"D{n:02d}", 80.0 + n) for n in range(50)])
+    job(spark, data_dir, out_dir)
+    for typed, n_rewritten in [(line(50, "D20", 98.5), 2), (line(51, "D01", 79.0), 50)]:
+        deliver(data_dir, "qualifying", [typed])
+        assert_same(job(spark, data_dir, out_dir), sql(data_dir, FEEDS[job][1]))
+        assert last_written(spark, f"{out_dir}/live_qualifying_order").count() == n_rewritten

@@ -1,12 +1,13 @@
 """Reading forecasts. The broken answers here are made up for the tests."""
 
+import json
 from datetime import datetime
 
 import pytest
 
 from lapwise.functions import weather as rules
 from lapwise.plans import weather
-from tests.support import NOON, hours, payload, race, rows_of, slot, stored
+from tests.support import NOON, hours, lap, payload, race, rows_of, slot, stored
 
 
 def test_answers_without_slots_are_quarantined_with_a_reason(spark, tables, out_dir):
@@ -67,3 +68,24 @@ def test_wet_rules_apply_from_75_percent(spark, rain, wet_factor, expected):
     row = spark.sql(f"SELECT 80D AS qualifying_s, {rain}D AS rain, {wet_factor} + 0D AS wet_factor")
     adjusted = [rules.wet_adjust_additive(), rules.wet_adjust_multiplier(), rules.wet_adjust_flat()]
     assert tuple(row.select(*adjusted).first()) == expected
+
+
+def test_a_text_that_spells_a_slot_is_not_a_slot(spark, tables):
+    answer = payload(1, [json.dumps(slot(NOON, 0.9)), slot(NOON, 0.5), None])
+    slots = weather.parse_forecast(spark, tables(forecast_payloads=[answer]))
+    found = rows_of(slots, "slot_index", "slot_ts", "pop")
+    assert found == [(0, None, None), (1, NOON, 0.5), (2, None, None)]
+
+
+def test_a_threshold_is_reached_exactly_and_half_on_rain_tyres_is_dry(spark, tables):
+    tyres = {1: ["WET"], 2: ["WET", None], 3: ["INTERMEDIATE"]}
+    data_dir = tables(
+        calendar=[race(n, race_ts=NOON + hours(3 * n)) for n in (1, 2, 3, 4)],
+        laps=[lap("A", n, compound=c, race_id=r) for r in tyres for n, c in enumerate(tyres[r])],
+        forecast_payloads=[payload(1, [slot(NOON + hours(3), 0.55), slot(NOON + hours(6), 0.6)])],
+    )
+    assert rows_of(weather.rain_threshold_backtest(spark, data_dir))[10:13] == [
+        (55, 1, 1, 1, 0, 1, 0.5, 1.0),
+        (60, 0, 2, 1, 0, 1, 0.0, 1.0),
+        (65, 0, 2, 0, 1, 1, 0.0, 0.0),
+    ]
