@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapwise.distributed.joins import within_span
+from lapwise.distributed.joins import with_group_values, within_span
 from lapwise.distributed.workspace import materialize, output_dir
 from lapwise.keys import ENTRANT, RACE
 from lapwise.models.boosting import LapTimeModel
