@@ -34,9 +34,9 @@ def runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple,
             yield tuple(values[start].tolist()), batch[start:stop]
 
 
-def readable_text() -> Column:
-    """The ``text`` column with null as the empty text and broken UTF-8 replaced."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+def readable_text(name: str = "text") -> Column:
+    """The column with null as the empty text and broken UTF-8 replaced."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def whole_row(rows: DataFrame, without: Iterable[str] = ()) -> Column:
@@ -45,24 +45,35 @@ def whole_row(rows: DataFrame, without: Iterable[str] = ()) -> Column:
     return F.struct(*[F.col(f"`{name.replace('`', '``')}`") for name in kept]).alias("row")
 
 
-def with_text_columns(
-    docs: DataFrame, compute: Callable[[pa.Array], Iterable], schema: str
-) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` returns as arrays for a chunk of texts.
+def from_text(name: str, compute: Callable[[pa.Array], Iterable], schema: str) -> Column:
+    """A struct of the fields of ``schema``, which ``compute`` gives as arrays for a chunk of texts.
 
-    Only the text travels to Python, and nothing is shuffled.
+    Only the named text column travels to Python, and nothing is shuffled. Such columns share one
+    Python worker if they are selected together.
     """
-    _limit_batches(docs.sparkSession)
-    added = StructType.fromDDL(schema)
-    names = added.names
+    _limit_batches(SparkSession.active())
+    names = StructType.fromDDL(schema).names
 
     def for_batch(texts: pa.Array) -> pa.Array:
         parts = [pa.StructArray.from_arrays(list(compute(part)), names) for part in chunks(texts)]
         return pa.concat_arrays(parts)
 
-    # The mark keeps Spark from calling the function a second time for a filter on its result.
-    computed = F.arrow_udf(for_batch, added).asNondeterministic()(readable_text())
-    return docs.select(whole_row(docs, names), computed.alias("added")).select("row.*", "added.*")
+    # The mark keeps Spark from calling the function again for every use of its result.
+    return F.arrow_udf(for_batch, schema).asNondeterministic()(readable_text(name))
+
+
+def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any that have their names."""
+    added = struct.alias("added")
+    names = docs.select(added).schema["added"].dataType.names
+    return docs.select(whole_row(docs, names), added).select("row.*", "added.*")
+
+
+def with_text_columns(
+    docs: DataFrame, compute: Callable[[pa.Array], Iterable], schema: str
+) -> DataFrame:
+    """Add what :func:`from_text` computes from the ``text`` as columns."""
+    return with_fields(docs, from_text("text", compute, schema))
 
 
 def map_labelled_texts(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.llm.batches import chunks, with_text_columns
+from lapwise.llm.batches import chunks, from_text, with_fields
 from lapwise.llm.text import code_points, combine, digests
 
 KMER_LENGTH = 24
@@ -29,7 +29,12 @@ _CACHE_SIZED_BYTES = 128 * 1024
 
 
 def with_fingerprint(docs: DataFrame, k: int = KMER_LENGTH, s: int = INNER_LENGTH) -> DataFrame:
-    """Add the ``fingerprint`` of each text, a null text being the empty one.
+    """Add the :func:`fingerprint` of each ``text`` as a column of that name."""
+    return with_fields(docs, F.struct(fingerprint("text", k, s).alias("fingerprint")))
+
+
+def fingerprint(text: str, k: int = KMER_LENGTH, s: int = INNER_LENGTH) -> Column:
+    """The fingerprint of the named column, a null text being the empty one.
 
     A text too short to have a syncmer gets one anchor, the hash of all of it.
     """
@@ -40,7 +45,7 @@ def with_fingerprint(docs: DataFrame, k: int = KMER_LENGTH, s: int = INNER_LENGT
         found = [one for part in chunks(texts, _CACHE_SIZED_BYTES) for one in _anchors(part, k, s)]
         return [pa.array(found, pa.binary())]
 
-    return with_text_columns(docs, fingerprints, "fingerprint binary")
+    return from_text(text, fingerprints, "anchors binary")["anchors"]
 
 
 def match_fingerprints(left: Column | str, right: Column | str) -> Column:

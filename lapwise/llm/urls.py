@@ -89,9 +89,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .select(visit, "fetched_at", host.alias("host"), path.alias("path"))
         .select("visit", "fetched_at", F.explode(_covering_patterns(**deepest)).alias("pattern"))
     )
-    listed = lookup(covering, intervals.select(*_LISTING).distinct(), ["pattern"], "inner")
+    listings = intervals.select(*_LISTING).distinct()
+    listed = materialize(lookup(covering, listings, ["pattern"], "inner"))
     dated = latest_before(
-        materialize(listed), intervals, _LISTING, "fetched_at", ["valid_from"], "last", inclusive=True
+        listed, intervals, _LISTING, "fetched_at", ["valid_from"], "last", inclusive=True
     )
     precedence = [-F.col("n_labels"), -F.col("n_segments"), F.col("action") != "block"]
     rulings = (
