@@ -29,12 +29,15 @@ def labelled_sample(
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .withColumn("stratum", F.col("label") if balanced else F.lit(0))
     )
-    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63 * F.col("stratum_size")
+    if balanced:
+        known = with_group_values(known, ["label"], n_rivals=F.count("*"))
+    else:
+        known = known.withColumn("n_rivals", F.lit(known.count()))
+    # About the document's rank, by hash, among those that it competes with.
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63 * F.col("n_rivals")
     drawn = (
-        with_group_values(known, ["stratum"], stratum_size=F.count("*"))
-        .where(place <= max_examples)
+        known.where(place <= max_examples)
         .orderBy(place, "doc_id")
         .limit(max_examples)
         .select("doc_id", "label")
