@@ -4,6 +4,9 @@ A sketch of fixed size fills up on a large corpus, and one that grows cannot be
 counters are cut into shards. Each block of the input sends every shard the part of its own
 sketch that lies there; the shard adds the parts up and tells each block which of its counters
 reached two. Counters only overestimate, so no repeated item is missed.
+
+All counters of an item lie in one shard. A part takes about two bytes per counter while blocks have
+many more items than there are shards, and is never more than one row per item.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.llm.text import scramble
+
 DEPTH = 2
 MAX_SHARD_COUNTERS = 2**26
 PARTS = "block long, shard long, counters binary"
@@ -24,13 +29,17 @@ PARTS = "block long, shard long, counters binary"
 class ShardedCountMin:
     """The shape of a sketch. An item is a row of ``DEPTH`` independent 64-bit hashes."""
 
-    width: int
-    shard_counters: int
+    n_shards: int
+    shard_width: int
 
     @classmethod
     def of_width(cls, width: int, min_shards: int) -> "ShardedCountMin":
-        width = max(width, 1)
-        return cls(width, min(MAX_SHARD_COUNTERS, DEPTH * width // min_shards + 1))
+        n_shards = max(min_shards, -(-DEPTH * width // MAX_SHARD_COUNTERS))
+        return cls(n_shards, max(1, width // n_shards))
+
+    @property
+    def shard_counters(self) -> int:
+        return DEPTH * self.shard_width
 
     def block_parts(self, block: int, items: np.ndarray) -> pa.Table:
         """A block's own sketch, as one row of ``PARTS`` for each shard that it touches."""
@@ -46,7 +55,7 @@ class ShardedCountMin:
         return pa.table(columns, ["block", "shard", "counters"])
 
     def merge(self, parts: DataFrame) -> DataFrame:
-        """Answer each part with ``(block, shard, repeated)``, a bit for each of its counters.
+        """Answer each part that has a repeat with ``(block, shard, repeated)``, a bit per counter.
 
         A shard's parts stream past twice, first to be added and then to be answered, so a task
         holds one shard's counters however many blocks there are.
@@ -61,18 +70,19 @@ class ShardedCountMin:
     def may_repeat(self, items: np.ndarray, answers: pa.Table) -> np.ndarray:
         """For the very items that a block sketched, whether their estimate is two or more."""
         cells, which = np.unique(self._cells(items), return_inverse=True)
-        sizes = np.diff(self._shards(cells)[1])
-        replies = answers.sort_by("shard")["repeated"].to_pylist()
-        bits = [
-            np.unpackbits(np.frombuffer(reply, np.uint8), count=size)
-            for reply, size in zip(replies, sizes, strict=True)
-        ]
-        repeated = np.concatenate([np.empty(0, np.uint8), *bits])
+        shards, bounds = self._shards(cells)
+        answered = np.searchsorted(shards, answers["shard"].to_numpy())
+        repeated = np.zeros(len(cells), bool)
+        for part, reply in zip(answered, answers["repeated"].to_pylist()):
+            start, stop = bounds[part : part + 2]
+            repeated[start:stop] = np.unpackbits(np.frombuffer(reply, np.uint8))[: stop - start]
         return repeated[which.reshape(DEPTH, -1)].all(axis=0)
 
     def _cells(self, items: np.ndarray) -> np.ndarray:
-        columns = (items.T % np.uint64(self.width)).astype(np.int64)
-        return (columns + self.width * np.arange(DEPTH)[:, None]).ravel()
+        """Each item's counter in every row, numbered through all shards."""
+        shards = (scramble(items[:, 0]) % self.n_shards).view(np.int64)
+        rows = shards * DEPTH + np.arange(DEPTH)[:, None]
+        return (rows * self.shard_width + (items.T % self.shard_width).view(np.int64)).ravel()
 
     def _shards(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shards of sorted cells, and the bounds of each shard's stretch."""
@@ -89,11 +99,11 @@ class ShardedCountMin:
                 if part["shard"] != shard:
                     shard, totals = part["shard"], np.zeros(self.shard_counters, np.uint8)
                 places, counts = _decode(unpacker.decompress(part["counters"]))
-                if part["answering"]:
-                    repeated = np.packbits(totals[places] > 1).tobytes()
-                    answers.append({"block": part["block"], "shard": shard, "repeated": repeated})
-                else:
+                if not part["answering"]:
                     totals[places] = np.minimum(totals[places] + counts, 2)
+                elif (repeated := totals[places] > 1).any():
+                    bits = np.packbits(repeated).tobytes()
+                    answers.append({"block": part["block"], "shard": shard, "repeated": bits})
             if answers:
                 yield pa.RecordBatch.from_pylist(answers)
 

@@ -45,7 +45,10 @@ class _Windows:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, counters_per_byte: float = 1.0
+    docs: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    counters_per_byte: float = 1.0,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Cut every word that lies in a window which a document with a smaller id also has.
 
@@ -55,12 +58,13 @@ def remove_repeated_passages(
     stay null, and repeats within one document stay. Rows with one id are not earlier than each
     other, and a row without an id neither loses words nor makes others lose any.
 
-    ``counters_per_byte`` sizes each row of the sketch by the corpus. A narrower sketch sends more
-    windows to the exact grouping and gives the same result.
+    The last two arguments never change the result. ``counters_per_byte`` sizes each row of the
+    sketch by the corpus, and a narrower sketch sends more windows to the exact grouping. Larger
+    blocks pack the sketch of many terabytes better, but take some fifty times their size in memory.
     """
     n_rows, n_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     n_tasks = shuffle_partitions(docs.sparkSession)
-    n_blocks = max(n_tasks, (n_bytes + _ROW_BYTES * n_rows) // BLOCK_BYTES)
+    n_blocks = max(n_tasks, (n_bytes + _ROW_BYTES * n_rows) // block_bytes)
     sketch = ShardedCountMin.of_width(int(n_bytes * counters_per_byte), n_tasks)
     added = StructType.fromDDL(_ADDED)
     blocks = docs.select(
