@@ -1,10 +1,12 @@
 """Turning documents into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 from array import array
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -16,10 +18,12 @@ from lapwise.llm.batches import whole_row, with_text_columns
 from lapwise.llm.text import as_lists, split_words
 
 ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_WORDS = 750_000
 MAX_REMEMBERED_LENGTH = 32
 _TEXTS_PER_CALL = 1000
-_PROBE = " It's  3.14,\tCafé!\r\n\x0b\x0c(New York) of the 's x\n"
+# The letters of ASCII and Latin-1, whose lower case and normal form never depend on neighbours.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = f" It's  3.14,\tCafé!\r\n\x0b\x0c(New York) of the 's {_LETTERS}{string.punctuation}\n"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int) -> DataFrame:
@@ -28,7 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     The ``text`` is replaced by one row per piece with its number ``piece`` (from 0), the ids
     before it (``start``), its ``length`` and its ``ids`` as little-endian unsigned 32-bit
     numbers. Only a last piece is shorter. A null or blank text gives the end id alone, and the
-    spelling of a special token inside a text is ordinary text. Only the driver reads the file.
+    spelling of a special token inside a text is ordinary text. Executors do not need the file.
     """
     context = docs.sparkSession.sparkContext
     encoder = _Encoder(context.broadcast(Path(tokenizer_path).read_bytes()), context.broadcast({}))
@@ -53,9 +57,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
 class _Encoder:
     """Encodes texts within a task.
 
-    A tokenizer that drops white space encodes each word on its own, so distinct words are encoded
-    once and remembered. The memory is a broadcast dictionary because a Python worker keeps its
-    copy of that from one task to the next; it saves time and never changes a result.
+    A tokenizer that drops white space and case, and parts letters from punctuation, encodes a word
+    the same wherever it stands. Distinct words are then encoded once and remembered. The memory is
+    a broadcast dictionary because a Python worker keeps its copy of that from one task to the
+    next. Any other tokenizer, as told by a probe text, is given whole texts.
     """
 
     def __init__(self, definition: Broadcast, remembered: Broadcast):
@@ -63,7 +68,7 @@ class _Encoder:
         self._remembered = remembered
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        return self._by_word(texts) if self._drops_white_space else self._whole(texts.to_pylist())
+        return self._by_word(texts) if self._goes_by_word else self._whole(texts.to_pylist())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -76,8 +81,21 @@ class _Encoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        return self._whole([_PROBE]) == [b"".join(self._whole(_PROBE.split()))]
+    def _goes_by_word(self) -> bool:
+        if self._tokenizer.normalizer is None or self._tokenizer.pre_tokenizer is None:
+            return False
+        return self._by_word(pa.array([_PROBE])) == self._whole([_PROBE])
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How each letter reaches the tokenizer's model."""
+
+        def spelled(letter: str) -> str:
+            normal = self._tokenizer.normalizer.normalize_str(letter)
+            pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+            return "".join(piece for piece, _ in pieces)
+
+        return {ord(letter): spelled(letter) for letter in _LETTERS}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [
@@ -88,14 +106,34 @@ class _Encoder:
             )
         ]
 
+    def _bare(self, words: list[str]) -> list[bytes]:
+        """Words of letters alone go straight to the model, which is three times as fast."""
+        tokenize = self._tokenizer.model.tokenize
+        found = (tokenize(word.translate(self._spelling)) for word in words)
+        return [array("I", [token.id for token in tokens]).tobytes() for tokens in found]
+
     def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts)
-        spelled, remembered = words.vocabulary.to_numpy(False), self._remembered.value
-        ids = list(map(remembered.get, spelled))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for place, word, encoded in zip(new, spelled[new], self._whole(list(spelled[new]))):
-            ids[place] = encoded
-            if len(remembered) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_LENGTH:
-                remembered[word] = encoded
-        by_text = as_lists(pa.array(ids, pa.binary()).take(words.codes), words.counts())
-        return pc.binary_join(by_text, b"").to_pylist()
+        trimmed = pc.ascii_rtrim(words.vocabulary, string.punctuation)
+        is_plain = _is_all_letters(trimmed)
+        stems = pc.if_else(is_plain, pc.utf8_lower(trimmed), words.vocabulary)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words.vocabulary, _LETTERS), "")
+        ids = pc.binary_join_element_wise(self._recall(stems), self._recall(marks), b"")
+        return pc.binary_join(as_lists(ids.take(words.codes), words.counts()), b"").to_pylist()
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, from memory where possible."""
+        distinct, remembered = words.dictionary_encode(), self._remembered.value
+        spelled = distinct.dictionary.to_numpy(False)
+        ids = np.fromiter(map(remembered.get, spelled), object, len(spelled))
+        is_new, is_bare = np.equal(ids, None), _is_all_letters(distinct.dictionary).to_numpy(False)
+        for chosen, encode in ((is_new & is_bare, self._bare), (is_new & ~is_bare, self._whole)):
+            ids[chosen] = np.fromiter(encode(spelled[chosen].tolist()), object)
+        if len(remembered) < MAX_REMEMBERED_WORDS:
+            learned = zip(spelled[is_new], ids[is_new])
+            remembered.update(pair for pair in learned if len(pair[0]) <= MAX_REMEMBERED_LENGTH)
+        return pa.array(ids, pa.binary()).take(distinct.indices)
+
+
+def _is_all_letters(words: pa.Array) -> pa.Array:
+    return pc.and_(pc.not_equal(words, ""), pc.equal(pc.utf8_ltrim(words, _LETTERS), ""))

@@ -1,6 +1,7 @@
 """Packed sequences hold every token once, as tightly as packing piece by piece would."""
 
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -104,6 +105,15 @@ def test_documents_can_be_read_back_from_their_sequences(spark, name):
     assert_carried(pieces, "rank", "draw", "row")
 
 
+def test_remembering_words_never_changes_their_ids(spark):
+    rng = random.Random(0)
+    symbols = [*"JIsteÀßÿ×µİΣ'.,!_1 \n\x1c\x85\xa0\u030c\u0307", "'s", "the", "<|endoftext|>"]
+    texts = ["".join(rng.choices(symbols, k=rng.randrange(12))) for _ in range(20_000)]
+    pieces = jobs.sequence_pieces(table(spark, list(enumerate(texts))))
+    expected = [ids.tobytes() for ids in _ids("word_bpe_49k.json", texts)]
+    assert rows_of(pieces, "doc_id", "ids") == list(enumerate(expected))
+
+
 def test_a_common_length_and_odd_pieces_get_the_same_slots_on_any_cluster(spark):
     rows = [(n, 0, 7 if n % 3 else 1 + n % 20) for n in range(900)] + [(None, None, 5), (1, 0, 7)]
     pieces = table(spark, [*rows, (901, 0, None), (902, 0, 0), (903, 0, 21)], PIECES)
