@@ -5,7 +5,7 @@ keeps the natural mix and 0 makes all sources equal. The weights are then realis
 documents: every pass over a source takes its blocks in a new pseudo-random order, until the
 source's part of the token budget is used up.
 
-Only one total per source reaches the driver. Running sums are taken over blocks, and documents are
+Only one total per source is collected. Running sums are taken over blocks, and documents are
 ordered only within their block, so the size of a source does not matter.
 """
 

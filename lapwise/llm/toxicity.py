@@ -40,7 +40,7 @@ from lapwise.llm.training import labelled_sample
 MAX_EXAMPLES = 50_000
 ORDER = 3
 STEM_LENGTHS = range(3, 9)
-# Bounds on the model, and so on what reaches the driver. The best supported entries are kept.
+# Bounds on the model, and so on what is collected. The best supported entries are kept.
 MAX_CANDIDATES = 200_000
 MAX_VOCABULARY = 20_000
 MAX_NGRAMS = 500_000
