@@ -27,7 +27,7 @@ MAX_BINS = 16
 TREES_PER_JOB = 4
 
 _CELL = [*RACE, "cell"]
-_STATE = [*_CELL, "n", "total", "stride"]
+_STATE = [*_CELL, "n", "mean", "stride"]
 
 
 def predict_per_race(split: DataFrame, features: Sequence[str], boosting: Boosting) -> DataFrame:
@@ -35,21 +35,26 @@ def predict_per_race(split: DataFrame, features: Sequence[str], boosting: Boosti
     if boosting.sample_share != 1:
         raise ValueError("Per-race models are too small to sample rows or features")
     binned = materialize(_with_cells(split, features))
-    is_training = ~F.col("is_test")
+    label, race = F.when(~F.col("is_test"), F.col(LABEL)), Window.partitionBy(*RACE)
     # Decimals add up exactly, so the order of the rows cannot tip a tie between two cuts.
-    label = F.when(is_training, F.col(LABEL).cast("decimal(28,18)"))
-    race = Window.partitionBy(*RACE)
+    of_cell = [F.sum(label.cast("decimal(28,18)")), F.count(label), F.min(label), F.max(label)]
+    summary = ["total", "n", "low", "high"]
+    of_race = [merge(name).over(race) for merge, name in zip((F.sum, F.sum, F.min, F.max), summary)]
     cells = materialize(
         binned.groupBy(*_CELL, "strides")
-        .agg(F.count_if(is_training).alias("n"), F.zeroifnull(F.sum(label)).alias("total"))
-        .withColumn("n_train", F.sum("n").over(race))
-        .withColumn(PREDICTION, F.try_divide(F.sum("total").over(race).cast("double"), "n_train"))
-        .withColumn("total", F.col("total").cast("double"))
+        .agg(*[measure.alias(name) for measure, name in zip(of_cell, summary)])
+        .withColumn("mean", F.zeroifnull(_mean(*map(F.col, summary))))
+        .withColumns({"n_train": F.sum("n").over(race), PREDICTION: _mean(*of_race)})
     )
     fitted = cells.select(*_CELL, "n_train").join(_boost(cells, boosting), _CELL, "left")
     return lookup(binned, fitted, _CELL).select(*ENTRANT, LABEL, "n_train", "is_test", PREDICTION)
 
 
+def _mean(total: Column, n: Column, low: Column, high: Column) -> Column:
+    """A mean that rounding cannot take outside its values, so that equal labels stay exact."""
+    return F.least(F.greatest(F.try_divide(total.cast("double"), n), low), high)
+
+
 def _with_cells(split: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``cell``, whose digits are the entrant's bins, and the race's ``strides``.
 
@@ -84,10 +89,11 @@ def _boost(cells: DataFrame, boosting: Boosting) -> DataFrame:
     trained = cells.where(F.col("n_train") > 0).withColumn("stride", F.explode("strides"))
     state = materialize(trained.select(*_STATE, PREDICTION))
     steps = _tree_steps(boosting)
-    for first in range(0, boosting.trees, TREES_PER_JOB):
+    n_trees = 0 if state.isEmpty() else boosting.trees
+    for first in range(0, n_trees, TREES_PER_JOB):
         # One shuffle serves all windows of the job, and Spark must not merge its partitions.
         rows = state.repartition(shuffle_partitions(state.sparkSession), *RACE)
-        for columns in steps * min(TREES_PER_JOB, boosting.trees - first):
+        for columns in steps * min(TREES_PER_JOB, n_trees - first):
             rows = rows.select(*columns)
         previous, state = state, materialize(rows)
         release(previous)
@@ -106,7 +112,7 @@ def _tree_steps(boosting: Boosting) -> list[list[Column]]:
     """
     state = [F.col(name) for name in _STATE]
     prediction, node, n = F.col(PREDICTION), F.col("node"), F.col("n")
-    residual = F.col("total") - n * prediction
+    residual = n * (F.col("mean") - prediction)
     along = Window.partitionBy(*RACE, "node", "stride").orderBy(_bin("stride"), "cell")
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
