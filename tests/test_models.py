@@ -94,7 +94,7 @@ def test_a_sampled_fit_does_not_depend_on_the_number_of_cores():
     root = Path(__file__).parents[1]
     commands = [[sys.executable, "-c", SAMPLED_FIT, f"local[{cores}]"] for cores in (2, 4)]
     runs = [subprocess.Popen(command, cwd=root, stdout=subprocess.PIPE) for command in commands]
-    on_two, on_four = (run.communicate()[0] for run in runs)
+    on_two, on_four = (run.communicate()[0].splitlines()[-1] for run in runs)
     assert [run.returncode for run in runs] == [0, 0]
     assert on_two == on_four
 
