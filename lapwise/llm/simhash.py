@@ -67,13 +67,13 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep exactly one row of each group: that with the smallest id, a null id coming last."""
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")
-    ).alias("identity")
+    identity = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    # With one declared type on both sides, the join reuses the shuffle that removes repeated rows.
+    identity = identity.cast("struct<unnamed: boolean, id: long, content: long>").alias("identity")
     grouped = _with_group(docs.select(identity, "text"), shingle_words, max_distance)
     keepers = grouped.groupBy("group").agg(F.min("identity").alias("identity"))
     rows = docs.select(identity, whole_row(docs)).dropDuplicates(["identity"])
-    return rows.join(keepers, "identity", "left_semi").select("row.*")
+    return rows.join(keepers.select("identity"), "identity").select("row.*")
 
 
 def spanning_links(

@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import rows_of
+from tests.support import configured, executed_plan, rows_of
 
 
 def _fingerprint(text):
@@ -103,3 +103,10 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert simhash.near_duplicate_groups(table(spark, [])).isEmpty()
+
+
+def test_dropping_shuffles_the_texts_once(spark, tiny_dir):
+    kept = simhash.drop_near_duplicates(spark.read.parquet(f"{tiny_dir}/documents.parquet"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        final_plan = executed_plan(kept).partition("== Initial Plan ==")[0]
+    assert final_plan.partition("FileScan")[0].count("Exchange") == 1
