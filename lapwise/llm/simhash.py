@@ -123,7 +123,8 @@ def _bounded_buckets(
     crowded = F.col("size") > max(max_bucket, 2**max_distance)
     n_parts = max_distance + 1
     rows = fingerprints.select("fingerprint").distinct()
-    rows = rows.withColumns({"bucket": F.lit(0), "parts": _deal_bits(F.lit(-1), n_parts)})
+    (first_parts,) = rows.sparkSession.range(1).select(_deal_bits(F.lit(-1), n_parts)).first()
+    rows = rows.withColumns({"bucket": F.lit(0), "parts": F.lit(first_parts)})
     settled, n_settled = [], 0
     while True:
         agreed = F.col("fingerprint").bitwiseAND(F.col("part"))
