@@ -126,3 +126,8 @@ def test_rewriting_a_file_in_place_changes_the_state_of_the_inputs(spark, tables
     assert old.stat().st_size == new.stat().st_size
     old.write_bytes(new.read_bytes())
     assert data.state(list(SCHEMAS)) != before
+
+
+def test_tables_that_are_single_files_have_a_state_too(spark, tiny_dir):
+    data = RaceData(spark, tiny_dir)
+    assert data.state(["laps"]) != data.state(["laps", "calendar"])
