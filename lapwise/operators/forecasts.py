@@ -17,6 +17,7 @@ DAY_S = 24 * 3600
 THRESHOLDS_PCT = range(5, 101, 5)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:"|u0022|\\)'
 _SLOT_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -31,7 +32,13 @@ def _is_one_json_value() -> Column:
 
 
 def _slot_texts() -> Column:
-    return _from_json("payload", "list ARRAY<STRING>")["list"]
+    """The text of each element of the payload's list.
+
+    A string comes without its own quotes and could pass for an object, so the quotes inside
+    strings are masked first. No field name or time that is read holds one.
+    """
+    masked = F.regexp_replace("payload", _ESCAPED_QUOTE_OR_BACKSLASH, "?")
+    return _from_json(masked, "list ARRAY<STRING>")["list"]
 
 
 def _with_slots(payloads: DataFrame) -> DataFrame:
@@ -42,14 +49,7 @@ def _with_slots(payloads: DataFrame) -> DataFrame:
     """
     parsed = payloads.withColumn("answer", _from_json("payload", PAYLOAD_SCHEMA))
     fits = F.col("answer._corrupt_record").isNull()
-    elements = F.try_variant_get(F.try_parse_json("payload"), "$.list", "array<variant>")
-
-    def read_slot(text: Column, element: Column) -> Column:
-        # A string element's text has lost its quotes, and could pass for an object.
-        is_string = F.schema_of_variant(element).eqNullSafe("STRING")
-        return F.when(~is_string, _from_json(text, SLOT_SCHEMA))
-
-    one_by_one = F.zip_with(_slot_texts(), F.coalesce(elements, F.array()), read_slot)
+    one_by_one = F.transform(_slot_texts(), lambda text: _from_json(text, SLOT_SCHEMA))
     slots = F.when(fits, F.col("answer.list")).otherwise(one_by_one)
     return parsed.withColumn("slots", F.when(_is_one_json_value(), slots))
 

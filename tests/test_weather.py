@@ -77,6 +77,15 @@ def test_a_text_that_spells_a_slot_is_not_a_slot(spark, tables):
     assert found == [(0, None, None), (1, NOON, 0.5), (2, None, None)]
 
 
+@pytest.mark.parametrize("quote", ['"', "u0022"])
+def test_a_spelled_slot_is_ignored_beside_repeated_keys_and_escapes(spark, tables, quote):
+    spelled = json.dumps(slot(NOON, 0.9)).replace('"', f"\\{quote}")
+    real = json.dumps({"note": 'a "gust" \\', **slot(NOON, 0.5)})
+    answer = payload(1, f'{{"cod": 1, "cod": 2, "list": ["{spelled}", {real}]}}')
+    slots = weather.parse_forecast(spark, tables(forecast_payloads=[answer]))
+    assert rows_of(slots, "slot_index", "slot_ts", "pop") == [(0, None, None), (1, NOON, 0.5)]
+
+
 def test_a_threshold_is_reached_exactly_and_half_on_rain_tyres_is_dry(spark, tables):
     tyres = {1: ["WET"], 2: ["WET", None], 3: ["INTERMEDIATE"]}
     data_dir = tables(
