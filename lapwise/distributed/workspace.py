@@ -8,9 +8,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -81,6 +81,13 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return written, totals.asDict()
 
 
+def materialize_step(step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Materialize ``step(*arguments)``, and remove the tables that the step wrote on its way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, step(*arguments))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On exit, remove the tables that this thread materialized inside the block.

@@ -194,6 +194,16 @@ def test_scratch_goes_to_the_configured_folder_and_a_scope_removes_only_its_own(
     assert kept.count() == 3
 
 
+def test_a_step_leaves_only_its_result_and_that_to_the_enclosing_scope(spark):
+    shared = Path(workspace.shared_dir(spark))
+    before = set(shared.iterdir())
+    with workspace.scratch_scope():
+        result = workspace.materialize_step(lambda n: workspace.materialize(spark.range(n)), 3)
+        assert result.count() == 3
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
