@@ -9,7 +9,7 @@ the last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.distributed.workspace import materialize
+from lapwise.distributed.workspace import materialize_step, release
 from lapwise.llm import jobs
 from lapwise.llm.batches import whole_row
 from lapwise.llm.mixing import mix_sources
@@ -65,8 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs = jobs.read_documents(spark, sf_dir)
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    A result is removed once the next is written, so storage holds one stage's tables at a time.
+    """
+    docs, superseded = jobs.read_documents(spark, sf_dir), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(stage, spark, docs, sf_dir)
+        release(*superseded)
+        superseded = [docs]
     return docs

@@ -1,11 +1,13 @@
 """Each stage of the corpus pipeline acts on planted cases and leaves clean documents alone."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from lapwise.distributed.workspace import materialize
+from lapwise.distributed.workspace import materialize, shared_dir
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_carried,
@@ -94,9 +96,12 @@ def test_every_draw_is_packed(after):
     assert pieces.sequence_id.nunique() <= pieces.length.sum() / 4096 + 2
 
 
-def test_the_sample_runs_through(spark, tiny_dir):
+def test_the_sample_runs_through_and_leaves_only_its_result(spark, tiny_dir):
+    shared = Path(shared_dir(spark))
+    before = set(shared.glob("scratch-*"))
     pieces = fetched(corpus_pipeline.run(spark, tiny_dir))
     assert 120 < pieces.doc_id.nunique() < 189
+    assert len(set(shared.glob("scratch-*")) - before) == 1
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
