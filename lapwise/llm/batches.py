@@ -1,6 +1,7 @@
 """Handing rows to Python in batches of bounded size.
 
 Texts are never cut, so a task needs memory in proportion to one batch or to its longest text.
+Arrow keeps freed memory for reuse and workers outlive their tasks, so each batch hands it back.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -56,6 +57,7 @@ def from_text(name: str, compute: Callable[[pa.Array], Iterable], schema: str) -
 
     def for_batch(texts: pa.Array) -> pa.Array:
         parts = [pa.StructArray.from_arrays(list(compute(part)), names) for part in chunks(texts)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     # The mark keeps Spark from calling the function again for every use of its result.
@@ -91,6 +93,7 @@ def map_labelled_texts(
                 for texts in chunks(batch["text"].filter(pc.equal(batch["label"], label))):
                     found = pa.record_batch(summarize(label.as_py(), texts))
                     yield found.add_column(0, "label", pa.repeat(label, len(found)))
+            pa.default_memory_pool().release_unused()
 
     label_type = examples.schema["label"].dataType.simpleString()
     return examples.select("label", "text").mapInArrow(for_task, f"label {label_type}, {schema}")

@@ -6,7 +6,6 @@ from array import array
 from functools import cached_property
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -21,6 +20,7 @@ ID_BYTES = 4
 MAX_REMEMBERED_WORDS = 750_000
 MAX_REMEMBERED_LENGTH = 32
 _TEXTS_PER_CALL = 1000
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 # The letters of ASCII and Latin-1, whose lower case and normal form never depend on neighbours.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PROBE = f" It's  3.14,\tCafé!\r\n\x0b\x0c(New York) of the 's {_LETTERS}{string.punctuation}\n"
@@ -59,8 +59,9 @@ class _Encoder:
 
     A tokenizer that drops white space and case, and parts letters from punctuation, encodes a word
     the same wherever it stands. Distinct words are then encoded once and remembered. The memory is
-    a broadcast dictionary because a Python worker keeps its copy of that from one task to the
-    next. Any other tokenizer, as told by a probe text, is given whole texts.
+    an Arrow table, a fraction of the size of Python objects. It lies in a broadcast dictionary
+    because a Python worker keeps its copy of that from one task to the next. Any other tokenizer,
+    as told by a probe text, is given whole texts.
     """
 
     def __init__(self, definition: Broadcast, remembered: Broadcast):
@@ -118,21 +119,26 @@ class _Encoder:
         is_plain = _is_all_letters(trimmed)
         stems = pc.if_else(is_plain, pc.utf8_lower(trimmed), words.vocabulary)
         marks = pc.if_else(is_plain, pc.utf8_ltrim(words.vocabulary, _LETTERS), "")
-        ids = pc.binary_join_element_wise(self._recall(stems), self._recall(marks), b"")
+        parts = self._recall(pa.concat_arrays([stems, marks]))
+        ids = pc.binary_join_element_wise(parts[: len(stems)], parts[len(stems) :], b"")
         return pc.binary_join(as_lists(ids.take(words.codes), words.counts()), b"").to_pylist()
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of each word, from memory where possible."""
-        distinct, remembered = words.dictionary_encode(), self._remembered.value
-        spelled = distinct.dictionary.to_numpy(False)
-        ids = np.fromiter(map(remembered.get, spelled), object, len(spelled))
-        is_new, is_bare = np.equal(ids, None), _is_all_letters(distinct.dictionary).to_numpy(False)
-        for chosen, encode in ((is_new & is_bare, self._bare), (is_new & ~is_bare, self._whole)):
-            ids[chosen] = np.fromiter(encode(spelled[chosen].tolist()), object)
+        distinct, memory = words.unique(), self._remembered.value
+        remembered = memory.get("words", _WORD_IDS.empty_table())
+        known = remembered.filter(pc.is_in(remembered["word"], distinct))
+        new = self._encode_words(distinct.filter(pc.invert(pc.is_in(distinct, known["word"]))))
         if len(remembered) < MAX_REMEMBERED_WORDS:
-            learned = zip(spelled[is_new], ids[is_new])
-            remembered.update(pair for pair in learned if len(pair[0]) <= MAX_REMEMBERED_LENGTH)
-        return pa.array(ids, pa.binary()).take(distinct.indices)
+            short = new.filter(pc.less_equal(pc.utf8_length(new["word"]), MAX_REMEMBERED_LENGTH))
+            memory["words"] = pa.concat_tables([remembered, short]).combine_chunks()
+        found = pa.concat_tables([known, new])
+        return found["ids"].take(pc.index_in(words, found["word"])).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> pa.Table:
+        is_bare = _is_all_letters(words)
+        bare, others = (words.filter(side).to_pylist() for side in (is_bare, pc.invert(is_bare)))
+        return pa.table([bare + others, self._bare(bare) + self._whole(others)], schema=_WORD_IDS)
 
 
 def _is_all_letters(words: pa.Array) -> pa.Array:
