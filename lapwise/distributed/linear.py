@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.distributed.joins import shuffled
 from lapwise.distributed.workspace import materialize_measured, release
 
 MAX_ITERATIONS = 1000
@@ -36,7 +37,7 @@ def conjugate_gradient(
     last_norm = step = None
     superseded = []
     for _ in range(MAX_ITERATIONS):
-        pulls = coupling(state.select(key, scaled.alias("value")))
+        pulls = coupling(shuffled(state.select(key, scaled.alias("value"))))
         state, measured = materialize_measured(
             state.unionByName(pulls, allowMissingColumns=True).groupBy(key).agg(*sums),
             norm=F.sum(residual * scaled),

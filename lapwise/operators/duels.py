@@ -1,8 +1,9 @@
 """Bradley-Terry strengths from who finished ahead among teammates.
 
 Wins and losses are counted from finishing places. The fit also needs, for every driver, sums of
-win chances over their rivals. Line-ups are never paired up, whatever their size: their strengths
-are spread over a fine grid, and the sums are taken over the grid.
+win chances over their rivals. Small line-ups are paired up once, and all duels of two drivers then
+count as one weighted pair. Large ones are never paired up: their strengths are spread over a fine
+grid, and the sums are taken over the grid.
 """
 
 import math
@@ -12,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.distributed.joins import lookup
+from lapwise.distributed.joins import lookup, shuffled
 from lapwise.distributed.linear import NotConvergedError, conjugate_gradient
 from lapwise.distributed.workspace import materialize, materialize_measured, release
 from lapwise.keys import RACE
@@ -26,6 +27,9 @@ PRIOR_WINS = 3
 MAX_MOVE = 0.85
 MAX_STEPS = 200
 
+# Up to this size a line-up has fewer pairs than grid points.
+MAX_PAIRED_LINEUP = 16
+
 # Eight-point interpolation on this grid reproduces the logistic curve to rounding error.
 GRID_SPACING = 1 / 32
 STENCIL = range(-3, 5)
@@ -48,7 +52,7 @@ def teammate_duel_strength(
     """One row per driver with a duel: ``n_duels``, ``n_wins`` and the likeliest ``strength``."""
     finishers = materialize(
         lookup(results, calendar.select(*RACE, "season"), RACE, "inner")
-        .transform(with_team, driver_team)
+        .transform(with_team, shuffled(driver_team))
         .select(*_LINEUP, "driver", "finish_position")
         .dropna()
     )
@@ -57,27 +61,37 @@ def teammate_duel_strength(
     records = duellists.groupBy("driver").agg(
         F.sum(n_duels).alias("n_duels"), F.sum("n_behind").alias("n_wins")
     )
-    fitted = _maximize_likelihood(records, _pools(duellists))
+    is_small = F.col("n_field") <= MAX_PAIRED_LINEUP
+    crowded = duellists.where(~is_small)
+    pools = None if crowded.isEmpty() else _pools(crowded)
+    fitted = _maximize_likelihood(records, materialize(_pairs(duellists.where(is_small))), pools)
     return fitted.select(*records.columns, F.exp("skill").alias("strength"))
 
 
-def _maximize_likelihood(records: DataFrame, pools: DataFrame) -> DataFrame:
+def _maximize_likelihood(
+    records: DataFrame, pairs: DataFrame, pools: DataFrame | None
+) -> DataFrame:
     """Add ``skill``, the log strength, by Newton's method with inexact inner solves."""
     skill = F.col("skill")
     odds = (F.col("n_wins") + PRIOR_WINS) / (F.col("n_duels") - F.col("n_wins") + PRIOR_WINS)
     # Between two teammates, half of the log odds is owed to each.
     drivers = materialize(records.withColumn("skill", F.log(odds) / 2))
     for _ in range(MAX_STEPS):
-        skills = drivers.select("driver", "skill", _stencil().alias("stencil"))
-        members = materialize(pools.join(skills, "driver"))
-        everyone = members.withColumn("value", F.lit(1.0))
+        skills = shuffled(drivers.select("driver", "skill"))
+        links = materialize(_pair_terms(pairs, skills))
+        terms, members = links.drop("rival"), None
+        if pools:
+            members = materialize(pools.join(skills.withColumn("stencil", _stencil()), "driver"))
+            everyone = members.withColumn("value", F.lit(1.0))
+            pooled = _pool_sums(everyone, excess=_win_chance, slope=_win_chance_slope)
+            terms = terms.unionByName(pooled)
         own_terms = drivers.select(
             "driver",
             (2 * PRIOR_WINS * _win_chance(skill) - PRIOR_WINS - F.col("n_wins")).alias("excess"),
             (2 * PRIOR_WINS * _win_chance_slope(skill)).alias("slope"),
         )
         system, measured = materialize_measured(
-            own_terms.unionByName(_pool_sums(everyone, excess=_win_chance, slope=_win_chance_slope))
+            own_terms.unionByName(terms)
             .groupBy("driver")
             .agg((-F.sum("excess")).alias("rhs"), F.sum("slope").alias("diagonal")),
             worst=F.max(F.abs(F.col("rhs") / F.col("diagonal"))),
@@ -87,17 +101,53 @@ def _maximize_likelihood(records: DataFrame, pools: DataFrame) -> DataFrame:
             return drivers
         # Solving more closely than the error that the step itself leaves would be wasted.
         good_enough = max(min(worst, 1.0) * worst / 4, TOLERANCE / 2)
-        step = conjugate_gradient(system, "driver", partial(_coupling, members), good_enough)
-        scale = min(1.0, MAX_MOVE / step.agg(F.max(F.abs("x"))).first()[0])
-        moved = drivers.join(step, "driver").withColumn("skill", skill + scale * F.col("x"))
+        coupling = partial(_coupling, links, members)
+        step = conjugate_gradient(system, "driver", coupling, good_enough)
+        move = min(1.0, MAX_MOVE / step.agg(F.max(F.abs("x"))).first()[0]) * F.col("x")
+        moved = drivers.join(shuffled(step), "driver").withColumn("skill", skill + move)
         previous, drivers = drivers, materialize(moved.drop("x"))
-        release(previous, members, system)
+        release(previous, links, system)
+        if members:
+            release(members)
     raise NotConvergedError(f"Duel strengths still off by {worst} after {MAX_STEPS} steps")
 
 
-def _coupling(members: DataFrame, moves: DataFrame) -> DataFrame:
+def _coupling(links: DataFrame, members: DataFrame | None, moves: DataFrame) -> DataFrame:
     """Terms of the expected wins that each driver loses when their rivals' skills move."""
-    return _pool_sums(members.join(moves, "driver"), pull=_win_chance_slope)
+    pulls = links.join(moves.withColumnRenamed("driver", "rival"), "rival").select(
+        "driver", (F.col("slope") * F.col("value")).alias("pull")
+    )
+    if not members:
+        return pulls
+    return pulls.unionByName(_pool_sums(members.join(moves, "driver"), pull=_win_chance_slope))
+
+
+def _pairs(duellists: DataFrame) -> DataFrame:
+    """Each ``driver`` and ``rival``, both ways round, with the ``count`` of their duels."""
+    rivals = duellists.select(
+        *_LINEUP, F.col("driver").alias("rival"), F.col("finish_position").alias("rival_position")
+    )
+    return (
+        duellists.join(shuffled(rivals), _LINEUP)
+        .where(F.col("finish_position") != F.col("rival_position"))
+        .groupBy("driver", "rival")
+        .count()
+    )
+
+
+def _pair_terms(pairs: DataFrame, skills: DataFrame) -> DataFrame:
+    """Per pair, the wins expected of the driver and how fast they rise with the driver's skill."""
+    lead = F.col("skill") - F.col("rival_skill")
+    return (
+        pairs.join(skills, "driver")
+        .join(skills.toDF("rival", "rival_skill"), "rival")
+        .select(
+            "driver",
+            "rival",
+            (F.col("count") * _win_chance(lead)).alias("excess"),
+            (F.col("count") * _win_chance_slope(lead)).alias("slope"),
+        )
+    )
 
 
 def _pools(duellists: DataFrame) -> DataFrame:
@@ -138,4 +188,4 @@ def _pool_sums(members: DataFrame, **kernels: Callable[[Column], Column]) -> Dat
         return F.col("sign") * F.aggregate("grid", F.lit(0.0), add)
 
     sums = [over_grid(kernel).alias(name) for name, kernel in kernels.items()]
-    return lookup(members, grids, _POOL).select("driver", *sums)
+    return lookup(members, shuffled(grids), _POOL).select("driver", *sums)

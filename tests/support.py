@@ -10,6 +10,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapwise.sources.schemas import SCHEMAS
@@ -221,6 +222,19 @@ def interrupted_before(table):
     return mock.patch.object(Versions, "publish", publish_or_stop)
 
 
+@contextmanager
+def written_plans():
+    """Lists the physical plan of everything that is written inside the block."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 def executed_plan(rows):
     """Run ``rows`` and return the text of the plan as adaptive execution left it."""
     rows.collect()

@@ -9,7 +9,7 @@ import pytest
 
 from lapwise.operators import teammates
 from lapwise.plans import pace, pace_sql, ratings, ratings_sql
-from tests.support import assert_same, lap, race, result, rows_of, seat, sql
+from tests.support import assert_same, lap, race, result, rows_of, seat, sql, written_plans
 
 
 def _least_squares_pace(data_dir):
@@ -107,6 +107,18 @@ def test_a_line_up_of_hundreds_matches_the_dense_fit(spark, tables):
     _assert_close(ratings.teammate_duel_strength(spark, data_dir), _duel_strengths(data_dir))
 
 
+def test_small_line_ups_are_fitted_without_the_grid(spark, tables):
+    data_dir = tables(
+        calendar=[race(number) for number in range(5)],
+        driver_team=[seat(driver, "Works") for driver in "AB"],
+        race_results=[result(n, "A", 2) for n in range(5)]
+        + [result(n, "B", n + 1) for n in range(5)],
+    )
+    with written_plans() as plans:
+        _assert_close(ratings.teammate_duel_strength(spark, data_dir), _duel_strengths(data_dir))
+    assert plans and not any("stencil#" in plan for plan in plans)
+
+
 def test_squads_too_large_to_list_give_the_same_groups(spark, tables):
     rng = random.Random(4)
     teams = ["Privateer"] * 60 + [None, *map(str, range(60))]
