@@ -8,9 +8,9 @@ and a newer one can bring them back whole.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.distributed.joins import keep_newest
+from lapwise.distributed.joins import keep_newest, sift
 from lapwise.functions.durations import typed_time_ms
-from lapwise.keys import LAP
+from lapwise.keys import LAP, SESSION_DRIVER
 
 _RECENCY = ["issued_at", "correction_id"]
 _CORRECTION = {"correction_id": "long", "issued_at": "timestamp_ntz", "is_deleted": "boolean"}
@@ -70,25 +70,51 @@ def _amended(rows: DataFrame) -> DataFrame:
 
 
 def _uncorrected(laps: DataFrame) -> DataFrame:
-    return laps.dropDuplicates(LAP).withColumns(
-        {name: F.lit(None).cast(kind) for name, kind in _CORRECTION.items()}
+    return laps.withColumns({name: F.lit(None).cast(kind) for name, kind in _CORRECTION.items()})
+
+
+def _drivers_with_copies(laps: DataFrame) -> DataFrame:
+    """The sessions and drivers with more rows than lap numbers, which are counted as bits."""
+    number = F.col("lap_number")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63))
+    return (
+        laps.groupBy(*SESSION_DRIVER, F.shiftright(number, 6))
+        .agg((F.count("*") > F.bit_count(F.zeroifnull(F.bit_or(bit)))).alias("has_copies"))
+        .where("has_copies")
+        .select(*SESSION_DRIVER)
     )
 
 
 def new_ledger(laps: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The ledger of a first load of laps and corrections."""
-    return _amended(_uncorrected(laps).join(_deciding(corrections), LAP, "full"))
+    """The ledger of a first load of laps and corrections.
+
+    A driver's laps of a session are shuffled only if they may hold a copy or a corrected lap. They
+    stay together, so that sums over the ledger shrink to a row per driver before their shuffle.
+    """
+    delivered = laps.select(*LAP, F.struct(*laps.drop(*LAP).columns).alias("lap"))
+    unsettled = _drivers_with_copies(laps).union(corrections.select(*SESSION_DRIVER))
+    doubtful, settled = sift(delivered, unsettled, SESSION_DRIVER)
+    merged = (
+        doubtful.unionByName(_deciding(corrections), allowMissingColumns=True)
+        .repartition(*SESSION_DRIVER)
+        .groupBy(*LAP)
+        .agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("lap", "fix")])
+        .unionByName(settled, allowMissingColumns=True)
+    )
+    return _amended(_uncorrected(merged.select(*LAP, "lap.*", "fix")))
 
 
 def late_lap_changes(ledger: DataFrame, laps: DataFrame) -> DataFrame:
     """Ledger rows for laps delivered since, keeping any correction that came ahead of its lap."""
-    arrived = _uncorrected(laps).join(ledger.where(_was_delivered()), LAP, "left_anti")
+    offered = _uncorrected(laps.dropDuplicates(LAP))
+    arrived = offered.join(ledger.where(_was_delivered()), LAP, "left_anti")
     return _amended(arrived.join(_as_fix(ledger.where(~_was_delivered())), LAP, "left"))
 
 
 def correction_changes(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
     """The ledger rows that a further load of corrections changes or adds."""
-    return _amended(_deciding(corrections).join(ledger, LAP, "left").where(_is_newer()))
+    held, _ = sift(ledger, corrections, LAP)
+    return _amended(_deciding(corrections).join(held, LAP, "left").where(_is_newer()))
 
 
 def corrected_laps(ledger: DataFrame) -> DataFrame:

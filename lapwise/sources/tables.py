@@ -1,7 +1,8 @@
 """Result tables that can be replaced or upserted safely without a table format's extra jars.
 
 An upsert writes only the rows it is given, so its cost follows the change and not the table.
-Reading lets the newest write that mentions a key supply all rows of that key.
+Reading lets the newest write that mentions a key supply all rows of that key. The rows of a large
+first write that no later one mentions are read without a shuffle.
 
 A long-lived writer, such as a stream, removes the folders that it wrote itself once they have been
 superseded for a while. It never removes what an earlier run wrote.
@@ -15,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapwise.distributed.joins import lookup
+from lapwise.distributed.joins import lookup, sift
 from lapwise.files import ClusterPath
 from lapwise.sources.schemas import SchemaError
 from lapwise.sources.versions import Versions
 
 MAX_PARTS = 16
 KEPT_VERSIONS = 16
+# A first write below this size is cheaper to shuffle than to scan twice.
+MIN_SIFTED_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -153,11 +156,13 @@ class StoredTable:
             if part.withdrawn:
                 mentions.append(self._withdrawn(schema, part).withColumn("_part", F.lit(number)))
         newest = _union(mentions).groupBy(*self.key).agg(F.max("_part").alias("_newest"))
-        return (
-            lookup(_union(rows), newest, self.key)
-            .where(F.col("_part") == F.coalesce("_newest", F.lit(0)))
-            .select(*schema.names)
-        )
+        untouched = []
+        if parts[0].size > max(MIN_SIFTED_BYTES, 2 * sum(part.size for part in parts[1:])):
+            rows[0], unmentioned = sift(rows[0], _union(mentions), self.key)
+            untouched.append(unmentioned)
+        is_current = F.col("_part") == F.coalesce("_newest", F.lit(0))
+        current = lookup(_union(rows), newest, self.key).where(is_current)
+        return _union([kept.select(*schema.names) for kept in (current, *untouched)])
 
     def _compacted(self, schema: StructType, parts: list[_Part]) -> list[_Part]:
         """Merge the recent writes, sparing older ones that outweigh everything after them."""

@@ -239,3 +239,20 @@ def executed_plan(rows):
     """Run ``rows`` and return the text of the plan as adaptive execution left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_shuffled(rows):
+    """Run ``rows`` and count the rows that all of its shuffles wrote."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        children, written = node.children(), node.metrics().get("shuffleRecordsWritten")
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(no)) for no in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())

@@ -1,12 +1,21 @@
 """Lap corrections reach exactly the features that draw on them."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from lapwise.distributed import joins
+from lapwise.distributed.workspace import materialize
+from lapwise.keys import LAP
+from lapwise.operators import corrections
 from lapwise.plans.propagation import propagate_lap_corrections
+from lapwise.sources.tables import StoredTable
 from tests.support import (
     Interrupted,
+    assert_same,
+    configured,
     correction,
     deliver,
+    frame,
     interrupted_before,
     lap,
     last_written,
@@ -14,9 +23,13 @@ from tests.support import (
     pair,
     race,
     rows_of,
+    rows_shuffled,
     stored,
+    written_plans,
 )
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def test_a_stopped_load_is_completed_and_redoes_only_the_races_it_reaches(spark, tables, out_dir):
     # Race 1 is the history of race 2 and the wet race of race 3. A's second lap blocks B's.
@@ -51,3 +64,49 @@ def test_a_stopped_load_is_completed_and_redoes_only_the_races_it_reaches(spark,
 
     with interrupted_before("race_features"):
         assert rows_of(propagate_lap_corrections(spark, data_dir, out_dir)) == changes
+
+
+@pytest.fixture(scope="module")
+def many_laps(spark):
+    """Fifty races in which one driver does a hundred laps."""
+    number = F.col("id")
+    keys = {"race_id": F.floor(number / 100), "lap_number": (number % 100 + 1).cast("int")}
+    one = frame(spark, "laps", [lap()])
+    return materialize(spark.range(5000).crossJoin(F.broadcast(one)).withColumns(keys).drop("id"))
+
+
+def test_a_new_ledger_shuffles_only_laps_near_a_copy_or_correction(spark, many_laps):
+    copies = many_laps.where("race_id = 7 AND lap_number IN (3, 67)")
+    fixes = frame(spark, "lap_corrections", [correction(1, "80"), correction(2, "81", 101)])
+    ledger = corrections.new_ledger(many_laps.union(copies).union(copies), fixes)
+    with configured(spark, NOTHING_IS_SMALL):
+        assert rows_shuffled(ledger) < 1000
+    assert rows_of(ledger, *LAP) == sorted([*rows_of(many_laps, *LAP), (1, "R", "A", 101)])
+    changed = rows_of(ledger.where("lap_time_ms <> 90000"), "lap_number", "lap_time_ms")
+    assert changed == [(2, 80_000), (101, 81_000)]
+
+
+@pytest.mark.parametrize("sieve_words", [1, 2**19])
+def test_a_load_leaves_other_laps_unshuffled(spark, many_laps, out_dir, monkeypatch, sieve_words):
+    monkeypatch.setattr("lapwise.sources.tables.MIN_SIFTED_BYTES", 0)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
+    fixes = frame(spark, "lap_corrections", [correction(n, "80", n) for n in range(1, 7)])
+    first = corrections.new_ledger(many_laps, fixes.limit(0)).repartition(16)
+    ledger = StoredTable(spark, out_dir, LAP).replace(first)
+    with configured(spark, NOTHING_IS_SMALL):
+        changes = corrections.correction_changes(ledger.read(), fixes)
+        assert rows_shuffled(changes) < 1000
+        assert rows_shuffled(ledger.upsert(changes).read()) < 1000
+    assert_same(ledger.read(), corrections.new_ledger(many_laps, fixes))
+
+
+@pytest.mark.parametrize(("most_races", "n_copies"), [(20, 0), (19, 1)])
+def test_laps_are_copied_only_for_more_races_than_can_be_broadcast(
+    spark, many_laps, monkeypatch, most_races, n_copies
+):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", 5)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_RACES", most_races)
+    with written_plans() as plans:
+        kept = joins.only_races(many_laps, spark.range(0, 40, 2).toDF("race_id"))
+    assert sum("lap_number#" in plan for plan in plans) == n_copies
+    assert_same(kept, many_laps.where("race_id < 40 AND race_id % 2 = 0"))
