@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.distributed.joins import lookup, with_group_values
+from lapwise.distributed.joins import in_lists, lookup, shuffled, with_group_values
 from lapwise.distributed.linear import conjugate_gradient
 from lapwise.distributed.ordered import running_sum
 from lapwise.distributed.workspace import materialize
@@ -45,11 +45,14 @@ def adjusted_driver_pace(laps: DataFrame, penalty: float = DRIVER_PENALTY) -> Da
             F.sum(F.col("log_s") - F.col("field_log_s")).alias("rhs"),
         )
     )
-    starts = observations.select(*ENTRANT)
+    # Every iteration shuffles these, so they hold a row per driver or race and not per start.
+    careers = materialize(in_lists(observations, ["driver"], "race_id"))
+    starters = materialize(in_lists(observations, RACE, "driver"))
 
     def field_strength(effects: DataFrame) -> DataFrame:
-        fields = starts.join(effects, "driver").groupBy(*RACE).agg(F.avg("value").alias("pull"))
-        return lookup(starts, fields, RACE).select("driver", "pull")
+        starts = careers.join(effects, "driver").withColumn("race_id", F.explode("race_id"))
+        fields = shuffled(starts.groupBy(*RACE).agg(F.avg("value").alias("pull")))
+        return lookup(starters, fields, RACE).select(F.explode("driver").alias("driver"), "pull")
 
     effects = conjugate_gradient(system, "driver", field_strength, TOLERANCE)
     return system.join(effects, "driver").select(

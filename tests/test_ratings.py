@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from lapwise.distributed import joins
 from lapwise.operators import teammates
 from lapwise.plans import pace, pace_sql, ratings, ratings_sql
 from tests.support import assert_same, lap, race, result, rows_of, seat, sql, written_plans
@@ -119,6 +120,22 @@ def test_small_line_ups_are_fitted_without_the_grid(spark, tables):
     assert plans and not any("stencil#" in plan for plan in plans)
 
 
+def test_pace_iterations_broadcast_nothing_and_may_split_a_field(spark, tables, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", 2)
+    fields = {1: "ABCDE", 2: "AB", 3: "ACE", 4: "F"}
+    data_dir = tables(
+        laps=[
+            lap(driver, 2, 90_000 + 700 * race_id * place, race_id=race_id)
+            for race_id, field in fields.items()
+            for place, driver in enumerate(field)
+        ]
+    )
+    with written_plans() as plans:
+        _assert_close(ratings.adjusted_driver_pace(spark, data_dir), _least_squares_pace(data_dir))
+    iterations = [plan for plan in plans if "residual#" in plan]
+    assert iterations and not any("Broadcast" in plan for plan in iterations)
+
+
 def test_squads_too_large_to_list_give_the_same_groups(spark, tables):
     rng = random.Random(4)
     teams = ["Privateer"] * 60 + [None, *map(str, range(60))]
