@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lapwise.distributed.workspace import materialize
-from lapwise.models import what_if
+from lapwise.models import boosting, what_if
 from lapwise.models.boosting import Boosting, LapTimeModel, fit_boosted_trees
 from lapwise.models.per_race import MAX_BINS, predict_per_race
 from lapwise.models.prediction import Fit
@@ -77,6 +77,15 @@ def test_a_sampled_fit_does_not_depend_on_the_layout_of_its_input(examples):
     assert first == second
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "tasks"), [(1, 1), (10_000, 2), (150_000, 8), (1_000_000, 8), (6_000_000, 24)]
+)
+def test_training_tasks_are_filled_before_more_are_added(examples, n_rows, tasks):
+    laid_out = boosting._training_set(examples, FEATURES, "label_s", n_rows)
+    assert laid_out.rdd.getNumPartitions() == tasks
+    assert laid_out.count() == examples.count()
+
+
 SAMPLED_FIT = """
 import sys
 from lapwise.models.boosting import Boosting, fit_boosted_trees

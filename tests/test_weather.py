@@ -7,7 +7,7 @@ import pytest
 
 from lapwise.functions import weather as rules
 from lapwise.plans import weather
-from tests.support import NOON, hours, lap, payload, race, rows_of, slot, stored
+from tests.support import NOON, executed_plan, hours, lap, payload, race, rows_of, slot, stored
 
 
 def test_answers_without_slots_are_quarantined_with_a_reason(spark, tables, out_dir):
@@ -98,3 +98,10 @@ def test_a_threshold_is_reached_exactly_and_half_on_rain_tyres_is_dry(spark, tab
         (60, 0, 2, 1, 0, 1, 0.0, 1.0),
         (65, 0, 2, 0, 1, 1, 0.0, 0.0),
     ]
+
+
+def test_matching_a_start_parses_each_slot_time_once(spark, tables):
+    data_dir = tables(calendar=[race()], forecast_payloads=[payload(1, [slot(NOON, 0.8)])])
+    matched = weather.forecast_at(spark, data_dir)
+    assert executed_plan(matched).split("== Initial Plan ==")[0].count("RLIKE") == 1
+    assert rows_of(matched, "pop") == [(0.8,)]
