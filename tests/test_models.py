@@ -2,6 +2,8 @@
 
 import subprocess
 import sys
+import threading
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -86,6 +88,20 @@ def test_training_tasks_are_filled_before_more_are_added(examples, n_rows, tasks
     assert laid_out.count() == examples.count()
 
 
+@pytest.mark.parametrize(("n_rows", "at_once"), [(0, 6), (10_000, 6), (10**9, 2)])
+def test_large_fits_take_turns_and_small_ones_run_together(spark, n_rows, at_once):
+    meeting, threads = threading.Barrier(at_once, timeout=60), set()
+
+    def work(item):
+        threads.add(threading.get_ident())
+        time.sleep(0.5)
+        meeting.wait()
+        return item
+
+    assert boosting.fit_concurrently(spark, work, range(6), n_rows) == list(range(6))
+    assert len(threads) == at_once
+
+
 SAMPLED_FIT = """
 import sys
 from lapwise.models.boosting import Boosting, fit_boosted_trees

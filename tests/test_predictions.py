@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapwise.models import boosting
+from lapwise.models import boosting, evaluation
 from lapwise.models.presets import PRESETS
 from lapwise.operators.standings import POSITION, PREDICTION
 from lapwise.plans import (
@@ -268,6 +268,25 @@ def test_presets_are_compared_on_their_own_rows(spark, league_dir, few_trees):
         assert [(row.n_rows, row.n_labelled)] == rows_of(counts)
 
 
+def _feature_rows(spark):
+    inputs = [(F.col("id") % 7 + 80.0).alias(name) for name in PRESETS["bahrain"].columns]
+    keys = [(F.col("id") % 6).alias("race_id"), F.col("id").cast("string").alias("driver")]
+    return spark.range(60).select(*keys, *inputs)
+
+
+def test_a_comparison_scores_only_held_out_rows(spark, few_trees, monkeypatch):
+    predict, scored = boosting.LapTimeModel.predict, []
+
+    def count_and_predict(model, rows):
+        scored.append(rows.count())
+        return predict(model, rows)
+
+    monkeypatch.setattr(boosting.LapTimeModel, "predict", count_and_predict)
+    comparison = evaluation.compare_presets(_feature_rows(spark), [PRESETS["bahrain"]])
+    assert rows_of(comparison, "n_rows", "n_labelled", "n_test") == [(60, 60, 12)]
+    assert scored == [12]
+
+
 def test_cross_validation_scores_every_row_and_names_one_winner(spark, league_dir, few_trees):
     trials = analysis.tune_boosted_trees(spark, league_dir).toPandas().set_index("setting")
     labels = sql(league_dir, EXAMPLES["monaco"]).to_pandas().label_s
