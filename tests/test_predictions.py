@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapwise.models import boosting, evaluation
-from lapwise.models.presets import PRESETS
+from lapwise.models.presets import PRESETS, SETTINGS
 from lapwise.operators.standings import POSITION, PREDICTION
 from lapwise.plans import (
     analysis,
@@ -295,6 +295,19 @@ def test_cross_validation_scores_every_row_and_names_one_winner(spark, league_di
     assert list(trials.index[trials.is_best]) == [trials.cv_mae_s.idxmin()]
 
 
+def test_all_settings_share_a_folds_training_set(spark, few_trees, monkeypatch):
+    lay_out, sizes = boosting._training_set, []
+
+    def note_and_lay_out(rows, features, label, n_rows):
+        sizes.append(n_rows)
+        return lay_out(rows, features, label, n_rows)
+
+    monkeypatch.setattr(boosting, "_training_set", note_and_lay_out)
+    trials = evaluation.cross_validate(_feature_rows(spark), PRESETS["bahrain"], SETTINGS)
+    assert rows_of(trials, "setting", "n_rows") == [("deep", 60), ("fast", 60), ("slow", 60)]
+    assert (sizes, len(few_trees)) == ([40, 40, 40], 9)
+
+
 def test_the_backtest_learns_from_earlier_seasons_only(spark, league_dir, out_dir, few_trees):
     cases = f"""
         SELECT race_id, driver, season, rank() OVER (ORDER BY season) - 1 AS n_train,
