@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lapwise.operators import clean_air, lap_times, traffic
+from lapwise.operators.features import race_features
 from lapwise.plans import features, laps, pace, reports, wet
+from lapwise.sources.inputs import RaceData
 from tests.support import (
     configured,
     executed_plan,
@@ -19,6 +21,7 @@ from tests.support import (
     seat,
     sql,
     stored,
+    written_plans,
 )
 
 
@@ -142,6 +145,19 @@ def test_laps_are_scanned_twice_at_most(spark, tiny_dir, monkeypatch, job):
     assert "".join(plans).count("/laps.parquet") == 2
 
 
+def test_sectors_are_read_only_for_features_that_need_them(spark, tables):
+    data_dir = tables(
+        laps=[lap("A", 2, 90_000), lap("A", 3, 92_000)],
+        calendar=[race(1, season=2023), race(2)],
+        qualifying=[line(1, "A", 88.0, race_id=2)],
+    )
+    with written_plans() as plans:
+        rows = race_features(RaceData(spark, data_dir), ["mean_lap_s", "pace_s", "wet_factor"])
+    assert rows_of(rows) == [(2, "A", 91.0, 91.0, None)]
+    assert "lap_time_ms" in "".join(plans)
+    assert "sector1_ms" not in "".join(plans)
+
+
 def test_the_podium_rounds_half_milliseconds_away_from_zero(spark, tables):
     times = {"A": (87_614, 87_615), "B": (-1, 0), "C": (1_234_500, 1_234_500)}
     data_dir = tables(
