@@ -4,9 +4,12 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapwise.functions import weather as rules
+from lapwise.operators import forecasts
 from lapwise.plans import weather
+from lapwise.sources.inputs import RaceData
 from tests.support import NOON, executed_plan, hours, lap, payload, race, rows_of, slot, stored
 
 
@@ -27,6 +30,23 @@ def test_answers_without_slots_are_quarantined_with_a_reason(spark, tables, out_
     assert rows_of(rejected, "payload_id", "reason") == list(enumerate(reasons.values()))
 
 
+def _parsed(spark, tables, contents):
+    data_dir = tables(forecast_payloads=[payload(n, text) for n, text in enumerate(contents)])
+    slots = forecasts.parse_forecast(RaceData(spark, data_dir).forecast_payloads)
+    return rows_of(slots, "payload_id", "pop")
+
+
+def test_a_sound_answer_is_read_only_once(spark, tables, monkeypatch):
+    refuse = F.raise_error(F.col("payload")).cast("boolean")
+    monkeypatch.setattr(forecasts, "_is_one_json_value", lambda: refuse)
+    assert _parsed(spark, tables, [[slot(NOON, 0.5)], '{"cod": 401}']) == [(0, 0.5)]
+
+
+def test_nothing_but_white_space_may_follow_an_answer(spark, tables):
+    endings = [" \n", "x", ",", ",null", ",{}", "{}", "]", "]}", '],"pair":[{"list":[{"pop":0}]}']
+    assert _parsed(spark, tables, ['{"list":[{"pop":1}]}' + end for end in endings]) == [(0, 1.0)]
+
+
 def test_only_an_exact_slot_matches_and_the_first_of_two_wins(spark, tables):
     data_dir = tables(
         calendar=[race(1), race(2, race_ts=NOON + hours(1.5))],
