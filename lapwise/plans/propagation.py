@@ -8,7 +8,7 @@ each load recomputes whole races, but only those that draw on a corrected one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.distributed.joins import only_races
+from lapwise.distributed.joins import only_races, short_list
 from lapwise.distributed.workspace import materialize, output_dir, scratch_scope
 from lapwise.functions.laps import in_race
 from lapwise.keys import ENTRANT, LAP, RACE
@@ -30,9 +30,10 @@ class CorrectedFeatures:
         self._done = StoredTable(data.spark, f"{folder}/corrections_done", ["correction_id"])
         self._original = StoredTable(data.spark, f"{folder}/original_features", ENTRANT)
         self._current = StoredTable(data.spark, f"{folder}/race_features", ENTRANT)
+        self._links = materialize(features.lap_sources(data))
         if not self._current.exists():
             self._ledger.replace(corrections.new_ledger(data.laps, data.lap_corrections.limit(0)))
-            self._original.replace(features.race_features(self._corrected()))
+            self._original.replace(features.race_features(self._corrected(self._ledger.read())))
             self._current.replace(self._original.read())
 
     def load(self, fixes: DataFrame) -> None:
@@ -47,10 +48,9 @@ class CorrectedFeatures:
             pending = materialize(fixes)
             if pending.isEmpty():
                 return
-            held = only_races(self._ledger.read(), pending)
-            self._ledger.upsert(corrections.correction_changes(held, pending))
-            reached = materialize(features.races_drawing_on(self._data, pending.where(in_race())))
-            fresh = features.features_of_races(self._corrected(), reached, features.FROM_LAPS)
+            reached = materialize(features.races_drawing_on(self._links, pending.where(in_race())))
+            ledger = self._amend_ledger(pending, reached)
+            fresh = features.features_of_races(self._corrected(ledger), reached, features.FROM_LAPS)
             stored = only_races(self._current.read(), reached).drop(*features.FROM_LAPS)
             self._current.upsert(stored.join(fresh, ENTRANT))
             self._done.upsert(pending.select("correction_id").distinct())
@@ -60,8 +60,24 @@ class CorrectedFeatures:
         old, new = self._original.read(), self._current.read()
         return features.feature_changes(old, new, features.FROM_LAPS)
 
-    def _corrected(self) -> RaceData:
-        return self._data.replacing(laps=corrections.corrected_laps(self._ledger.read()))
+    def _amend_ledger(self, pending: DataFrame, reached: DataFrame) -> DataFrame:
+        """Upsert the corrections, and return a ledger with all laps that ``reached`` draws on.
+
+        The few laps that corrections touch are merged once and written down. Each use of the
+        result then scans the other laps once, where reading the stored table would do so twice.
+        """
+        touched, untouched = self._ledger.split(pending)
+        sources = self._links.join(reached, RACE, "left_semi").select("source")
+        if (needed := short_list(pending.select(*RACE).union(sources), "race_id")) is not None:
+            touched = touched.where(F.col("race_id").isin(needed))
+        held = materialize(touched)
+        self._ledger.upsert(corrections.correction_changes(held, pending))
+        # The stored table ignores upserted rows that lack part of their key.
+        changed = self._ledger.just_written().dropna(subset=LAP)
+        return untouched.unionByName(held.join(changed, LAP, "left_anti")).unionByName(changed)
+
+    def _corrected(self, ledger: DataFrame) -> RaceData:
+        return self._data.replacing(laps=corrections.corrected_laps(ledger))
 
 
 def propagate_lap_corrections(

@@ -52,6 +52,7 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self._versions = Versions(spark, path)
         self._last_named: dict[str, int] = {}
+        self._last_write: tuple[StructType, _Part] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -66,9 +67,34 @@ class StoredTable:
         """The current rows, which stay readable for at least ``KEPT_VERSIONS`` further writes."""
         return self._combined(*self._state())
 
+    def split(self, load: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The current rows that ``load`` or an earlier upsert may touch, and all the others.
+
+        The first part is about as large as the changes, so it can be materialized. The second is
+        one unshuffled scan of the first write, and stays current when ``load`` is upserted.
+        """
+        schema, (first, *later) = self._state()
+        mentions = [self._rows(schema, part).select(*self.key) for part in later]
+        mentions += [self._withdrawn(schema, part) for part in later if part.withdrawn]
+        keys = _union([load.select(*self.key), *mentions])
+        touched, untouched = sift(self._rows(schema, first), keys, self.key)
+        if later:
+            # As in read(), a row without a whole key counts only in the first write.
+            upserted = self._combined(schema, later).dropna(subset=self.key)
+            touched = upserted.unionByName(touched.join(_union(mentions), self.key, "left_anti"))
+        return touched, untouched
+
+    def just_written(self) -> DataFrame:
+        """The rows that this writer stored last, read from their own files without a merge."""
+        if self._last_write is None:
+            raise ValueError(f"This writer has not written to {self.path} yet")
+        return self._rows(*self._last_write)
+
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make ``rows`` the whole table."""
-        self._publish(rows.schema, [self._write(rows, None)])
+        part = self._write(rows, None)
+        self._last_write = rows.schema, part
+        self._publish(rows.schema, [part])
         return self
 
     def upsert(self, rows: DataFrame, withdraw: DataFrame | None = None) -> "StoredTable":
@@ -95,6 +121,7 @@ class StoredTable:
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise SchemaError(f"{self.path} holds {schema.simpleString()}, not {rows.dtypes}")
         parts.append(self._write(rows.select(*schema.names), withdraw))
+        self._last_write = schema, parts[-1]
         if len(parts) > MAX_PARTS:
             parts = self._compacted(schema, parts)
         self._publish(schema, parts)

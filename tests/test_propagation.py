@@ -66,6 +66,40 @@ def test_a_stopped_load_is_completed_and_redoes_only_the_races_it_reaches(spark,
         assert rows_of(propagate_lap_corrections(spark, data_dir, out_dir)) == changes
 
 
+def test_each_load_scans_the_first_ledger_three_times(spark, tables, out_dir, monkeypatch):
+    monkeypatch.setattr("lapwise.sources.tables.MIN_SIFTED_BYTES", 0)
+    # These make the first write outweigh the loads, as it does in a real archive.
+    bystanders = [lap("Z", n, n, race_id=9) for n in range(1, 10_000)]
+    # A delivered lap without a number counts; a correction without one, or a time, does not.
+    odd = [correction(2, "10", None), correction(3, None), correction(4, "10", driver=None)]
+    data_dir = tables(
+        calendar=[race(1, season=2023), race(2)],
+        qualifying=[line(1, "A", 80.0, 2)],
+        laps=[lap("A", 2), lap("A", 3), lap("A") | {"lap_number": None}, *bystanders],
+        lap_corrections=[correction(1, "84"), *odd, correction(5, "78", 3)] * 2,
+    )
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "999"}), written_plans() as plans:
+        changes = propagate_lap_corrections(spark, data_dir, out_dir)
+    assert rows_of(changes, "feature", "old_value", "new_value") == [
+        ("complete_lap_s", 90.0, 84.0),
+        ("mean_lap_s", 90.0, 84.0),
+        ("pace_s", 90.0, 81.0),
+        ("pace_s_per_km", 18.0, 16.2),
+    ]
+    assert sum(plan.count("lap_ledger/data/00000001") for plan in plans) == 2 + 3 + 3
+
+
+def test_a_split_table_keeps_changing_rows_apart_from_the_others(spark, out_dir):
+    def rows(*values):
+        return frame(spark, "laps", [lap(*value) for value in values])
+
+    table = StoredTable(spark, out_dir, LAP).replace(rows(*[(d, 2, 1) for d in "ABCD"]))
+    table.upsert(rows(("A", 2, 2), (None, 2, 2)), withdraw=rows(("B", 2)))
+    touched, untouched = table.split(rows(("C", 2)))
+    assert rows_of(touched, "driver", "lap_time_ms") == [("A", 2), ("C", 1)]
+    assert rows_of(untouched, "driver", "lap_time_ms") == [("D", 1)]
+
+
 @pytest.fixture(scope="module")
 def many_laps(spark):
     """Fifty races in which one driver does a hundred laps."""
