Read each batch from its source once in stream_clean_air_pace

Symptom: A batch of laps was read from its source five times, and then searched and copied in full.
Evidence: Every use of the batch scanned its files again, and the search for neighbouring laps joined the batch with its own stored copy. For 3,478,456 laps that search alone shuffled 376 MB.
Fix: Store the batch once and work from the stored rows. Search only earlier batches for neighbouring laps, since all laps of the new one are needed anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 924 -> 560 s, shuffle 5.10 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 1.80 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 373 -> 302 MB; at 6 GB of input CPU 9533 -> 7111 s, shuffle 92.00 -> 59.62 GB, spill 1.01 -> 0.34 GB, read 55.98 -> 36.47 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 953 -> 943 MB; with hot keys, at 1 GB of input CPU 960 -> 534 s, shuffle 5.10 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 1.80 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 373 -> 302 MB.

@@ -91,8 +91,8 @@ def start_clean_air_pace(
     pace = StoredTable(spark, path, ENTRANT)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        seen.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        recounted = materialize(_affected_totals(only_races(seen.read(), batch), batch))
+        earlier, batch = _store_batch(seen, batch, batch_id)
+        recounted = materialize(_affected_totals(earlier, batch))
         fields = only_races(totals.upsert(recounted).read(), recounted)
         dominant = switched = materialize(clean_air.dominant_in(fields))
         if compounds.exists():
@@ -108,13 +108,31 @@ def start_clean_air_pace(
     return start(racing, revise, path, every)
 
 
-def _affected_totals(held: DataFrame, batch: DataFrame) -> DataFrame:
-    """The lap totals of the batch's drivers and of those who started a lap just behind them."""
-    behind = clean_air.laps_beside(held, batch, 1)
+def _store_batch(seen: StoredTable, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store a batch, and return the earlier laps of its races and the batch as stored.
+
+    Every further use of ``batch`` itself would read and filter its source files again.
+    """
+    before = seen.read() if seen.exists() else None
+    seen.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    stored = seen.just_written()
+    if before is None:
+        return stored.limit(0), stored
+    # A batch that is run again finds its own laps among those stored before.
+    return only_races(before.where(F.col("batch_id") != batch_id), stored), stored
+
+
+def _affected_totals(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """The lap totals of the batch's drivers and of those who started a lap just behind them.
+
+    All of the batch is needed for these, so only the ``earlier`` laps are searched.
+    """
+    behind = clean_air.laps_beside(earlier, batch, 1)
     drivers = materialize(batch.select(*ENTRANT).union(behind.select(*ENTRANT)).distinct())
-    own = held.join(drivers, ENTRANT, "left_semi")
-    ahead = clean_air.laps_beside(held.join(drivers, ENTRANT, "left_anti"), own, -1)
-    relevant = materialize(own.unionByName(ahead))
+    own = earlier.join(drivers, ENTRANT, "left_semi")
+    others = earlier.join(drivers, ENTRANT, "left_anti")
+    ahead = clean_air.laps_beside(others, batch.unionByName(own), -1)
+    relevant = batch.unionByName(materialize(own.unionByName(ahead)))
     return clean_air.lap_totals(relevant).join(drivers, ENTRANT, "left_semi")
 
 

@@ -32,6 +32,7 @@ from tests.support import (
     slot,
     sql,
     stored,
+    written_plans,
 )
 
 FEEDS = {
@@ -88,6 +89,23 @@ def test_a_batch_that_fails_halfway_does_not_count_twice(spark, tables, out_dir)
     assert rows_of(live_laps.stream_clean_air_pace(spark, data_dir, out_dir), "n_laps") == [(2,)]
 
 
+def test_clean_air_pace_reads_each_batch_from_its_source_once(spark, tables, out_dir):
+    # Laps without a driver or a race get no row, but the one without a driver still blocks B.
+    odd = [lap(None), lap("D", race_id=None), lap("B", track_position=2)]
+    data_dir = tables(calendar=[race()], laps=[*odd, *[lap("A", 3, track_position=2)] * 2])
+
+    def counted_laps():
+        with written_plans() as plans:
+            pace = live_laps.stream_clean_air_pace(spark, data_dir, out_dir)
+        assert sum(plan.count("Scan ExistingRDD") for plan in plans) == 1
+        return rows_of(pace, "driver", "n_laps")
+
+    assert counted_laps() == [("A", 2)]
+    # C is blocked by an earlier lap, and E blocks the earlier laps of A.
+    deliver(data_dir, "laps", [lap("C", track_position=2), lap("E", 3), lap("B", 4)])
+    assert counted_laps() == [("B", 1), ("E", 1)]
+
+
 @pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
 def test_batches_are_merged_with_adaptive_execution(spark, awkward_dir, monkeypatch, job):
     write, settings = StoredTable._write, set()
