@@ -20,19 +20,25 @@ def validate_laps(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     return lookup(counted, races, RACE).withColumn("reason", reason)
 
 
-def ingest_report(validated: DataFrame, archive: DataFrame) -> DataFrame:
-    """Per loaded session, the rows set aside for each reason and the laps the archive holds."""
-    stored = archive.groupBy(*SESSION).agg(F.count("*").alias("n_stored"))
+def ingest_report(validated: DataFrame, archived: DataFrame) -> DataFrame:
+    """Per loaded session, the rows set aside for each reason and the laps the archive holds.
+
+    ``archived`` is what the load wrote to the archive, so ``validated`` need hold only its refused
+    and repeated laps. Laps without a session type are not counted as stored for any session.
+    """
+    place = [*SESSION, *ARCHIVE_LAYOUT]
+    stored = archived.select(*place, F.col("session_type").isNotNull().alias("is_stored"))
     return (
-        validated.groupBy(*SESSION)
+        validated.select(*place, "n_copies", "reason")
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*SESSION)
         .agg(
             *[F.max(column).alias(column) for column in ARCHIVE_LAYOUT],
-            F.sum(F.col("n_copies") - 1).alias("n_repeat"),
+            F.zeroifnull(F.sum(F.col("n_copies") - 1)).alias("n_repeat"),
             F.count_if(F.col("reason") == "unknown_race").alias("n_unknown_race"),
             F.count_if(F.col("reason") == "bad_value").alias("n_bad_value"),
+            F.count_if("is_stored").alias("n_stored"),
         )
-        .join(stored, SESSION, "left")
-        .fillna({"n_stored": 0})
     )
 
 

@@ -33,17 +33,22 @@ def in_loads(rows: DataFrame, column: str, loads: int) -> Iterator[DataFrame]:
 
 
 def load_laps(laps: DataFrame, calendar: DataFrame, out_dir: str) -> DataFrame:
-    """Replace the sessions in ``laps`` in the archive and the quarantine, and report on them."""
+    """Replace the sessions in ``laps`` in the archive and the quarantine, and report on them.
+
+    The validated laps are read twice: for the archive, and for those that are refused or repeated.
+    """
     spark = laps.sparkSession
     validated = materialize(quality.validate_laps(laps, calendar))
     is_sound = F.col("reason").isNull()
-    StoredTable(spark, f"{out_dir}/rejected_laps", SESSION).upsert(
-        validated.where(~is_sound).select(*laps.columns, "reason"), withdraw=validated
-    )
+    set_aside = materialize(validated.where(~is_sound | (F.col("n_copies") > 1)))
+    refused = set_aside.where(~is_sound).select(*laps.columns, "reason")
+    # Sound laps replace their session anyway; a session without any is found among the refused.
     archive = StoredTable(spark, f"{out_dir}/lap_archive", SESSION, quality.ARCHIVE_LAYOUT).upsert(
-        validated.where(is_sound).select(*laps.columns, *quality.ARCHIVE_LAYOUT), withdraw=validated
+        validated.where(is_sound).select(*laps.columns, *quality.ARCHIVE_LAYOUT), withdraw=refused
     )
-    return quality.ingest_report(validated, within_span(archive.read(), validated, "race_id"))
+    report = materialize(quality.ingest_report(set_aside, archive.just_written()))
+    StoredTable(spark, f"{out_dir}/rejected_laps", SESSION).upsert(refused, withdraw=report)
+    return report
 
 
 def ingest_laps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

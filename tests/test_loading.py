@@ -1,5 +1,6 @@
 """Loads can be divided, reordered, repeated and interrupted without changing the outcome."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from lapwise.plans import loading, loading_sql
 from tests.support import (
     Interrupted,
     assert_same,
+    configured,
     correction,
     input_rows,
     interrupted_before,
@@ -16,6 +18,7 @@ from tests.support import (
     rows_of,
     sql,
     stored,
+    written_plans,
 )
 
 
@@ -42,6 +45,34 @@ def test_ingest_replaces_the_loaded_sessions_and_keeps_the_others(spark, tables,
     assert rows_of(rejected, "race_id", "reason") == [(3, "bad_value"), (9, "unknown_race")]
 
 
+def test_ingest_reads_validated_laps_twice_and_reports_only_its_own_sessions(
+    spark, tables, out_dir, monkeypatch
+):
+    calendar = [race(1), race(2)]
+    first = tables(laps=[lap(), lap("A", 2, 0, race_id=2)], calendar=calendar)
+    loading.ingest_laps(spark, first, out_dir)
+    monkeypatch.setattr("lapwise.sources.tables.MAX_PARTS", 1)
+    second = tables(laps=[lap(race_id=2)], calendar=calendar)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "999"}), written_plans() as plans:
+        report = loading.ingest_laps(spark, second, out_dir)
+    validated, *scanned_later = re.findall(r"scratch-\w+", "".join(plans))
+    assert scanned_later.count(validated) == 1
+    assert rows_of(report) == [(2, "R", 2024, 2, 0, 0, 0, 1)]
+    assert rows_of(stored(spark, f"{out_dir}/lap_archive"), "race_id") == [(1,), (2,)]
+    assert stored(spark, f"{out_dir}/rejected_laps").isEmpty()
+
+
+def test_ingest_reports_on_null_keys_and_repeated_races(spark, tables):
+    laps = [lap(), lap(None), lap(session_type=None), lap(race_id=None), lap(race_id=2)] * 2
+    calendar = [race(1, round_no=None), race(2), race(2)]
+    assert rows_of(loading.ingest_laps(spark, tables(laps=laps, calendar=calendar))) == [
+        (1, "R", 2024, None, 2, 0, 0, 2),
+        (1, None, 2024, None, 1, 0, 0, 0),
+        (2, "R", 2024, 2, 2, 0, 0, 2),
+        (None, "R", None, None, 1, 1, 0, 0),
+    ]
+
+
 def test_qualifying_lines_count_once_however_they_are_loaded(spark, tables, awkward_dir, out_dir):
     for lines in _overlapping_loads(awkward_dir, "qualifying"):
         entries = loading.qualifying_table(spark, tables(qualifying=lines), out_dir)
